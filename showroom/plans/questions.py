@@ -18,15 +18,16 @@ from showroom.plans.reports import sales_before
 from showroom.plans.silver import customers_frame, interactions_from, unique_events
 from showroom.sources.raw import Feeds
 
-WON = F.col("outcome") == "won"
+def _won():
+    return F.col("outcome") == "won"
 
 
 def _won_count():
-    return F.count_if(WON)
+    return F.count_if(_won())
 
 
 def _won_revenue():
-    return F.coalesce(F.sum(F.when(WON, F.col("sale_price"))), F.lit(0)).cast("bigint")
+    return F.coalesce(F.sum(F.when(_won(), F.col("sale_price"))), F.lit(0)).cast("bigint")
 
 
 def _ranked_top(df: DataFrame, order: list, k: int, rank_name: str = "rank") -> DataFrame:
@@ -52,7 +53,7 @@ def avg_won_price_by_category(spark: SparkSession, root: str, as_of: _dt.date =
     sales = sales_before(Feeds(spark, root).sales_results, as_of)
     return sales.groupBy("vehicle_category").agg(
         F.count(F.lit(1)).alias("deals"), _won_count().alias("won"),
-        F.avg(F.when(WON, F.col("sale_price"))).cast("double").alias("avg_won_price"))
+        F.avg(F.when(_won(), F.col("sale_price"))).cast("double").alias("avg_won_price"))
 
 
 def top_reps_best_category(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
@@ -62,7 +63,7 @@ def top_reps_best_category(spark: SparkSession, root: str, as_of: _dt.date = def
         _won_count().alias("wins"), _won_revenue().alias("revenue"),
         F.max("sales_rep_name").alias("rep_name"))
     top = _ranked_top(reps, [F.col("wins").desc(), F.col("revenue").desc(), F.col("sales_rep_id")], 3)
-    per_cat = (window.filter(WON).join(top.select("sales_rep_id"), "sales_rep_id", "left_semi")
+    per_cat = (window.filter(_won()).join(top.select("sales_rep_id"), "sales_rep_id", "left_semi")
                .groupBy("sales_rep_id", "vehicle_category").agg(F.count(F.lit(1)).alias("n")))
     best = per_cat.groupBy("sales_rep_id").agg(
         F.min_by(F.struct(F.col("vehicle_category"), F.col("n")),

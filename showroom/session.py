@@ -33,9 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage cuts live there, because a folder local
-    to one machine would be lost together with that machine's executor.
+    to one machine would be lost together with that machine's executor.  When
+    the session names none, a ``_checkpoints`` folder under the warehouse
+    directory (shared by every executor) is used and registered.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -1,0 +1,22 @@
+"""Each job with reference SQL returns the same rows as DuckDB over the same feeds."""
+
+import pytest
+
+from showroom.plans import oracle
+from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
+from tests.conftest import sample
+from tests.jobs import JOBS
+
+CASES = sorted(oracle.ORACLE_SQL)
+
+
+@pytest.fixture(scope="module")
+def con():
+    return duck(sample("sf0.01"))
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql(spark, con, name):
+    df = JOBS[name](spark, sample("sf0.01"))
+    ok, why = same_rows(rows_of_spark(df), rows_of_duck(con, oracle.ORACLE_SQL[name], df.columns))
+    assert ok, f"{name}: {why}"
