@@ -27,7 +27,7 @@ def json_candidate(raw: Column) -> Column:
 
 def json_object_payload(raw: Column) -> Column:
     """The trimmed candidate text when it parses as one JSON object, else null."""
-    candidate = F.trim(json_candidate(raw))
+    candidate = F.regexp_replace(json_candidate(raw), r"^\s+|\s+$", "")
     parsed = F.try_parse_json(candidate)
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     return F.when(parsed.isNotNull() & is_object, candidate)
