@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showroom.operators.asof import asof_lookup
+from showroom.session import checkpoint_root
 
 # Width of the price bands the as-of lookup sorts within (yen).
 PRICE_BAND = 1_000_000
 
 
-def rank_stock(inventory: DataFrame, price: str = "price") -> DataFrame:
+def rank_stock(inventory: DataFrame, price: str = "price", materialize: bool = True) -> DataFrame:
     """Add ``pos`` (1.. by price desc, vehicle_id asc) and ``cheap_pos`` (1.. by price
     asc, vehicle_id asc) to the units; ``price`` must not be null.
 
     Positions come from per-level row numbers plus running counts over the
-    distinct price levels, so no window spans all units.
+    distinct price levels, so no window spans all units.  The ranked stock is
+    read several times by the lookups, so by default it is checkpointed once
+    to the session's shared checkpoint folder (a reliable copy that survives
+    the loss of an executor).
     """
     levels = inventory.groupBy(price).agg(F.count(F.lit(1)).alias("_n"))
     before_desc = Window.orderBy(F.col(price).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -34,11 +38,15 @@ def rank_stock(inventory: DataFrame, price: str = "price") -> DataFrame:
         F.coalesce(F.sum("_n").over(before_desc), F.lit(0)).alias("_above"),
         F.coalesce(F.sum("_n").over(before_asc), F.lit(0)).alias("_below"))
     within = Window.partitionBy(price).orderBy("vehicle_id")
-    return (inventory.join(levels, price)
-            .withColumn("_i", F.row_number().over(within))
-            .withColumn("pos", (F.col("_above") + F.col("_i")).cast("long"))
-            .withColumn("cheap_pos", (F.col("_below") + F.col("_i")).cast("long"))
-            .drop("_above", "_below", "_i"))
+    ranked = (inventory.join(levels, price)
+              .withColumn("_i", F.row_number().over(within))
+              .withColumn("pos", (F.col("_above") + F.col("_i")).cast("long"))
+              .withColumn("cheap_pos", (F.col("_below") + F.col("_i")).cast("long"))
+              .drop("_above", "_below", "_i"))
+    if materialize:
+        checkpoint_root(ranked.sparkSession)
+        ranked = ranked.checkpoint(eager=True)
+    return ranked
 
 
 def first_fits(limits: DataFrame, limit: str, ranked: DataFrame, k: int,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showroom.operators import quality
-from showroom.operators.upsert import assert_unique_keys, upsert
+from showroom.operators.upsert import upsert
 from showroom.plans import gold, silver
 from showroom.plans.catalog import bronze_tables, counts_frame, run_stamp
 from showroom.sources.raw import Feeds
@@ -67,9 +67,9 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
     for name, src, keys, text in (
             ("gd_customer_insights", insights_src, ["customer_id"], "Customer insights"),
             ("gd_recommendations", recs_src, ["customer_id", "rank"], "Top three recommendations")):
-        assert_unique_keys(src, keys, name)
         target = store.read(name) if store.exists(name) else None
-        results.append((name, store.publish(upsert(target, src, keys), name, comment=text)))
+        results.append((name, store.publish(upsert(target, src, keys), name, comment=text,
+                                            checks=[quality.primary_key_check(keys, name)])))
     funnel = store.publish(gold.store_daily_activity_frame(sales, stores), "gd_store_daily_activity",
                            comment="Store-by-day funnel per vehicle category")
 

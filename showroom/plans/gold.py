@@ -16,9 +16,10 @@ from showroom.functions.columns import customer_budget, first_given
 from showroom.functions.jsontext import json_field, json_text_or_empty, lenient_list
 from showroom.operators.latest import latest_per_key
 from showroom.operators.stock import first_fits, rank_stock
-from showroom.operators.upsert import assert_unique_keys, replace_slices, upsert
+from showroom.operators.quality import primary_key_check
+from showroom.operators.upsert import replace_slices, upsert
 from showroom.plans.assistant import latest_parsed, recommendation_items
-from showroom.plans.silver import customers_frame
+from showroom.plans.silver import typed_opportunities
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
 
@@ -37,8 +38,9 @@ TOP_K = 3
 
 def customer_profiles(opportunities: DataFrame) -> DataFrame:
     """One profile per customer: the deal with the latest created_date (null oldest),
-    ties to the largest sf_opportunity_id."""
-    return latest_per_key(customers_frame(opportunities), ["customer_id"],
+    ties to the largest sf_opportunity_id.  Identical repeated rows collapse in
+    the same aggregation, so no separate de-duplication pass is needed."""
+    return latest_per_key(typed_opportunities(opportunities), ["customer_id"],
                           ["created_date", "sf_opportunity_id"])
 
 
@@ -104,13 +106,15 @@ def gold_customer_insights(spark: SparkSession, root: str, store: TableStore | N
     store = store or TableStore(spark)
     feeds = Feeds(spark, root)
     source = insights_frame(feeds.opportunities, feeds.model_outputs).withColumn("processed_at", _run_stamp())
-    assert_unique_keys(source, ["customer_id"], "insights")
     target = store.read("gd_customer_insights") if store.exists("gd_customer_insights") else None
     merged = upsert(target, source, ["customer_id"])
+    # Target keys are unique, so a repeated key in the merged table means the
+    # source repeated it: the check on the written version stops publication.
     published = store.publish(merged, "gd_customer_insights",
                               comment="Customer insights, one row per customer",
                               column_comments={"source": "model or template",
-                                               "processed_at": "run that wrote the row"})
+                                               "processed_at": "run that wrote the row"},
+                              checks=[primary_key_check(["customer_id"], "gd_customer_insights")])
     return published.select(*INSIGHT_COLUMNS)
 
 
@@ -194,13 +198,13 @@ def gold_recommendations(spark: SparkSession, root: str, store: TableStore | Non
     feeds = Feeds(spark, root)
     source = recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs)
     source = source.withColumn("generated_at", _run_stamp())
-    assert_unique_keys(source, ["customer_id", "rank"], "recommendations")
     target = store.read("gd_recommendations") if store.exists("gd_recommendations") else None
     merged = upsert(target, source, ["customer_id", "rank"])
     published = store.publish(merged, "gd_recommendations",
                               comment="Top three vehicle recommendations per customer",
                               column_comments={"is_fallback": "cheapest units offered because none fit",
-                                               "generated_at": "run that wrote the row"})
+                                               "generated_at": "run that wrote the row"},
+                              checks=[primary_key_check(["customer_id", "rank"], "gd_recommendations")])
     return published.select(*RECOMMENDATION_COLUMNS)
 
 

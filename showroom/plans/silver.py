@@ -21,14 +21,19 @@ DATE_COLUMNS = ("visit_scheduled_date", "created_date", "last_activity_date", "c
 
 # ---------------------------------------------------------------- customers
 
-def customers_frame(opportunities: DataFrame) -> DataFrame:
-    """Typed customers: identical repeated rows once, numeric casts, ISO dates
-    (empty or impossible dates become null), other columns untouched."""
-    rows = opportunities.distinct()
+def typed_opportunities(opportunities: DataFrame) -> DataFrame:
+    """Opportunities with numeric casts and ISO dates (empty or impossible dates
+    become null), other columns untouched; repeated rows are kept."""
     cast = {c: F.col(c).cast("int") for c in INT_COLUMNS}
     cast.update({c: F.col(c).cast("bigint") for c in LONG_COLUMNS})
     cast.update({c: iso_date(c) for c in DATE_COLUMNS})
-    return rows.select(*[cast.get(c, F.col(c)).alias(c) for c in opportunities.columns])
+    return opportunities.select(*[cast.get(c, F.col(c)).alias(c) for c in opportunities.columns])
+
+
+def customers_frame(opportunities: DataFrame) -> DataFrame:
+    """Typed customers: identical repeated rows once, numeric casts, ISO dates
+    (empty or impossible dates become null), other columns untouched."""
+    return typed_opportunities(opportunities.distinct())
 
 
 def customer_date_rejects(opportunities: DataFrame) -> DataFrame:
@@ -170,13 +175,15 @@ def web_event_quarantine(web_events: DataFrame) -> DataFrame:
 def silver_web_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_web_events`` partitioned by event date, and the quarantine table."""
     store = store or TableStore(spark)
-    raw = Feeds(spark, root).web_events
-    store.publish(web_event_quarantine(raw), "sv_web_event_quarantine",
+    # De-duplicated once and kept for both writes (quarantine and clean table).
+    events = unique_events(Feeds(spark, root).web_events).persist()
+    store.publish(web_event_quarantine(events), "sv_web_event_quarantine",
                   comment="Web events whose timestamp is empty or not ISO")
     published = store.publish(
-        web_events_frame(raw), "sv_web_events", partition_by=["event_date"],
+        web_events_frame(events), "sv_web_events", partition_by=["event_date"],
         comment="Web events once per event id with typed UTC event time",
         checks=[quality.primary_key_check(["event_id"], "sv_web_events")])
+    events.unpersist()
     return published.select("event_id", "sf_opportunity_id", "session_id", "event_type",
                             "vehicle_key", "vehicle_name", "search_keyword", "device_type",
                             "event_time", "event_date")

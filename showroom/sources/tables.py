@@ -71,9 +71,10 @@ class TableStore:
         partition_by = list(partition_by)
         path = self._new_version_path(name)
         if partition_by:
-            # Each task writes its rows one partition value after another
-            # instead of holding one open file per value.
-            df = df.sortWithinPartitions(*partition_by)
+            # Rebalance on the partition columns lets adaptive execution size the
+            # output files (hot values split, small ones merged); each task then
+            # writes one partition value after another.
+            df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
