@@ -1,0 +1 @@
+"""Assistant-agent runs as data: output items, streamed events and tool outputs."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from showroom.sources.schemas import WEB_EVENTS
 from showroom.sources.tables import TableStore
@@ -34,4 +35,5 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
         spark.sql(f"CREATE TABLE {table} USING parquet COMMENT 'Web events appended by the incremental "
                   f"ingest' LOCATION '{sink}'")
     # Reading the sink folder goes through its commit log: only committed files count.
-    return spark.read.schema(WEB_EVENTS.add("_ingested_at", "timestamp")).parquet(sink).drop("_ingested_at")
+    stored = T.StructType(WEB_EVENTS.fields + [T.StructField("_ingested_at", T.TimestampType())])
+    return spark.read.schema(stored).parquet(sink).drop("_ingested_at")
