@@ -31,6 +31,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "top_makes": questions.top_makes,
     "top_stores_with_total": questions.top_stores_with_total,
     "vehicle_filter": questions.vehicle_filter,
+    "lead_source_conversion": questions.lead_source_conversion,
+    "model_web_funnel": questions.model_web_funnel,
     "dedupe_sum": results.dedupe_sum,
     "rate_aware_rollup": results.rate_aware_rollup,
     "score_tiers": monitoring.score_tiers,

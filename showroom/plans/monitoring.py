@@ -271,10 +271,12 @@ def ops_dashboard(spark: SparkSession, root: str) -> DataFrame:
         "usage_recommendation", "usage_insight", "usage_chat", alerts.alias("alert_count"))
 
 
-def trace_flat_view(spark: SparkSession, root: str) -> DataFrame:
+def trace_flat_view(spark: SparkSession, root: str, status: str | None = None) -> DataFrame:
     """One flat row per trace: name, customer tag, last request message, error
-    text, token counts, span count and model."""
+    text, token counts, span count and model; optionally only one status."""
     t = Feeds(spark, root).traces
+    if status:
+        t = t.filter(F.col("status") == F.lit(status))
     name = F.col("tags")["trace_name"]
     with_model = F.filter("spans", lambda s: F.map_contains_key(s["attributes"], F.lit("model")))
     return t.select(

@@ -276,3 +276,31 @@ def top_makes(spark: SparkSession, root: str) -> DataFrame:
     return top.select("rank", "maker", "recommendations")
 
 
+
+
+# ---------------------------------------------------------------- funnels
+
+def lead_source_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per lead source: deals, open, won and lost deals, and the win rate over
+    closed deals (won / (won + lost)), to compare acquisition channels."""
+    deals = customers_frame(Feeds(spark, root).opportunities)
+    closed = F.col("stage").isin("won", "lost")
+    agg = deals.groupBy("lead_source").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if(~closed | F.col("stage").isNull()).alias("open"),
+        F.count_if(F.col("stage") == "won").alias("won"), F.count_if(F.col("stage") == "lost").alias("lost"))
+    return agg.withColumn("win_rate", pct("won", F.col("won") + F.col("lost"), 1))
+
+
+def model_web_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle model on the website: views, clicks and favourites (events
+    once per id), distinct known visitors, and view-to-click and
+    click-to-favourite rates."""
+    ev = unique_events(Feeds(spark, root).web_events).filter(F.col("vehicle_key") != "")
+    agg = ev.groupBy("vehicle_key").agg(
+        F.count_if(F.col("event_type") == "view").alias("views"),
+        F.count_if(F.col("event_type") == "click").alias("clicks"),
+        F.count_if(F.col("event_type") == "favorite").alias("favorites"),
+        F.countDistinct("sf_opportunity_id").alias("visitors"))
+    return agg.select("vehicle_key", "views", "clicks", "favorites", "visitors",
+                      pct("clicks", "views", 1).alias("view_to_click_pct"),
+                      pct("favorites", "clicks", 1).alias("click_to_favorite_pct"))
