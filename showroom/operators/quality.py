@@ -80,10 +80,24 @@ def require_none(report: DataFrame, what: str) -> None:
         raise CheckFailed(f"{what}: {row['rule']} on {row['table']} (row {row['row_key']!r})")
 
 
+def key_gate_violations(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """Keys of a published table that are null or held by more than one row.
+
+    Unlike :func:`primary_key_violations` (for raw feeds, where identical
+    copies count once), any repeated key is a violation in a published table,
+    so one grouping on the key columns suffices.
+    """
+    keys = list(keys)
+    counted = df.groupBy(*keys).count()
+    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+    bad = counted.filter(any_null | (F.col("count") > 1))
+    return _report(bad, table, "pk", _key_text(keys), F.col("count"))
+
+
 def primary_key_check(keys: Sequence[str], table: str):
     """A publication check: the written data must have a non-null unique key."""
     def check(df: DataFrame) -> None:
-        require_none(primary_key_violations(df, keys, table), f"primary key of {table}")
+        require_none(key_gate_violations(df, keys, table), f"primary key of {table}")
     return check
 
 

@@ -53,8 +53,8 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
         comment="Sales ledger with store location",
         checks=[quality.primary_key_check(["sale_id"], "sv_sales_results")])
     inventory_raw = feeds.vehicle_inventory
-    quality.require_none(quality.primary_key_violations(inventory_raw, ["vehicle_id"], "vehicle_inventory")
-                         .unionByName(quality.primary_key_violations(stores_raw, ["store_id"], "stores")),
+    quality.require_none(quality.key_gate_violations(inventory_raw, ["vehicle_id"], "vehicle_inventory")
+                         .unionByName(quality.key_gate_violations(stores_raw, ["store_id"], "stores")),
                          "master keys")
     inventory = store.publish(inventory_raw, "sv_vehicle_inventory", comment="Stock units for sale")
     stores = store.publish(stores_raw, "sv_stores", comment="Store master")

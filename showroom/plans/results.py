@@ -52,15 +52,21 @@ def category_rate_tiers(spark: SparkSession, root: str, as_of: _dt.date = defaul
                         tier("rate", [(30, "strong"), (20, "average")], "weak").alias("tier"))
 
 
-def vehicle_interest_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Per day and model: exact interest events, approximate distinct viewers and sessions.
+def vehicle_interest_approx(spark: SparkSession, root: str, rsd: float | None = None) -> DataFrame:
+    """Per day and model: interest events, distinct viewers and distinct sessions.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so a
-    popular model on a busy day never gathers its visitor ids in one task.
+    By default the distinct counts are exact: Spark expands each row once per
+    distinct column and aggregates in two phases, so no group collects its ids
+    in one task, and small counts (where sketches are least reliable) are
+    exact.  With ``rsd`` set, HyperLogLog++ sketches of that relative error
+    are used instead, which need no expansion of the rows.
     """
     ev = web_events_frame(Feeds(spark, root).web_events).filter(
         F.col("event_type").isin("view", "click", "favorite") & (F.col("vehicle_key") != ""))
+    if rsd is None:
+        viewers, sessions = F.countDistinct("sf_opportunity_id"), F.countDistinct("session_id")
+    else:
+        viewers = F.approx_count_distinct("sf_opportunity_id", rsd)
+        sessions = F.approx_count_distinct("session_id", rsd)
     return ev.groupBy("event_date", "vehicle_key").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("sf_opportunity_id", rsd).alias("viewers"),
-        F.approx_count_distinct("session_id", rsd).alias("sessions"))
+        F.count(F.lit(1)).alias("events"), viewers.alias("viewers"), sessions.alias("sessions"))

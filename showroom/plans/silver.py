@@ -265,8 +265,8 @@ def silver_masters(spark: SparkSession, root: str, store: TableStore | None = No
     store = store or TableStore(spark)
     feeds = Feeds(spark, root)
     inventory, stores = feeds.vehicle_inventory, feeds.stores
-    quality.require_none(quality.primary_key_violations(inventory, ["vehicle_id"], "vehicle_inventory")
-                         .unionByName(quality.primary_key_violations(stores, ["store_id"], "stores"))
+    quality.require_none(quality.key_gate_violations(inventory, ["vehicle_id"], "vehicle_inventory")
+                         .unionByName(quality.key_gate_violations(stores, ["store_id"], "stores"))
                          .unionByName(quality.unique_violations(stores, "store_name", "stores")),
                          "master keys")
     counts = []
