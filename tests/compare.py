@@ -23,6 +23,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return None
