@@ -146,9 +146,9 @@ def category_monthly_trend(spark: SparkSession, root: str, category: str = "SUV"
     months = sales.groupBy(month_start("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("deals"), _won_count().alias("won"), _won_revenue().alias("revenue"))
     prev = months.select(F.add_months("month", 1).alias("month"), F.col("won").alias("_prev"))
-    first = months.agg(F.min("month").alias("_first"))
-    out = months.join(prev, "month", "left").join(F.broadcast(first), how="left")
-    prev_won = F.when(F.col("month") == F.col("_first"), F.lit(None)).otherwise(
+    first = months.select(F.min("month")).scalar()
+    out = months.join(prev, "month", "left")
+    prev_won = F.when(F.col("month") == first, F.lit(None)).otherwise(
         F.coalesce("_prev", F.lit(0))).cast("bigint")
     return out.select("month", F.col("deals").cast("bigint"), F.col("won").cast("bigint"), "revenue",
                       prev_won.alias("prev_won")).withColumn(
@@ -179,10 +179,9 @@ def top_stores_with_total(spark: SparkSession, root: str) -> DataFrame:
     """The twelve stores with most won revenue, and how many stores there are."""
     sales = Feeds(spark, root).sales_results
     stores = sales.groupBy("store_name").agg(_won_revenue().alias("revenue"))
-    total = stores.agg(F.count(F.lit(1)).alias("total_stores"))
+    total = stores.select(F.count(F.lit(1))).scalar()
     top = stores.orderBy(F.col("revenue").desc(), F.col("store_name")).limit(12)
-    return top.join(F.broadcast(total), how="inner").select(
-        "store_name", "revenue", "total_stores", (F.col("total_stores") > 12).alias("truncated"))
+    return top.select("store_name", "revenue", total.alias("total_stores"), (total > 12).alias("truncated"))
 
 
 # ---------------------------------------------------------------- stock questions
@@ -214,14 +213,13 @@ def body_type_stock_for_customer(spark: SparkSession, root: str,
                                  body_type: str = "SUV") -> DataFrame:
     """Units of one body type that fit one customer's budget, dearest first."""
     feeds = Feeds(spark, root)
-    customer = (customers_frame(feeds.opportunities)
-                .filter(F.col("sf_opportunity_id") == F.lit(sf_opportunity_id))
-                .select(customer_budget().alias("_budget"))
-                .filter(F.col("_budget") > 0).limit(1))
-    units = feeds.vehicle_inventory.filter(
-        (F.col("body_type") == F.lit(body_type)) & F.col("price").isNotNull())
-    # One customer row: the budget is a broadcast scalar for a filter on the units.
-    fit = units.join(F.broadcast(customer), F.col("price") <= F.col("_budget"), "inner")
+    budget = (customers_frame(feeds.opportunities)
+              .filter(F.col("sf_opportunity_id") == F.lit(sf_opportunity_id))
+              .select(F.max(customer_budget())).scalar())
+    # The customer's budget is a scalar subquery: the units are filtered, not joined.
+    fit = feeds.vehicle_inventory.filter(
+        (F.col("body_type") == F.lit(body_type)) & F.col("price").isNotNull()
+        & (budget > 0) & (F.col("price") <= budget))
     order = Window.orderBy(F.col("price").desc(), F.col("vehicle_id"))
     return fit.select(F.row_number().over(order).cast("int").alias("rank"),
                       "vehicle_id", "vehicle_key", "vehicle_name", "price")

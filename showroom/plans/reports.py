@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from showroom import defaults
 from showroom.functions.columns import month_start, non_blank, pct, ratio
 from showroom.sources.raw import Feeds
+from showroom.session import materialize
 from showroom.sources.tables import TableStore
 
 ALL = "ALL"
@@ -31,15 +32,25 @@ def scoped_daily(sales: DataFrame, as_of: _dt.date = defaults.AS_OF) -> DataFram
     """``(scope, sale_date, vehicle_category, outcome, loss_reason, n, amount)``.
 
     Rep scopes are the non-null sales_rep_email values (exact text); scope
-    "ALL" covers every row, null emails included.
+    "ALL" covers every row, null emails included.  Both come from one scan as
+    grouping sets: each row is expanded once per set before the map-side
+    partial aggregation, so the ledger is read once and the "ALL" groups are
+    pre-aggregated on every partition.
     """
-    per_rep = sales_before(sales, as_of).groupBy(
-        "sales_rep_email", "sale_date", "vehicle_category", "outcome", "loss_reason").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sale_price").alias("amount"))
-    reps = per_rep.filter(F.col("sales_rep_email").isNotNull()).withColumnRenamed("sales_rep_email", "scope")
-    everyone = per_rep.groupBy("sale_date", "vehicle_category", "outcome", "loss_reason").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("amount")).withColumn("scope", F.lit(ALL))
-    return reps.unionByName(everyone)
+    dims = ["sale_date", "vehicle_category", "outcome", "loss_reason"]
+    grouped = sales_before(sales, as_of).groupingSets(
+        [["sales_rep_email", *dims], dims], "sales_rep_email", *dims).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sale_price").alias("amount"), F.grouping_id().alias("_g"))
+    everyone = F.col("_g") > 0
+    return (grouped.filter(everyone | F.col("sales_rep_email").isNotNull())
+            .select(F.when(everyone, F.lit(ALL)).otherwise(F.col("sales_rep_email")).alias("scope"),
+                    *dims, "n", "amount"))
+
+
+def scoped_once(spark: SparkSession, root: str, as_of: _dt.date) -> DataFrame:
+    """The scope pre-aggregate of the ledger, computed once for a report that
+    reads it in several branches."""
+    return materialize(scoped_daily(Feeds(spark, root).sales_results, as_of))
 
 
 def _won_n():
@@ -71,7 +82,7 @@ def performance_frame(scoped: DataFrame) -> DataFrame:
 
 def rep_monthly_performance(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Deal counts, win rate and average won price of the two latest months, per rep and ALL."""
-    return performance_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    return performance_frame(scoped_once(spark, root, as_of))
 
 
 def latest_month_rows(scoped: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def loss_reasons_frame(scoped: DataFrame) -> DataFrame:
 
 def rep_loss_reasons(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Loss reasons of each scope's latest month with counts and share of the total."""
-    return loss_reasons_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    return loss_reasons_frame(scoped_once(spark, root, as_of))
 
 
 def category_win_rate_frame(scoped: DataFrame) -> DataFrame:
@@ -104,7 +115,7 @@ def category_win_rate_frame(scoped: DataFrame) -> DataFrame:
 
 def rep_category_win_rate(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Win rate by vehicle category in each scope's latest month."""
-    return category_win_rate_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    return category_win_rate_frame(scoped_once(spark, root, as_of))
 
 
 def _month_pair(scoped: DataFrame) -> DataFrame:
@@ -148,7 +159,7 @@ def cumulative_wins_frame(scoped: DataFrame) -> DataFrame:
 
 def rep_daily_cumulative_wins(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Cumulative wins by day of month, current against previous month, per scope."""
-    return cumulative_wins_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    return cumulative_wins_frame(scoped_once(spark, root, as_of))
 
 
 def pace_frame(scoped: DataFrame) -> DataFrame:
@@ -180,7 +191,7 @@ def pace_frame(scoped: DataFrame) -> DataFrame:
 
 def rep_pace_projection(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Month-to-date pace against the previous month, month-end projection and rate change."""
-    return pace_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    return pace_frame(scoped_once(spark, root, as_of))
 
 
 def roster_frame(sales: DataFrame) -> DataFrame:

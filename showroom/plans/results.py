@@ -13,7 +13,7 @@ from showroom.functions.columns import month_start, pct, tier
 from showroom.operators.rollup import dedupe_sum as collapse
 from showroom.operators.rollup import rate_aware_rollup as rollup
 from showroom.plans.gold import recommendations_frame
-from showroom.plans.reports import category_win_rate_frame, sales_before, scoped_daily
+from showroom.plans.reports import category_win_rate_frame, sales_before, scoped_once
 from showroom.plans.silver import web_events_frame
 from showroom.sources.raw import Feeds
 
@@ -47,7 +47,7 @@ def recommendation_match_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def category_rate_tiers(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Category win rates of each scope's latest month as strong (>= 30), average (>= 20) or weak."""
-    rates = category_win_rate_frame(scoped_daily(Feeds(spark, root).sales_results, as_of))
+    rates = category_win_rate_frame(scoped_once(spark, root, as_of))
     return rates.select("scope", "vehicle_category", "rate",
                         tier("rate", [(30, "strong"), (20, "average")], "weak").alias("tier"))
 

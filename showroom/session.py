@@ -43,3 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         path = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame
+    reading it, so plans that use it several times neither recompute it nor
+    carry its lineage (a lost executor re-reads the checkpoint instead)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
