@@ -21,6 +21,7 @@ from showroom.plans.assistant import (key_quotes_frame, latest_parsed, parsed_ou
 from showroom.plans.gold import customer_profiles, first_units_by_key
 from showroom.plans.silver import customers_frame, interactions_from, web_behavior_frame
 from showroom.sources.raw import Feeds
+from showroom.session import materialize
 from showroom.sources.tables import TableStore
 
 CANDIDATES = 20
@@ -116,10 +117,10 @@ def interaction_timeline_with_quotes(spark: SparkSession, root: str) -> DataFram
 def candidates_frame(opportunities: DataFrame, inventory: DataFrame) -> DataFrame:
     """Up to twenty units per customer within the budget band, dearest first; the
     twenty lowest vehicle ids when none fit."""
-    profiles = customer_profiles(opportunities).select(
+    profiles = materialize(customer_profiles(opportunities).select(
         "customer_id",
         F.coalesce(first_given("budget_min"), F.lit(0)).cast("bigint").alias("_lo"),
-        F.coalesce(first_given("budget_max"), F.lit(defaults.NO_UPPER_BUDGET)).cast("bigint").alias("_hi"))
+        F.coalesce(first_given("budget_max"), F.lit(defaults.NO_UPPER_BUDGET)).cast("bigint").alias("_hi")))
     priced = inventory.filter(F.col("price").isNotNull())
     ranked = rank_stock(priced)
     cols = ["vehicle_id", "vehicle_key", "vehicle_name", "body_type", "price"]

@@ -21,6 +21,7 @@ from showroom.operators.upsert import replace_slices, upsert
 from showroom.plans.assistant import latest_parsed, recommendation_items
 from showroom.plans.silver import typed_opportunities
 from showroom.sources.raw import Feeds
+from showroom.session import materialize
 from showroom.sources.tables import TableStore
 
 INSIGHT_COLUMNS = (
@@ -179,10 +180,15 @@ def model_recommendations(profiles: DataFrame, model_outputs: DataFrame) -> tupl
 
 
 def recommendations_frame(opportunities: DataFrame, inventory: DataFrame,
-                          model_outputs: DataFrame) -> DataFrame:
+                          model_outputs: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Template top three per customer, with a customer's model answer replacing
-    its whole template set, plus each vehicle's image."""
-    profiles = customer_profiles(opportunities)
+    its whole template set, plus each vehicle's image.
+
+    The profiles feed several branches (budget lookup, join back, model
+    override), so they are materialized once rather than re-derived per branch.
+    """
+    if profiles is None:
+        profiles = materialize(customer_profiles(opportunities))
     template = template_recommendations(profiles, inventory)
     model, answered = model_recommendations(profiles, model_outputs)
     cols = [c for c in RECOMMENDATION_COLUMNS if c != "image_path"]

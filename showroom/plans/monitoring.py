@@ -4,6 +4,7 @@ metrics per time bucket, gateway health and span trees."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from showroom import defaults
 from showroom.functions.columns import pct, tier
 from showroom.operators.latest import latest_per_key
+from showroom.session import materialize
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
 
@@ -301,34 +303,40 @@ def spans_frame(traces: DataFrame) -> DataFrame:
     return exploded.select("trace_id", "execution_time_ms", F.col("position").cast("int"), "s.*")
 
 
+DEPTH_SQL = """
+WITH RECURSIVE depth_of(trace_id, span_id, depth) AS (
+    SELECT u.trace_id, u.span_id, 0 FROM {spans} u
+    WHERE u.copies = 1 AND NOT EXISTS (
+        SELECT 1 FROM {spans} p WHERE p.trace_id = u.trace_id AND p.span_id = u.parent_span_id)
+    UNION ALL
+    SELECT u.trace_id, u.span_id, d.depth + 1
+    FROM {spans} u JOIN depth_of d ON u.trace_id = d.trace_id AND u.parent_span_id = d.span_id
+    WHERE u.copies = 1)
+SELECT k.trace_id, k.span_id, k.name, CAST(d.depth AS INT) AS depth
+FROM {spans} k LEFT JOIN depth_of d ON k.trace_id = d.trace_id AND k.span_id = d.span_id
+"""
+
+
 def span_depths(spans: DataFrame) -> DataFrame:
     """``(trace_id, span_id, name, depth)``: 0 for spans whose parent is null or
     not in the trace, else parent depth + 1; null for repeated span ids, loops
     and spans below them.
 
-    Depth is assigned one tree level per pass (a join of the current level with
-    the spans naming it as parent), until a level comes out empty.
+    A recursive query walks down from the root spans one tree level per
+    iteration; spans in loops are never reached from a root.  The per-span
+    table it joins in every iteration is materialized once first.
     """
-    keyed = spans.groupBy("trace_id", "span_id").agg(
-        F.min_by("name", "position").alias("name"), F.min_by("parent_span_id", "position").alias("parent_span_id"),
-        F.count(F.lit(1)).alias("_copies")).persist()
-    unique = keyed.filter(F.col("_copies") == 1)
-    ids = keyed.select("trace_id", F.col("span_id").alias("parent_span_id"))
-    orphan = unique.join(ids, ["trace_id", "parent_span_id"], "left_anti")
-    level = orphan.select("trace_id", "span_id", F.lit(0).alias("depth")).persist()
-    levels = [level]
-    depth = 0
-    while not level.isEmpty():
-        depth += 1
-        children = unique.filter(F.col("parent_span_id").isNotNull()).join(
-            level.select("trace_id", F.col("span_id").alias("parent_span_id")), ["trace_id", "parent_span_id"])
-        level = children.select("trace_id", "span_id", F.lit(depth).alias("depth")).persist()
-        levels.append(level)
-    found = levels[0]
-    for lv in levels[1:]:
-        found = found.unionByName(lv)
-    return keyed.join(found, ["trace_id", "span_id"], "left").select(
-        "trace_id", "span_id", "name", F.col("depth").cast("int"))
+    keyed = materialize(spans.groupBy("trace_id", "span_id").agg(
+        F.min_by("name", "position").alias("name"),
+        F.min_by("parent_span_id", "position").alias("parent_span_id"),
+        F.count(F.lit(1)).alias("copies")))
+    view = f"span_keys_{uuid.uuid4().hex}"
+    keyed.createOrReplaceTempView(view)
+    try:
+        # The query is analysed here, so the view can be dropped right after.
+        return keyed.sparkSession.sql(DEPTH_SQL.format(spans=view))
+    finally:
+        keyed.sparkSession.catalog.dropTempView(view)
 
 
 def span_tree_depth(spark: SparkSession, root: str) -> DataFrame:

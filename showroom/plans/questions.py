@@ -16,6 +16,7 @@ from showroom.functions.columns import customer_budget, maker_of, month_start, n
 from showroom.plans.gold import customer_profiles, recommendations_frame, store_daily_activity_frame
 from showroom.plans.reports import sales_before
 from showroom.plans.silver import customers_frame, interactions_from, unique_events
+from showroom.session import materialize
 from showroom.sources.raw import Feeds
 
 def _won():
@@ -246,10 +247,10 @@ def deals_without_followup(spark: SparkSession, root: str, as_of: _dt.date = def
 def recommended_vehicle_viewed(spark: SparkSession, root: str) -> DataFrame:
     """Open customers whose recommended model is one they viewed on the website."""
     feeds = Feeds(spark, root)
-    profiles = customer_profiles(feeds.opportunities)
+    profiles = materialize(customer_profiles(feeds.opportunities))
     open_customers = profiles.filter(~F.col("stage").isin("won", "lost") | F.col("stage").isNull()).select(
         "customer_id")
-    recs = (recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs)
+    recs = (recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs, profiles)
             .join(open_customers, "customer_id", "left_semi")
             .groupBy("customer_id", "vehicle_key").agg(F.min("rank").alias("best_rank")))
     # Views are counted per (opportunity, model) before meeting the customer
