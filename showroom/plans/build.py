@@ -46,6 +46,17 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
         silver.web_behavior_frame(bz["bz_web_events"]), "sv_web_browsing_behavior",
         comment="Web browsing summary per opportunity",
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_web_browsing_behavior")])
+    # Unknown opportunities are kept and reported, not fatal (feeds reference
+    # deals that are not in the CRM extract yet).
+    interaction_errors = store.publish(
+        quality.reference_violations(interactions, "sf_opportunity_id", customers, "sf_opportunity_id",
+                                     "sv_interactions", "interaction_id"),
+        "sv_interaction_reference_errors", comment="Interactions whose opportunity is not in the customers table")
+    behavior_errors = store.publish(
+        quality.reference_violations(behavior, "sf_opportunity_id", customers, "sf_opportunity_id",
+                                     "sv_web_browsing_behavior", "sf_opportunity_id"),
+        "sv_web_behavior_reference_errors",
+        comment="Browsing summaries whose opportunity is not in the customers table")
     stores_raw = feeds.stores
     quality.require_none(quality.unique_violations(stores_raw, "store_name", "stores"), "unique store_name")
     sales = store.publish(
@@ -74,7 +85,10 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
                            comment="Store-by-day funnel per vehicle category")
 
     tables = written + [("sv_customers", customers), ("sv_customer_date_rejects", rejects),
-                        ("sv_interactions", interactions), ("sv_web_browsing_behavior", behavior),
+                        ("sv_interactions", interactions),
+                        ("sv_interaction_reference_errors", interaction_errors),
+                        ("sv_web_browsing_behavior", behavior),
+                        ("sv_web_behavior_reference_errors", behavior_errors),
                         ("sv_sales_results", sales), ("sv_vehicle_inventory", inventory), ("sv_stores", stores),
                         *results, ("gd_store_daily_activity", funnel)]
     return counts_frame(spark, tables)
