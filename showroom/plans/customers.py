@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from showroom import defaults
 from showroom.functions.columns import first_given, iso_local_timestamp, non_blank, text_before, tier
+from showroom.functions.sql import register_sql_functions
 from showroom.functions.jsontext import json_text_or_empty, lenient_list
 from showroom.operators.latest import latest_per_key
 from showroom.operators.stock import first_fits, rank_stock
@@ -80,10 +81,15 @@ def customer_search(spark: SparkSession, root: str, q: str = "", rep: str = "ALL
 
 
 def my_customers(spark: SparkSession, root: str, me: str | None = None) -> DataFrame:
-    """The signed-in rep's customers (``me`` defaults to the session's current user)."""
+    """The signed-in rep's customers; without ``me`` the rep is the session's
+    user, read through the ``me()`` table function."""
     customers = customers_frame(Feeds(spark, root).opportunities)
-    who = F.lit(me) if me is not None else F.expr("current_user()")
-    mine = customers.filter(F.col("sales_rep_email") == who)
+    if me is not None:
+        mine = customers.filter(F.col("sales_rep_email") == F.lit(me))
+    else:
+        register_sql_functions(spark)
+        mine = customers.join(spark.sql("SELECT email FROM me()"),
+                              F.col("sales_rep_email") == F.col("email"), "left_semi")
     rep_name = mine.select(F.max("sales_rep_name")).scalar()
     return mine.select("sf_opportunity_id", "customer_id", F.col("contact_name").alias("name"), "stage",
                        "budget_max", "last_activity_date", rep_name.alias("rep_name"))

@@ -210,3 +210,31 @@ def test_upsert_and_slice_replacement(spark):
     assert sorted(tuple(r) for r in replace_slices(t, s, ["k"]).collect()) == [(1, 1), (1, 2), (2, 1)]
     emptied = replace_slices(t, s.limit(0), ["k"], spark.createDataFrame([(2,)], "k int"))
     assert sorted(tuple(r) for r in emptied.collect()) == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_dedupe_sum_and_rate_aware_rollup(spark):
+    from showroom.operators.rollup import dedupe_sum, rate_aware_rollup
+    rows = spark.createDataFrame([("a", "x", 1, 10), ("a", "x", 2, 20), ("b", "x", 5, 1)],
+                                 "l1 string, l2 string, n bigint, amount bigint")
+    assert sorted(tuple(r) for r in dedupe_sum(rows).collect()) == [("a", "x", 3, 30), ("b", "x", 5, 1)]
+    series = spark.createDataFrame([("m1", 50, 200), ("m1", 70, 300), ("m2", "oops", 10)],
+                                   "label string, win_rate string, n string")
+    got = {r.label: (r.win_rate, r.n) for r in rate_aware_rollup(series, "label", ["win_rate", "n"]).collect()}
+    assert got["m1"] == (60.0, 500.0) and got["m2"] == (None, 10.0)
+
+
+def test_my_customers_for_one_rep(spark):
+    from showroom.plans import customers
+    from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
+    from tests.conftest import sample
+    root = sample("sf0.01")
+    email = spark.read.parquet(f"{root}/opportunities.parquet").select("sales_rep_email").first()[0]
+    df = customers.my_customers(spark, root, me=email)
+    sql = f"""
+        WITH c AS (SELECT DISTINCT * FROM opportunities WHERE sales_rep_email = '{email}')
+        SELECT sf_opportunity_id, customer_id, contact_name AS name, stage, budget_max,
+               CAST(try_strptime(last_activity_date, '%Y-%m-%d') AS DATE) AS last_activity_date,
+               (SELECT max(sales_rep_name) FROM c) AS rep_name
+        FROM c"""
+    ok, why = same_rows(rows_of_spark(df), rows_of_duck(duck(root), sql, df.columns))
+    assert ok and df.count() > 0, why
