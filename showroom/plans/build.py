@@ -25,7 +25,7 @@ def _bronze(df: DataFrame) -> DataFrame:
 
 def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Run bronze, silver and gold with one run time; return each written table's row count."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     stamp = run_stamp()
     written = bronze_tables(spark, root, store, stamp)
     bz = {name: _bronze(df) for name, df in written}

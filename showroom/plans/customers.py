@@ -88,8 +88,8 @@ def my_customers(spark: SparkSession, root: str, me: str | None = None) -> DataF
         mine = customers.filter(F.col("sales_rep_email") == F.lit(me))
     else:
         register_sql_functions(spark)
-        mine = customers.join(spark.sql("SELECT email FROM me()"),
-                              F.col("sales_rep_email") == F.col("email"), "left_semi")
+        who = spark.sql("SELECT email FROM me()").scalar()
+        mine = customers.filter(F.col("sales_rep_email") == who)
     rep_name = mine.select(F.max("sales_rep_name")).scalar()
     return mine.select("sf_opportunity_id", "customer_id", F.col("contact_name").alias("name"), "stage",
                        "budget_max", "last_activity_date", rep_name.alias("rep_name"))
@@ -288,7 +288,7 @@ def insights_incremental_refresh(spark: SparkSession, root: str,
                                  cutoff: _dt.datetime = defaults.REFRESH_CUTOFF,
                                  store: TableStore | None = None) -> DataFrame:
     """Upsert insights generated since the cutoff into the insight set built before it."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     parsed = parsed_outputs(Feeds(spark, root).model_outputs).filter(
         F.col("parsed_ok") & (F.col("kind") == "insight"))
     target_out, source_out = _split_outputs(parsed, cutoff)
@@ -309,7 +309,7 @@ def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids
     candidates, they are stamped with the customer's latest contact, and the
     customer's whole set in ``customer_recommendations`` is replaced in one write.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     answers = latest_parsed(feeds.model_outputs, "recommendation")
     if customer_ids is not None:

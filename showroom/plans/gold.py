@@ -104,7 +104,7 @@ def _run_stamp() -> Column:
 
 def gold_customer_insights(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Upsert this run's insights into ``gd_customer_insights`` by customer_id."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     source = insights_frame(feeds.opportunities, feeds.model_outputs).withColumn("processed_at", _run_stamp())
     target = store.read("gd_customer_insights") if store.exists("gd_customer_insights") else None
@@ -200,7 +200,7 @@ def recommendations_frame(opportunities: DataFrame, inventory: DataFrame,
 
 def gold_recommendations(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Upsert this run's recommendations into ``gd_recommendations`` by (customer_id, rank)."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     source = recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs)
     source = source.withColumn("generated_at", _run_stamp())
@@ -238,7 +238,7 @@ def store_daily_activity_frame(sales: DataFrame, stores: DataFrame) -> DataFrame
 
 def gold_store_daily_activity(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Replace ``gd_store_daily_activity`` with the funnel over all sales."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     return store.publish(store_daily_activity_frame(feeds.sales_results, feeds.stores),
                          "gd_store_daily_activity",

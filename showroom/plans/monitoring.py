@@ -43,7 +43,7 @@ def append_new_rows(log: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 def latest_evaluation(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Append new human evaluations to the evaluation log and return the current one per trace."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     incoming = Feeds(spark, root).human_evaluations.select(*EVALUATION_COLUMNS)
     log = store.read("human_evaluation_log") if store.exists("human_evaluation_log") else None
     published = store.publish(append_new_rows(log, incoming), "human_evaluation_log",

@@ -224,7 +224,7 @@ def rep_stats_refresh(spark: SparkSession, root: str, as_of: _dt.date = defaults
     The shared pre-aggregate is written once and all five reports read it, so
     the sales ledger is scanned once per refresh.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     scoped = store.publish(scoped_daily(Feeds(spark, root).sales_results, as_of), "rep_scoped_daily",
                            comment=f"Sales pre-aggregated per scope and day before {as_of}")
     counts = []

@@ -59,7 +59,7 @@ CUSTOMER_COMMENTS = {
 
 def silver_customers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_customers`` (primary key checked) and ``sv_customer_date_rejects``."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     opps = Feeds(spark, root).opportunities
     published = store.publish(
         customers_frame(opps), "sv_customers",
@@ -131,7 +131,7 @@ def interactions_from(feeds: Feeds) -> DataFrame:
 
 def silver_interactions(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_interactions`` (key checked) and ``sv_interaction_reference_errors``."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     frame = interactions_from(feeds)
     published = store.publish(
@@ -174,7 +174,7 @@ def web_event_quarantine(web_events: DataFrame) -> DataFrame:
 
 def silver_web_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_web_events`` partitioned by event date, and the quarantine table."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     # De-duplicated once and kept for both writes (quarantine and clean table).
     events = unique_events(Feeds(spark, root).web_events).persist()
     store.publish(web_event_quarantine(events), "sv_web_event_quarantine",
@@ -219,7 +219,7 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
 
 def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_web_browsing_behavior`` and its reference errors against customers."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     published = store.publish(
         web_behavior_frame(feeds.web_events), "sv_web_browsing_behavior",
@@ -245,7 +245,7 @@ def sales_facts_frame(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def silver_sales_facts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_sales_results``: key-checked sales with store locations."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     stores = feeds.stores
     quality.require_none(quality.unique_violations(stores, "store_name", "stores"),
@@ -262,7 +262,7 @@ def silver_masters(spark: SparkSession, root: str, store: TableStore | None = No
 
     Both checks run before either table is published, so a failure publishes nothing.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     inventory, stores = feeds.vehicle_inventory, feeds.stores
     quality.require_none(quality.key_gate_violations(inventory, ["vehicle_id"], "vehicle_inventory")

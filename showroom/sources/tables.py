@@ -13,10 +13,13 @@ place for readers still holding them and for rollback.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showroom import defaults
 
@@ -29,6 +32,13 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def database_for(root: str) -> str:
+    """Catalog namespace for the lakehouse built from ``root``."""
+    clean = root.rstrip("/")
+    base = re.sub(r"[^0-9a-zA-Z]+", "_", clean.rsplit("/", 1)[-1]).strip("_").lower() or "root"
+    return f"{defaults.DATABASE}_{base}_{hashlib.sha1(clean.encode()).hexdigest()[:6]}"
+
+
 class TableStore:
     """Versioned Parquet tables registered in one catalog namespace.
 
@@ -46,6 +56,15 @@ class TableStore:
         self.location = location.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
+    @classmethod
+    def for_root(cls, spark: SparkSession, root: str) -> "TableStore":
+        """The store of the lakehouse built from one raw-feed folder.
+
+        Each folder gets its own namespace (``showroom_<folder>_<hash>``), so
+        upserts over one set of feeds never see tables built from another.
+        """
+        return cls(spark, database=database_for(root))
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -70,6 +89,11 @@ class TableStore:
         """
         partition_by = list(partition_by)
         path = self._new_version_path(name)
+        if column_comments:
+            # Comments travel as field metadata in the files' schema, from
+            # which the catalog takes them when it registers the version.
+            df = df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": column_comments[c]})
+                             if c in column_comments else F.col(f"`{c}`") for c in df.columns])
         if partition_by:
             # Rebalance on the partition columns lets adaptive execution size the
             # output files (hot values split, small ones merged); each task then
@@ -83,9 +107,6 @@ class TableStore:
         for check in checks:
             check(staged)
         self._point(name, path, staged, comment, partition_by)
-        for column, text in (column_comments or {}).items():
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{column}` "
-                           f"COMMENT {_quote(text)}")
         return self.read(name)
 
     def _point(self, name: str, path: str, staged: DataFrame, comment: str | None,
@@ -93,7 +114,9 @@ class TableStore:
         table = self.qualified(name)
         if self.exists(name) and not partition_by:
             current = self.spark.table(table).schema
-            if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in staged.schema]:
+            def shape(schema):
+                return [(f.name, f.dataType, f.metadata.get("comment")) for f in schema]
+            if shape(current) == shape(staged.schema):
                 # Same shape: an atomic location switch in the catalog.
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(path)}")
                 if comment:

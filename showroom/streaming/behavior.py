@@ -20,7 +20,7 @@ def web_behavior_stream(spark: SparkSession, root: str, store: TableStore | None
     redelivered event counts once even when it arrives in a later batch.
     Distinct counts are HyperLogLog++ sketches kept in state per opportunity.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     table = f"web_behavior_{stream_id(root, 'w').split('-')[-1]}"
     events = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob(root, "web_events"))

@@ -21,7 +21,7 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
     repeats a file.  Rows are appended unchanged (repeats stay) with the time of
     the append as ``_ingested_at``.  Returns the bronze table without that column.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     sink = f"{store.location}/bz_web_events_stream/{stream_id(root, 'bronze')}"
     events = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob(root, "web_events"))

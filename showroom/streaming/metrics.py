@@ -20,7 +20,7 @@ def request_metrics_stream(spark: SparkSession, root: str, width: str = "1 minut
     upserts the buckets it changed into the metrics table, so the table holds
     finished buckets and the current values of open ones.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_root(spark, root)
     table = f"request_metrics_{stream_id(root, 'm').split('-')[-1]}"
     traces = (spark.readStream.schema(TRACES).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob(root, "traces")))
