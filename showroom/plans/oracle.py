@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Expected-result SQL for jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file computes, in DuckDB's dialect over the raw feeds
 registered as views under their own names, what the job of the same name

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same feeds."""
+"""Each job with expected-result SQL returns the same rows as DuckDB over the same feeds."""
 
 import pytest
 
@@ -16,7 +16,7 @@ def con():
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, con, name):
+def test_matches_expected_sql(spark, con, name):
     df = JOBS[name](spark, sample("sf0.01"))
     ok, why = same_rows(rows_of_spark(df), rows_of_duck(con, oracle.ORACLE_SQL[name], df.columns))
     assert ok, f"{name}: {why}"
