@@ -10,13 +10,19 @@ from tests.jobs import JOBS
 CASES = sorted(oracle.ORACLE_SQL)
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(sample("sf0.01"))
+CONNECTIONS = {}
 
 
+def con_for(folder):
+    if folder not in CONNECTIONS:
+        CONNECTIONS[folder] = duck(sample(folder))
+    return CONNECTIONS[folder]
+
+
+# sf0.01 is the regular sample; "odd" holds nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_expected_sql(spark, con, name):
-    df = JOBS[name](spark, sample("sf0.01"))
-    ok, why = same_rows(rows_of_spark(df), rows_of_duck(con, oracle.ORACLE_SQL[name], df.columns))
-    assert ok, f"{name}: {why}"
+def test_matches_expected_sql(spark, name, folder):
+    df = JOBS[name](spark, sample(folder))
+    ok, why = same_rows(rows_of_spark(df), rows_of_duck(con_for(folder), oracle.ORACLE_SQL[name], df.columns))
+    assert ok, f"{name} on {folder}: {why}"
