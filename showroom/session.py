@@ -18,13 +18,34 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces towards the advisory size (and
+# splits when skewed), input splits sized so a task's share fits in executor
+# memory with room to spare for sort and aggregation buffers, and a broadcast
+# threshold that keeps broadcasts to genuinely small sides (masters, per-budget
+# lookups) whose size Spark measures at run time.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "showroom", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied, plus
+    :data:`CLUSTER_CONF` when ``cluster`` is set; ``conf`` overrides both."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
