@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showroom.operators.asof import asof_lookup
-from showroom.session import checkpoint_root
+from showroom.session import materialize as materialized
 
 # Width of the price bands the as-of lookup sorts within (yen).
 PRICE_BAND = 1_000_000
@@ -43,10 +43,7 @@ def rank_stock(inventory: DataFrame, price: str = "price", materialize: bool = T
               .withColumn("pos", (F.col("_above") + F.col("_i")).cast("long"))
               .withColumn("cheap_pos", (F.col("_below") + F.col("_i")).cast("long"))
               .drop("_above", "_below", "_i"))
-    if materialize:
-        checkpoint_root(ranked.sparkSession)
-        ranked = ranked.checkpoint(eager=True)
-    return ranked
+    return materialized(ranked) if materialize else ranked
 
 
 def first_fits(limits: DataFrame, limit: str, ranked: DataFrame, k: int,
