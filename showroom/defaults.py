@@ -9,10 +9,10 @@ import datetime as _dt
 # "Today" for reports: only sales strictly before this date count.
 AS_OF = _dt.date(2026, 4, 20)
 # "Now" for the gateway health view (UTC).
-NOW = _dt.datetime(2026, 4, 20, 0, 0, 0)
+NOW = _dt.datetime(2026, 4, 20, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Split point between the existing and the newly generated model outputs in
 # the incremental refresh jobs (UTC).
-REFRESH_CUTOFF = _dt.datetime(2026, 3, 1, 0, 0, 0)
+REFRESH_CUTOFF = _dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 # Catalog namespace the lakehouse tables are registered in.
 DATABASE = "showroom"

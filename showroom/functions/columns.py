@@ -48,10 +48,15 @@ def iso_local_timestamp(c) -> Column:
                               F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
+
+
 def iso_day_of(c) -> Column:
     """Date of an ISO date or date-time text (``YYYY-MM-DD`` prefix), null when invalid."""
     text = _col(c)
-    return F.coalesce(iso_date(text), F.to_date(iso_local_timestamp(text)))
+    return F.coalesce(iso_date(text), utc_date(iso_local_timestamp(text)))
 
 
 def non_blank(c) -> Column:

@@ -99,7 +99,7 @@ def insights_frame(opportunities: DataFrame, model_outputs: DataFrame) -> DataFr
 
 
 def _run_stamp() -> Column:
-    return F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    return F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
 
 
 def gold_customer_insights(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import pct, tier
+from showroom.functions.columns import pct, tier, utc_date
 from showroom.operators.latest import latest_per_key
 from showroom.session import materialize
 from showroom.sources.raw import Feeds
@@ -135,7 +135,7 @@ def quality_log_search(spark: SparkSession, root: str, review: str | None = None
         conds.append(F.lower(F.coalesce("customer_name", F.lit(""))).contains(needle)
                      | F.lower(F.coalesce("question", F.lit(""))).contains(needle)
                      | F.lower(F.coalesce("answer", F.lit(""))).contains(needle))
-    day = F.to_date(F.col("timestamp"))
+    day = utc_date("timestamp")
     if date_from:
         conds.append(day >= F.lit(date_from))
     if date_to:
@@ -203,8 +203,10 @@ def gateway_current(spark: SparkSession, root: str, now: _dt.datetime = defaults
     Minutes without traffic count as zero requests and contribute no latency,
     so five-minute means divide by five whatever the number of active minutes.
     """
-    start_ms = int((now - _dt.timedelta(minutes=60)).replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
-    end_ms = int(now.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=_dt.timezone.utc)
+    start_ms = int((now - _dt.timedelta(minutes=60)).timestamp() * 1000)
+    end_ms = int(now.timestamp() * 1000)
     hour = Feeds(spark, root).traces.filter((F.col("timestamp_ms") >= start_ms) & (F.col("timestamp_ms") < end_ms))
     m = request_metrics_frame(hour, "1 minute")
     last5 = F.col("bucket_start") >= F.lit(now - _dt.timedelta(minutes=5))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.functions.columns import iso_date, iso_day_of, iso_local_timestamp, non_blank
+from showroom.functions.columns import iso_date, iso_day_of, iso_local_timestamp, non_blank, utc_date
 from showroom.operators import quality
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
@@ -91,7 +91,7 @@ def chat_conversations(chat_messages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(line)).alias("_lines"))
     return grouped.select(
         "conversation_id", "sf_opportunity_id",
-        F.to_date("_first").alias("interaction_date"),
+        utc_date("_first").alias("interaction_date"),
         F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("content"))
 
 
@@ -162,7 +162,7 @@ def web_events_frame(web_events: DataFrame) -> DataFrame:
     return (typed.filter(F.col("event_time").isNotNull())
             .select("event_id", "sf_opportunity_id", "session_id", "event_type", "vehicle_key",
                     "vehicle_name", "search_keyword", "device_type", "event_time",
-                    F.to_date("event_time").alias("event_date")))
+                    utc_date("event_time").alias("event_date")))
 
 
 def web_event_quarantine(web_events: DataFrame) -> DataFrame:

@@ -238,3 +238,18 @@ def test_my_customers_for_one_rep(spark):
         FROM c"""
     ok, why = same_rows(rows_of_spark(df), rows_of_duck(duck(root), sql, df.columns))
     assert ok and df.count() > 0, why
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    from tests.conftest import sample
+    root = sample("sf0.001")
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+
+    def dates(session):
+        events = silver.web_events_frame(session.read.parquet(f"{root}/web_events.parquet"))
+        chats = silver.chat_conversations(session.read.parquet(f"{root}/chat_messages.parquet"))
+        return (sorted((r.event_id, r.event_date) for r in events.select("event_id", "event_date").collect()),
+                sorted(tuple(r) for r in chats.select("conversation_id", "interaction_date").collect()))
+
+    assert dates(other) == dates(spark)
