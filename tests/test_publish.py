@@ -47,3 +47,22 @@ def test_lakehouse_build_is_repeatable(spark):
         assert first[table] > 0
     insights = store.read("gd_customer_insights").drop("processed_at")
     assert insights.count() == insights.select("customer_id").distinct().count()
+
+
+def test_bronze_ingest_fails_on_schema_mismatch_and_keeps_tables(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from showroom.plans import catalog
+    from showroom.sources.raw import SchemaMismatch
+    store = TableStore(spark, database="bronze_schema_test")
+    root = make_root(spark, {"call_logs": [dict(call_id="c1", sf_opportunity_id="o1", call_date="2026-01-01",
+                                                duration_seconds=60, call_reason="r", created_at="x")]})
+    assert dict(catalog.bronze_ingest(spark, root, store=store).collect())["bz_call_logs"] == 1
+    # The call feed arrives with duration as text: a schema change the run must refuse.
+    pq.write_table(pa.table({"call_id": ["c2"], "sf_opportunity_id": ["o1"], "call_date": ["2026-01-02"],
+                             "duration_seconds": ["61"], "call_reason": ["r"], "transcript_text": [None],
+                             "created_at": ["x"]}), f"{root}/call_logs.parquet")
+    with pytest.raises(SchemaMismatch):
+        catalog.bronze_ingest(spark, root, store=store)
+    assert [r.call_id for r in store.read("bz_call_logs").collect()] == ["c1"]
