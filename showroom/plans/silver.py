@@ -37,15 +37,15 @@ def customers_frame(opportunities: DataFrame) -> DataFrame:
 
 
 def customer_date_rejects(opportunities: DataFrame) -> DataFrame:
-    """``(sf_opportunity_id, column, raw_value)`` for non-empty dates that do not parse."""
-    rows = opportunities.distinct()
-    parts = [rows.filter(non_blank(c) & iso_date(c).isNull())
-             .select("sf_opportunity_id", F.lit(c).alias("column"), F.col(c).alias("raw_value"))
-             for c in DATE_COLUMNS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``(sf_opportunity_id, column, raw_value)`` for non-empty dates that do not parse.
+
+    One pass: each distinct row is unpivoted into its four date cells.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value"))
+                                for c in DATE_COLUMNS]))
+    unpivoted = opportunities.distinct().select("sf_opportunity_id", cells.alias("cell")).select(
+        "sf_opportunity_id", "cell.column", "cell.raw_value")
+    return unpivoted.filter(non_blank("raw_value") & iso_date("raw_value").isNull())
 
 
 CUSTOMER_COMMENTS = {
@@ -192,47 +192,29 @@ def silver_web_events(spark: SparkSession, root: str, store: TableStore | None =
 def web_behavior_frame(web_events: DataFrame) -> DataFrame:
     """Per-opportunity browsing summary.
 
-    Built from hash pre-aggregations of the de-duplicated events, joined on
-    the opportunity: counts and times per opportunity, then distinct sessions,
-    vehicles, names, keywords and device frequencies each per (opportunity,
-    value).  Every step combines map-side, so a hot opportunity (a demo account
-    can hold a tenth of all events) never gathers its raw events in one task,
-    and the distinct sets hold names and keywords, not events.
+    Map-side partial aggregation keeps a hot opportunity (a demo account can
+    hold a tenth of all events) from concentrating raw rows in one task; the
+    distinct sets hold vehicle names and keywords, not events.
     """
     ev = unique_events(web_events).filter(F.col("sf_opportunity_id").isNotNull())
-    opp = "sf_opportunity_id"
     ts = iso_local_timestamp("event_timestamp")
 
     def count_type(t):
         return F.count_if(F.col("event_type") == t).alias(f"{t}_count")
 
-    totals = ev.groupBy(opp).agg(
+    def distinct_text(c):
+        return F.array_join(F.array_sort(F.collect_set(F.when(non_blank(c), F.col(c)))), ", ")
+
+    return ev.groupBy("sf_opportunity_id").agg(
         F.count(F.lit(1)).alias("total_events"),
+        F.countDistinct("session_id").alias("session_count"),
         count_type("search"), count_type("view"), count_type("click"), count_type("favorite"),
-        F.min(ts).alias("first_event_at"), F.max(ts).alias("last_event_at"))
-    sessions = (ev.groupBy(opp, "session_id").agg(F.lit(1).alias("_x"))
-                .groupBy(opp).agg(F.count("session_id").alias("session_count")))
-    vehicles = (ev.filter(non_blank("vehicle_key")).groupBy(opp, "vehicle_key").agg(F.lit(1).alias("_x"))
-                .groupBy(opp).agg(F.count(F.lit(1)).alias("unique_vehicles_viewed")))
-
-    def joined_values(c, alias):
-        distinct = ev.filter(non_blank(c)).groupBy(opp, c).agg(F.lit(1).alias("_x"))
-        return distinct.groupBy(opp).agg(F.array_join(F.array_sort(F.collect_list(c)), ", ").alias(alias))
-
-    devices = (ev.groupBy(opp, "device_type").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy(opp).agg(F.min_by("device_type", F.struct((-F.col("_n")).alias("n"), F.col("device_type")))
-                                 .alias("primary_device")))
-    out = (totals.join(sessions, opp, "left").join(vehicles, opp, "left")
-           .join(joined_values("vehicle_name", "viewed_vehicles"), opp, "left")
-           .join(joined_values("search_keyword", "search_keywords"), opp, "left")
-           .join(devices, opp, "left"))
-    return out.select(
-        opp, "total_events", F.coalesce("session_count", F.lit(0)).alias("session_count"),
-        "search_count", "view_count", "click_count", "favorite_count",
-        F.coalesce("unique_vehicles_viewed", F.lit(0)).alias("unique_vehicles_viewed"),
-        F.coalesce("viewed_vehicles", F.lit("")).alias("viewed_vehicles"),
-        F.coalesce("search_keywords", F.lit("")).alias("search_keywords"),
-        "primary_device", "first_event_at", "last_event_at")
+        F.countDistinct(F.when(non_blank("vehicle_key"), F.col("vehicle_key"))).alias("unique_vehicles_viewed"),
+        distinct_text("vehicle_name").alias("viewed_vehicles"),
+        distinct_text("search_keyword").alias("search_keywords"),
+        F.mode("device_type", True).alias("primary_device"),
+        F.min(ts).alias("first_event_at"),
+        F.max(ts).alias("last_event_at"))
 
 
 def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
