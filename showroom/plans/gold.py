@@ -170,8 +170,8 @@ def model_recommendations(profiles: DataFrame, model_outputs: DataFrame) -> tupl
     """First three items of each profiled customer's latest parseable recommendation
     answer, and the customers that have such an answer (their set is replaced even
     when the answer lists no items)."""
-    latest = latest_parsed(model_outputs, "recommendation").join(
-        profiles.select("customer_id"), "customer_id", "left_semi")
+    latest = materialize(latest_parsed(model_outputs, "recommendation").join(
+        profiles.select("customer_id"), "customer_id", "left_semi"))
     items = recommendation_items(latest, max_items=TOP_K)
     return items.select(
         "customer_id", "rank", F.lit("model").alias("source"), F.lit(None).cast("string").alias("vehicle_id"),

@@ -36,3 +36,17 @@ def test_rep_reports_scan_ledger_once_with_pushdown(spark):
     assert len(scans) == 1 and "LessThan(sale_date,2026-04-20)" in scans[0]
     report = executed_plan(JOBS["rep_pace_projection"](spark, sample("sf0.001")))
     assert "FileScan parquet" not in report
+
+
+def test_large_feeds_are_scanned_once(spark):
+    from showroom.plans import gold, silver
+    from showroom.sources.raw import Feeds
+    feeds = Feeds(spark, sample("sf0.001"))
+    for df, feed in ((silver.web_behavior_frame(feeds.web_events), "web_events"),
+                     (silver.web_events_frame(feeds.web_events), "web_events"),
+                     (silver.customer_date_rejects(feeds.opportunities), "opportunities"),
+                     (silver.interactions_from(feeds), "chat_messages"),
+                     (gold.recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs),
+                      "model_outputs")):
+        plan = executed_plan(df)
+        assert plan.count(f"{feed}.parquet") <= 1, feed
