@@ -96,3 +96,22 @@ def test_recommendation_prompt_is_the_cut_of_the_full_text(spark):
         assert len(prompt) <= customers.PROMPT_CHARS
         head, _, listed = prompt.partition("Stock:\n")
         assert block.startswith(listed) or len(head) >= customers.PROMPT_CHARS - len("Stock:\n")
+
+
+def test_customer_recommendation_refresh_invariants(spark):
+    root = sample("sf0.01")
+    store = TableStore(spark, database="refresh_test")
+    first = customers.customer_recommendation_refresh(spark, root, store=store)
+    rows = first.collect()
+    assert rows and len({(r.customer_id, r.rank) for r in rows}) == len(rows)
+    candidates = {(r.customer_id, r.vehicle_key) for r in customers.candidate_vehicles(spark, root).collect()}
+    assert all((r.customer_id, r.vehicle_key) in candidates for r in rows)
+    latest = {r.customer_id: r.output_id for r in assistant.latest_parsed(
+        spark.read.parquet(f"{root}/model_outputs.parquet"), "recommendation").collect()}
+    assert all(latest[r.customer_id] == r.source_output_id for r in rows)
+    again = customers.customer_recommendation_refresh(spark, root, store=store)
+    assert same_rows(rows_of_spark(again), rows_of_spark(first))[0]
+    one = rows[0].customer_id
+    only = customers.customer_recommendation_refresh(spark, root, customer_ids=[one], store=store)
+    assert {r.customer_id for r in only.collect()} == {one}
+    assert store.read("customer_recommendations").count() == len(rows)
