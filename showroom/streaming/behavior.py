@@ -12,20 +12,29 @@ from showroom.streaming.common import checkpoint_path, source_glob, stream_id, u
 
 
 def web_behavior_stream(spark: SparkSession, root: str, store: TableStore | None = None,
-                        rsd: float = 0.02, max_files_per_trigger: int = 100) -> DataFrame:
+                        rsd: float = 0.02, max_files_per_trigger: int = 100,
+                        redelivery_window: str | None = None) -> DataFrame:
     """Event counts by type, approximate distinct sessions and vehicles, and the
     first and last event time per opportunity, updated batch by batch.
 
     Event ids already seen are remembered in the stream's state, so a
     redelivered event counts once even when it arrives in a later batch.
-    Distinct counts are HyperLogLog++ sketches kept in state per opportunity.
+    With ``redelivery_window`` (e.g. "3 days") an id is remembered only that
+    long after its arrival, which bounds the state for feeds whose copies
+    always arrive within the window.  Distinct counts are HyperLogLog++
+    sketches kept in state per opportunity.
     """
     store = store or TableStore.for_root(spark, root)
     table = f"web_behavior_{stream_id(root, 'w').split('-')[-1]}"
     events = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob(root, "web_events"))
-              .filter(F.col("sf_opportunity_id").isNotNull())
-              .dropDuplicates(["event_id"]))
+              .filter(F.col("sf_opportunity_id").isNotNull()))
+    if redelivery_window:
+        events = (events.withColumn("_arrived", F.current_timestamp())
+                  .withWatermark("_arrived", redelivery_window)
+                  .dropDuplicatesWithinWatermark(["event_id"]))
+    else:
+        events = events.dropDuplicates(["event_id"])
     ts = iso_local_timestamp("event_timestamp")
 
     def count_type(t):

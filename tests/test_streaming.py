@@ -61,3 +61,15 @@ def test_web_behavior_stream_matches_batch(spark):
         assert [s[c] for c in exact] == [b[c] for c in exact], key
         for c in ("session_count", "unique_vehicles_viewed"):
             assert abs(s[c] - b[c]) <= 0.15 * b[c], (key, c)
+
+
+def test_web_behavior_stream_with_bounded_dedupe_state(spark):
+    root, parts = _split_feed("web_events", 2)
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{root}/web_events-{i}.parquet")
+    stream = {r.sf_opportunity_id: r.total_events for r in web_behavior_stream(
+        spark, root, store=TableStore(spark, database="stream_window_test"), max_files_per_trigger=1,
+        redelivery_window="1 day").collect()}
+    batch = {r.sf_opportunity_id: r.total_events for r in silver.web_behavior_frame(
+        spark.read.parquet(f"{sample('sf0.01')}/web_events.parquet")).collect()}
+    assert stream == batch
