@@ -18,6 +18,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,24 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def _pointer(self, name: str) -> str:
+        return f"{self.location}/{name}/_current"
+
+    def recover(self, name: str) -> bool:
+        """Whether ``name`` exists, re-registering it from its pointer when this
+        session's catalog does not know it (tables kept with ``keep_pointer``,
+        such as those maintained by streams across restarts)."""
+        if self.exists(name):
+            return True
+        try:
+            row = self.spark.read.text(self._pointer(name)).first()
+        except AnalysisException:
+            return False
+        if row is None:
+            return False
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {_quote(row[0])}")
+        return True
+
     def _new_version_path(self, name: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.location}/{name}/version-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -81,11 +100,14 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, *, comment: str | None = None,
                 column_comments: dict[str, str] | None = None,
                 partition_by: Iterable[str] = (),
-                checks: Iterable[Callable[[DataFrame], None]] = ()) -> DataFrame:
+                checks: Iterable[Callable[[DataFrame], None]] = (),
+                keep_pointer: bool = False) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and switch the table to it.
 
         Each check receives the written data and raises :class:`CheckFailed` to
-        stop the publication.  Returns the published table.
+        stop the publication.  With ``keep_pointer`` the location of the new
+        version is also recorded next to the table, so :meth:`recover` can
+        register it again from another session.  Returns the published table.
         """
         partition_by = list(partition_by)
         path = self._new_version_path(name)
@@ -107,6 +129,9 @@ class TableStore:
         for check in checks:
             check(staged)
         self._point(name, path, staged, comment, partition_by)
+        if keep_pointer:
+            self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
+                self._pointer(name))
         return self.read(name)
 
     def _point(self, name: str, path: str, staged: DataFrame, comment: str | None,

@@ -49,7 +49,9 @@ def web_behavior_stream(spark: SparkSession, root: str, store: TableStore | None
         F.min(ts).alias("first_event_at"), F.max(ts).alias("last_event_at"))
     query = (summary.writeStream.outputMode("update")
              .foreachBatch(upsert_batches(store, table, ["sf_opportunity_id"]))
-             .option("checkpointLocation", checkpoint_path(spark, root, "web_behavior"))
+             .option("checkpointLocation", checkpoint_path(spark, root, "web_behavior", f"{store.location}/{table}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not store.recover(table):
+        raise RuntimeError(f"stream over {root} has not produced {table} yet")
     return store.read(table)

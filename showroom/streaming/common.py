@@ -26,8 +26,10 @@ def stream_id(root: str, name: str) -> str:
     return f"{name}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def checkpoint_path(spark: SparkSession, root: str, name: str) -> str:
-    return f"{checkpoint_root(spark)}/showroom-streams/{stream_id(root, name)}"
+def checkpoint_path(spark: SparkSession, root: str, name: str, sink: str) -> str:
+    """Checkpoint of one stream from ``root`` into ``sink``: a checkpoint only
+    makes sense together with the output it has committed to."""
+    return f"{checkpoint_root(spark)}/showroom-streams/{stream_id(root + '|' + sink, name)}"
 
 
 def upsert_batches(store: TableStore, table: str, keys: Sequence[str]):
@@ -39,8 +41,8 @@ def upsert_batches(store: TableStore, table: str, keys: Sequence[str]):
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(table) if store.exists(table) else None
-        store.publish(upsert(current, batch, keys), table,
+        current = store.read(table) if store.recover(table) else None
+        store.publish(upsert(current, batch, keys), table, keep_pointer=True,
                       comment=f"Maintained by a streaming job (last batch {batch_id})")
 
     return write

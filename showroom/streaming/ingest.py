@@ -27,7 +27,7 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
               .parquet(source_glob(root, "web_events"))
               .withColumn("_ingested_at", F.current_timestamp()))
     query = (events.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_path(spark, root, "bronze_web_events"))
+             .option("checkpointLocation", checkpoint_path(spark, root, "bronze_web_events", sink))
              .option("path", sink).trigger(availableNow=True).start())
     query.awaitTermination()
     table = store.qualified("bz_web_events_stream")

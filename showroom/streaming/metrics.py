@@ -38,7 +38,9 @@ def request_metrics_stream(spark: SparkSession, root: str, width: str = "1 minut
                        "error_count", "token_throughput"))
     query = (metrics.writeStream.outputMode("update")
              .foreachBatch(upsert_batches(store, table, ["bucket_start"]))
-             .option("checkpointLocation", checkpoint_path(spark, root, "request_metrics"))
+             .option("checkpointLocation", checkpoint_path(spark, root, "request_metrics", f"{store.location}/{table}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not store.recover(table):
+        raise RuntimeError(f"stream over {root} has not produced {table} yet")
     return store.read(table)

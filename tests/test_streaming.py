@@ -73,3 +73,16 @@ def test_web_behavior_stream_with_bounded_dedupe_state(spark):
     batch = {r.sf_opportunity_id: r.total_events for r in silver.web_behavior_frame(
         spark.read.parquet(f"{sample('sf0.01')}/web_events.parquet")).collect()}
     assert stream == batch
+
+
+def test_stream_table_survives_a_lost_catalog_entry(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(f"{sample('sf0.01')}/traces.parquet", f"{root}/traces.parquet")
+    store = TableStore(spark, database="stream_resume_test")
+    first = rows_of_spark(request_metrics_stream(spark, root, store=store))
+    # A new process starts with an empty session catalog; the checkpoint says
+    # every file is done, so no batch runs and the table must be found again.
+    for table in spark.catalog.listTables("stream_resume_test"):
+        spark.sql(f"DROP TABLE stream_resume_test.`{table.name}`")
+    again = rows_of_spark(request_metrics_stream(spark, root, store=store))
+    assert same_rows(first, again)[0] and first
