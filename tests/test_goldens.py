@@ -253,3 +253,29 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark):
                 sorted(tuple(r) for r in chats.select("conversation_id", "interaction_date").collect()))
 
     assert dates(other) == dates(spark)
+
+
+def test_pace_change_is_null_without_previous_wins(spark):
+    rows = [sale(1, D(2026, 3, 2)), sale(2, D(2026, 2, 20), "lost")]
+    pace = {r.scope: r for r in reports.pace_frame(
+        reports.scoped_daily(frame(spark, "sales_results", rows), D(2026, 4, 20))).collect()}["ALL"]
+    assert (pace.prev_to_same_day, pace.same_period_diff_pct, pace.last_month_total) == (0, None, 0)
+
+
+def test_gateway_error_rate_and_tier_boundaries(spark):
+    from showroom.functions.columns import tier
+    now = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+    ms = int((now - dt.timedelta(minutes=2)).timestamp() * 1000)
+
+    def trace(i, status):
+        return dict(trace_id=f"t{i}", request_id="r", timestamp_ms=ms + i, status=status, execution_time_ms=100,
+                    request=dict(messages=[]), spans=[], tags={},
+                    response=dict(usage=dict(total_tokens=10)) if status == "OK" else None)
+    root = make_root(spark, {"traces": [trace(i, "ERROR" if i == 0 else "OK") for i in range(200)]})
+    g = monitoring.gateway_current(spark, root, now=now).collect()[0]
+    assert (g.error_rate, g.requests_per_minute, g.total_requests_1h, g.total_tokens_1h) == (0.005, 40.0, 200, 1990)
+    empty = monitoring.gateway_current(spark, make_root(spark, {}), now=now).collect()[0]
+    assert (empty.error_rate, empty.total_requests_1h) == (0.0, 0)
+    labels = spark.createDataFrame([(80,), (79,), (59,), (None,)], "s int").select(
+        tier("s", [(80, "high"), (60, "mid")], "low").alias("t"))
+    assert [r.t for r in labels.collect()] == ["high", "mid", "low", None]
