@@ -8,16 +8,18 @@ a promising estimate are confirmed on their full shingle sets.
 
 Buckets can hold thousands of near copies, so their pairs are not listed.  First
 each member is compared with its bucket's smallest one.  Most members are then
-known to belong together, and only pairs of different components are left.
+known to belong together.  What is left are documents that look like some of
+another component; each of these visits that component's members, and a task that
+compares them returns a link only where it finds one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -29,9 +31,9 @@ from showroom.llm.words import Words, mix, slices, split_words
 # that all 48 bands miss it has a probability of 5e-9.
 BANDS, ROWS = 48, 5
 BITS = 4
-# The estimate of a pair at 0.8 has a standard deviation of 0.027.
-ESTIMATE_SLACK = 0.14
-GROUP = 1024  # members of a bucket that are compared in one go
+# The estimate of a pair at 0.8 has a standard deviation of 0.027; this is four.
+ESTIMATE_SLACK = 0.11
+GROUP = 512  # documents that are compared with as many others in one go
 
 _FIELDS = 64 // BITS
 _random = np.random.default_rng(20240229)
@@ -146,46 +148,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b").distinct()
 
 
-def _pairs_across(rows: DataFrame, least_estimate: float) -> DataFrame:
-    """Promising pairs of members of a common bucket that are in different
-    components: rows (key, node, component, signature, members).
-
-    A large bucket is dealt into blocks of about ``GROUP`` members, and each pair of
-    blocks is compared by itself.  Rows arrive sorted, so a task holds one such
-    group of signatures at a time."""
-    blocks = F.ceil(F.col("members") / GROUP).cast("int")
-    rows = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
-                "component", "signature")
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def compare(group: pa.Table) -> pa.RecordBatch | None:
-        component = group["component"].to_numpy()
-        if len(component) < 2 or (component == component[0]).all():
-            return None
-        node, own = group["node"].to_numpy(), group["own"].to_numpy()
-        signature = group["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-        crossed = group["i"][0].as_py() != group["j"][0].as_py()
-        found = []
-        for x in range(len(node) - 1):
-            rest = np.s_[x + 1:]
-            wanted = (component[rest] != component[x]) & ((own[rest] != own[x]) | (not crossed))
-            near = np.flatnonzero(wanted) + x + 1
-            near = near[estimated_similarity(signature[near], signature[x]) >= least_estimate]
-            found.append(np.stack([np.minimum(node[near], node[x]), np.maximum(node[near], node[x])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=schema)
-
+def _in_groups(rows: DataFrame, keys: list[str], compare: Callable[[pa.Table], pa.RecordBatch | None],
+               schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of each key.  Rows arrive sorted, so a task
+    holds one group and one batch at a time, however many small groups there are."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            labels = np.stack([table[c].to_numpy().astype(np.int64) for c in ("key", "i", "j")])
-            edges = np.flatnonzero((labels[:, 1:] != labels[:, :-1]).any(axis=0)) + 1
+            table = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
+            labels = np.stack([table[c].to_numpy().astype(np.int64) for c in keys])
             start = 0
-            for edge in edges.tolist():
+            for edge in (np.flatnonzero((labels[:, 1:] != labels[:, :-1]).any(axis=0)) + 1).tolist():
                 if edge - start > 1 and (out := compare(table.slice(start, edge - start))):
                     yield out
                 start = edge
@@ -193,7 +167,86 @@ def _pairs_across(rows: DataFrame, least_estimate: float) -> DataFrame:
         if held is not None and (out := compare(held)):
             yield out
 
-    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(runs, "a long, b long").distinct()
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(runs, schema)
+
+
+def _blocks(count: str) -> Column:
+    return F.ceil(F.col(count) / GROUP).cast("int")
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def _every_block(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+def _visits(rows: DataFrame, least_estimate: float) -> DataFrame:
+    """node and component: documents that share a bucket with a promising one of
+    another component, from rows (key, node, component, signature, members).
+
+    The component with fewer documents in the bucket visits the other one.  A large
+    bucket is dealt into blocks, and each pair of blocks is compared by itself."""
+    rows = rows.withColumn("own", _own_block(_blocks("members"))).withColumn("other", _every_block(_blocks("members"))) \
+        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component", "signature")
+    schema = pa.schema([("node", pa.int64()), ("component", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.RecordBatch | None:
+        label, of, size = np.unique(group["component"].to_numpy(), return_inverse=True, return_counts=True)
+        if len(label) == 1:
+            return None
+        place = np.argsort(np.argsort(size, kind="stable"))[of]
+        node = group["node"].to_numpy()
+        signature = _rows(group["signature"]).view(np.uint64)
+        found = []
+        for x in np.flatnonzero(place < len(label) - 1):
+            near = np.flatnonzero(place > place[x])
+            near = near[estimated_similarity(signature[near], signature[x]) >= least_estimate]
+            found += [(node[x], c) for c in np.unique(label[of[near]])]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema) if found else None
+
+    return _in_groups(rows, ["key", "i", "j"], compare, "node long, component long").distinct()
+
+
+def _rows(column: pa.ChunkedArray) -> np.ndarray:
+    """A list column of equal lengths as a matrix."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _links_of_visits(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between visitors (node, component) and members (node, component) of the
+    component they visit, on full sets: one link for each visitor and block of
+    members is enough."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("m")).join(
+        visits.groupBy("component").agg(F.count("*").alias("v")), "component")
+    home = members.join(sizes, "component").select("component", "node", F.lit(False).alias("visits"), _own_block(_blocks("m")).alias("i"),
+                                                   _every_block(_blocks("v")).alias("j"))
+    guests = visits.join(sizes, "component").select("component", "node", F.lit(True), _every_block(_blocks("m")).alias("i"),
+                                                    _own_block(_blocks("v")).alias("j"))
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.RecordBatch | None:
+        visitor = group["visits"].to_numpy()
+        if visitor.all() or not visitor.any():
+            return None
+        node, shingles = group["node"].to_numpy(), group["shingles"].combine_chunks()
+        values, bounds = shingles.flatten().to_numpy(), np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+        at_home = np.flatnonzero(~visitor)
+        owner = np.repeat(np.arange(len(node)), np.diff(bounds))
+        theirs, owner = values[~visitor[owner]], owner[~visitor[owner]]
+        size = np.diff(bounds)
+        found = []
+        for x in np.flatnonzero(visitor):
+            own = np.sort(values[bounds[x]:bounds[x + 1]])
+            equal = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.bincount(owner[equal], minlength=len(node))[at_home]
+            similar = at_home[100 * common >= percent * (size[x] + size[at_home] - common)]
+            if len(similar):
+                found.append((node[x], node[similar[0]]))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema) if found else None
+
+    return _in_groups(home.union(guests).join(sets, "node"), ["component", "i", "j"], compare, "a long, b long")
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,16 +284,19 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stage(_confirm(first, sets, percent), "links")
 
     known = connected_components(links)
-    labelled = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = stage(shared.select("node").distinct().join(known, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "members")
+    labelled = shared.join(members, "node")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low <> high").select("key")
-    across = _pairs_across(labelled.join(mixed, "key").join(signatures, "node"), least_estimate)
+    visits = stage(_visits(labelled.join(mixed, "key").join(signatures, "node"), least_estimate), "visits")
+    more = _links_of_visits(visits, members, sets, percent)
     named = sketched.select("doc_id", "n_shingles", "key1", "key2").join(
         nodes.select("key1", "key2", "node"), ["key1", "key2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
     several = named.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("high")).filter("a <> high")
     same_id = named.join(several, "doc_id").select("a", F.col("node").alias("b"))
-    groups = connected_components(known.toDF("a", "b").union(_confirm(across, sets, percent)).union(same_id))
+    groups = connected_components(known.toDF("a", "b").union(more).union(same_id))
     component = F.coalesce("component", "node", "doc_id")
     return named.join(groups, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"), (
         F.col("doc_id").isNull() | (F.col("doc_id") == component)).alias("kept"))
