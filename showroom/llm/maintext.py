@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from showroom.llm.scratch import drawn
+
 LABELLED_PAGES = 2000
 
 # Elements whose content is never text.
@@ -185,11 +187,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def fit_weights(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
-    """Weights from at most ``labelled_pages`` pages with a labelled main part,
-    the first by a hash of their address, so that reruns agree.  Without any,
-    words score 0.25 and unknown tags -1."""
-    labelled = pages.filter(F.col("html").rlike("(?i)<(article|main)[\\s>]")) \
-        .select("html").orderBy(F.xxhash64("url", "page_id"), "html").limit(labelled_pages)
+    """Weights from those of ``labelled_pages`` pages, drawn by a hash of address and
+    id, that have a labelled main part.  Without any, words score 0.25 and unknown
+    tags -0.5."""
+    labelled = drawn(pages.select("page_id", "url", "html"), labelled_pages, "url", "page_id").filter(
+        F.col("html").rlike("(?i)<(article|main)[\\s>]"))
     found = [row.html for row in labelled.toLocalIterator()]
     return learn_weights(found) if found else {"": 0.25}
 

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from showroom.llm.scratch import drawn
 from showroom.llm.words import WORD_PATTERN
 
 KINDS = ("email", "ip", "card", "phone")
-LABELLED_DOCUMENTS = 2000
+LABELLED_DOCUMENTS = 5000
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -227,11 +228,10 @@ def repeated_mentions(text: str, spans: list[Span], potentials: Potentials, sure
 
 
 def fit_potentials(docs: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> Potentials | None:
-    """Fit the field on documents that the patterns label: at most
-    ``labelled_documents`` with a digit or ``@``, the first by a hash of their id
-    and text.  None without any."""
-    sample = docs.filter(F.col("text").rlike("@|[0-9]{3}")).select("text").orderBy(
-        F.xxhash64("doc_id", F.length("text")), "text").limit(labelled_documents)
+    """Fit the field on those of ``labelled_documents`` documents, drawn by a hash of
+    id and source, that have a number or ``@``.  None without any."""
+    sample = drawn(docs, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns)).filter(
+        F.col("text").rlike("@|[0-9]{3}")).select("text")
     fields = [token_field(row.text, pattern_spans(row.text)) for row in sample.toLocalIterator()]
     return learn_potentials(fields) if any(len(f.tokens) for f in fields) else None
 

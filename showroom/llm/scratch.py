@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showroom.session import checkpoint_root
 
@@ -32,3 +33,13 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def drawn(df: DataFrame, most: int, *keys: str) -> DataFrame:
+    """At most ``most`` rows, the first by a hash of ``keys``, so that reruns agree.
+
+    Rows far down that order are left out before sorting, so however large ``df``
+    is, only about twice as many rows as wanted are moved."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
+    reach = min(1.0, 2 * most / max(1, df.count()))
+    return df.filter(place < int(reach * (1 << 40))).orderBy(place).limit(most)
