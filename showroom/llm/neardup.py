@@ -16,6 +16,7 @@ compares them returns a link only where it finds one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.components import connected_components
-from showroom.llm.scratch import stage
+from showroom.llm.scratch import may_be_among, stage, unused_name
 from showroom.llm.words import Words, mix, slices, split_words
 
 # At a similarity of 0.8 a pair shares a band of five rows with probability 0.33;
@@ -138,7 +139,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
                     names=["node", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")) \
-        .join(nodes, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
+        .filter(may_be_among("node", nodes)).join(nodes, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -280,7 +281,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     first = first.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b").filter(
         promising("x", "y")).select("a", "b")
-    sets = stage(_full_sets(docs, shared.select("node").distinct(), shingle_words), "shingle-sets")
+    sets = stage(_full_sets(docs, stage(shared.select("node").distinct(), "nodes"), shingle_words), "shingle-sets")
     links = stage(_confirm(first, sets, percent), "links")
 
     known = connected_components(links)
@@ -307,12 +308,19 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     the smallest doc_id.  Of rows that repeat a doc_id one stays; those without an
     id all stay."""
     groups = stage(duplicate_groups(docs, shingle_words, percent).select("doc_id", "kept"), "groups")
-    kept = docs.join(groups.filter("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     again = groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if again.isEmpty():
-        return kept
-    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).union(
-        kept.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    gone = groups.filter("NOT kept").select("doc_id").distinct()
+    touched = stage(gone.union(again), "touched")
+    # Only rows that may be touched are moved for the joins.
+    key, chance = unused_name(docs, "doc_key"), unused_name(docs, "may_go")
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    keyed = keyed.withColumn(chance, may_be_among(key, touched))
+    unsure = keyed.filter(F.col(chance)).join(gone.toDF(key), key, "left_anti")
+    parts = [keyed.filter(~F.col(chance)), unsure]
+    if not again.isEmpty():
+        parts[1:] = [unsure.join(again.toDF(key), key, "left_anti"),
+                     unsure.join(again.toDF(key), key, "left_semi").dropDuplicates([key])]
+    return reduce(DataFrame.union, (p.select(*docs.columns) for p in parts))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from showroom.session import checkpoint_root
 
@@ -43,3 +46,25 @@ def drawn(df: DataFrame, most: int, *keys: str) -> DataFrame:
     place = F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
     reach = min(1.0, 2 * most / max(1, df.count()))
     return df.filter(place < int(reach * (1 << 40))).orderBy(place).limit(most)
+
+
+def may_be_among(column: str, ids: DataFrame, most_bits: int = 1 << 28) -> Column:
+    """Whether a row's ``column`` may be one of ``ids`` (a single column): false is
+    certain, true needs an exact join.
+
+    The ids are marked in a bitmap of at most ``most_bits`` (32 MB).  Rows that it
+    rules out need not be shuffled for the join."""
+    bits = max(1 << 15, min(most_bits, 1 << (16 * ids.count()).bit_length()))
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    marked = ids.select(place(F.col(ids.columns[0])).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("marks"))
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for row in marked.toLocalIterator():
+        bitmap[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(bytes(row.marks), np.uint8)
+
+    @arrow_udf("boolean")
+    def marked_at(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return marked_at(place(F.col(column)))
