@@ -15,12 +15,14 @@ def _col(c) -> Column:
 def ratio(num, den, digits: int, scale: int = 1) -> Column:
     """``num * scale / den`` rounded half-up to ``digits`` decimals, as double.
 
-    The division runs in decimal arithmetic so that ties round up exactly as
-    written (binary doubles would round 0.15 down).  Null when ``den`` is 0 or null.
+    Both are whole numbers, and the quotient is rounded once, in integer
+    arithmetic, so that neither doubles nor a decimal's limited scale can push a
+    value over a tie.  Null when ``den`` is 0 or null.
     """
-    n = _col(num).cast("decimal(28,0)") * F.lit(scale).cast("decimal(10,0)")
-    d = _col(den).cast("decimal(28,0)")
-    return F.when(d != 0, F.round(n / d, digits)).cast("double")
+    n = _col(num).cast("decimal(20,0)") * F.lit(2 * scale * 10 ** digits).cast("decimal(12,0)")
+    d = _col(den).cast("decimal(20,0)")
+    units = F.call_function("div", F.abs(n) + F.abs(d), F.when(d != 0, 2 * F.abs(d)))
+    return units * F.signum(n.cast("double")) * F.signum(d.cast("double")) / F.lit(float(10 ** digits))
 
 
 def pct(num, den, digits: int = 1) -> Column:

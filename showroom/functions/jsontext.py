@@ -28,9 +28,12 @@ def json_candidate(raw: Column) -> Column:
 def json_object_payload(raw: Column) -> Column:
     """The trimmed candidate text when it parses as one JSON object, else null."""
     candidate = F.regexp_replace(json_candidate(raw), r"^\s+|\s+$", "")
-    parsed = F.try_parse_json(candidate)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(parsed.isNotNull() & is_object, candidate)
+    # A parser stops behind the first value; as a list, further text is an error
+    # and a further value a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit("]")))
+    only = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant")).startswith("OBJECT") \
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(only, candidate)
 
 
 def json_field(payload: Column, path: str) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showroom.plans import (assistant, build, catalog, customers, gold, monitoring, questions, reports,
+from showroom.plans import (agents, assistant, build, catalog, customers, gold, monitoring, questions, reports,
                             results, silver)
 from showroom.streaming import behavior, ingest, metrics
 
@@ -94,4 +94,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "bronze_incremental_ingest": ingest.bronze_incremental_ingest,
     "request_metrics_stream": metrics.request_metrics_stream,
     "web_behavior_stream": behavior.web_behavior_stream,
+    "trace_lookup": monitoring.trace_lookup,
+    "stale_stock_report": questions.stale_stock_report,
+    "message_role_check": agents.message_role_check,
+    "agent_output_flatten": agents.agent_output_flatten,
 }

@@ -6,7 +6,6 @@ statistics pass, then a single generated aggregation does the work.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,6 @@ from pyspark.sql import types as T
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-# Column names that mark a rate: English words, the Japanese word for rate, a percent sign.
-RATE_NAME = re.compile(r"rate|率|pct|percent|%", re.IGNORECASE)
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
@@ -32,29 +27,28 @@ def dedupe_sum(df: DataFrame) -> DataFrame:
     return df.groupBy(*labels).agg(*[F.sum(c).alias(c) for c in nums]).select(*df.columns)
 
 
-def rate_like_columns(df: DataFrame, label: str, candidates: Sequence[str]) -> list[str]:
-    """Columns to average rather than sum: named like a rate, or whose values all
-    lie in 0..100 with a range under 80.  One aggregation computes the statistics."""
-    by_name = [c for c in candidates if RATE_NAME.search(c)]
-    rest = [c for c in candidates if c not in by_name]
-    if not rest:
-        return by_name
-    stats = df.agg(*[F.min(F.try_to_number(F.col(c).cast("string"), F.lit("9999999999999999.999999")))
-                     .alias(f"min_{i}") for i, c in enumerate(rest)],
-                   *[F.max(F.try_to_number(F.col(c).cast("string"), F.lit("9999999999999999.999999")))
-                     .alias(f"max_{i}") for i, c in enumerate(rest)]).first()
-    by_range = []
-    for i, c in enumerate(rest):
-        lo, hi = stats[f"min_{i}"], stats[f"max_{i}"]
-        if lo is not None and hi is not None and lo >= 0 and hi <= 100 and (hi - lo) < 80:
-            by_range.append(c)
-    return by_name + by_range
+RATE_WORDS = {"average", "percent", "percentage", "rate", "ratio", "share"}
+WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def rate_columns(df: DataFrame, candidates: Sequence[str]) -> list[str]:
+    """Columns to average rather than sum.
+
+    Whole-number columns count something and are summed, however small or large
+    their values; fractional ones are rates.  A text column is a rate when its name
+    says so or one of its numbers has a fraction."""
+    kinds = {c: df.schema[c].dataType for c in candidates}
+    texts = [c for c, kind in kinds.items() if not isinstance(kind, NUMERIC)]
+    number = lambda c: F.expr(f"try_cast(`{c}` AS double)")
+    found = df.agg(*[F.bool_or(number(c) != F.floor(number(c))) for c in texts]).first() if texts else ()
+    fractional = {c for c, has in zip(texts, found) if has or not RATE_WORDS.isdisjoint(c.lower().split("_"))}
+    return [c for c, kind in kinds.items() if c in fractional or isinstance(kind, NUMERIC) and not isinstance(kind, WHOLE)]
 
 
 def rate_aware_rollup(df: DataFrame, label: str, value_columns: Sequence[str]) -> DataFrame:
     """Per ``label``: count-like columns summed, rate-like columns averaged, both
     to one decimal; cells that are not numbers are skipped."""
-    rates = set(rate_like_columns(df, label, value_columns))
+    rates = set(rate_columns(df, value_columns))
     aggs = []
     for c in value_columns:
         v = F.expr(f"try_cast(`{c}` AS double)")

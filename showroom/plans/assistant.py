@@ -41,9 +41,9 @@ def int_or_zero(text) -> F.Column:
     return F.coalesce(F.expr(f"try_cast(try_cast({text} AS double) AS int)"), F.lit(0))
 
 
-def recommendation_items(parsed: DataFrame, max_items: int | None = 3) -> DataFrame:
+def recommendation_items(parsed: DataFrame, max_items: int | None = None) -> DataFrame:
     """Explode the ``recommendations`` list of parsed answers into one row per item,
-    keeping list order as ``item_no`` (1..) and at most ``max_items`` items."""
+    keeping list order as ``item_no`` (1..) and at most ``max_items`` items (default: all)."""
     items = F.from_json(F.get_json_object("payload", "$.recommendations"), REC_ITEM)
     if max_items is not None:
         items = F.slice(items, 1, max_items)
@@ -97,6 +97,10 @@ def key_quotes_frame(model_outputs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- text sections
 
+def _stripped(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def script_sections_frame(scripts: DataFrame, text: str = "talk_script",
                           keys: tuple[str, ...] = ("output_id", "rank")) -> DataFrame:
     """Split markdown-ish scripts into ``(title, body)`` sections.
@@ -111,13 +115,13 @@ def script_sections_frame(scripts: DataFrame, text: str = "talk_script",
     running = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("_section", F.sum(is_title.cast("int")).over(running))
     lines = lines.filter(F.col("_section") > 0)
-    part = F.struct("line_no", F.when(is_title, F.trim(F.substring(F.col("line"), 5, 1 << 30)))
+    part = F.struct("line_no", F.when(is_title, _stripped(F.substring(F.col("line"), 5, 1 << 30)))
                     .alias("title"), F.when(~is_title, F.col("line")).alias("body_line"))
     sections = lines.groupBy(*keys, "_section").agg(F.array_sort(F.collect_list(part)).alias("_parts"))
     sections = sections.select(
         *keys, "_section",
         F.element_at(F.col("_parts"), 1)["title"].alias("title"),
-        F.trim(F.array_join(F.transform(F.filter("_parts", lambda p: p["body_line"].isNotNull()),
+        _stripped(F.array_join(F.transform(F.filter("_parts", lambda p: p["body_line"].isNotNull()),
                                         lambda p: p["body_line"]), "\n")).alias("body"))
     kept = sections.filter(F.col("body") != "")
     numbering = Window.partitionBy(*keys).orderBy("_section")
@@ -128,7 +132,11 @@ def script_sections(spark: SparkSession, root: str) -> DataFrame:
     """Talk scripts of every parsed recommendation item, split into titled sections."""
     parsed = parsed_outputs(Feeds(spark, root).model_outputs).filter("parsed_ok")
     items = recommendation_items(parsed, max_items=None)
-    return script_sections_frame(items)
+    # Items of one answer may share a rank: their scripts are split one by one, and
+    # numbered on in list order.
+    sections = script_sections_frame(items, keys=("output_id", "rank", "item_no"))
+    order = Window.partitionBy("output_id", "rank").orderBy("item_no", "section_no")
+    return sections.select("output_id", "rank", F.row_number().over(order).alias("section_no"), "title", "body")
 
 
 # Bold: text between a pair of '**' on one line.  Quotes: straight double

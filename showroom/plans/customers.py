@@ -277,7 +277,7 @@ def recommendation_replace(spark: SparkSession, root: str,
     known = feeds.vehicle_inventory.select("vehicle_key").distinct()
 
     def rows(outputs: DataFrame) -> DataFrame:
-        return (recommendation_items(outputs).join(known, "vehicle_key", "left_semi")
+        return (recommendation_items(outputs, max_items=3).join(known, "vehicle_key", "left_semi")
                 .select("customer_id", "rank", "vehicle_key", "match_score"))
 
     return replace_slices(rows(target_out), rows(source_out), ["customer_id"],
@@ -305,8 +305,8 @@ def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids
     """Regenerate recommendation sets from each customer's latest model answer.
 
     For the given customers (default: every customer with a parseable answer):
-    the answer's items are kept when the vehicle is among the customer's budget
-    candidates, they are stamped with the customer's latest contact, and the
+    the answer's items are kept when a stock unit of the vehicle is priced within the
+    customer's budget band, they are stamped with the customer's latest contact, and the
     customer's whole set in ``customer_recommendations`` is replaced in one write.
     """
     store = store or TableStore.for_root(spark, root)
@@ -314,12 +314,17 @@ def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids
     answers = latest_parsed(feeds.model_outputs, "recommendation")
     if customer_ids is not None:
         answers = answers.filter(F.col("customer_id").isin(list(customer_ids)))
-    candidates = candidates_frame(feeds.opportunities, feeds.vehicle_inventory).select(
-        "customer_id", "vehicle_key").distinct()
+    asked = answers.select("customer_id")
+    bands = customer_profiles(feeds.opportunities.join(asked, "customer_id", "left_semi")).select(
+        "customer_id", F.coalesce(first_given("budget_min"), F.lit(0)).alias("low"),
+        F.coalesce(first_given("budget_max"), F.lit(defaults.NO_UPPER_BUDGET)).alias("high"))
+    units = feeds.vehicle_inventory.select("vehicle_key", "price").distinct()
     contact = latest_interaction_per_customer(spark, root).select(
         "customer_id", F.col("interaction_id").alias("based_on_interaction"),
         F.col("interaction_date").alias("based_on_date"))
-    items = recommendation_items(answers).join(candidates, ["customer_id", "vehicle_key"], "left_semi")
+    items = recommendation_items(answers).join(bands, "customer_id")
+    items = items.join(units, (items["vehicle_key"] == units["vehicle_key"]) & units["price"].between(
+        items["low"], items["high"]), "left_semi")
     new_sets = items.join(contact, "customer_id", "left").select(
         "customer_id", "rank", "vehicle_key", "vehicle_name", "match_score", "recommendation_reason",
         "talk_script", "key_selling_points", "based_on_interaction", "based_on_date",

@@ -4,15 +4,13 @@ metrics per time bucket, gateway health and span trees."""
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import pct, tier, utc_date
+from showroom.functions.columns import pct, ratio, tier, utc_date
 from showroom.operators.latest import latest_per_key
-from showroom.session import materialize
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
 
@@ -205,8 +203,9 @@ def gateway_current(spark: SparkSession, root: str, now: _dt.datetime = defaults
     """
     if now.tzinfo is None:
         now = now.replace(tzinfo=_dt.timezone.utc)
-    start_ms = int((now - _dt.timedelta(minutes=60)).timestamp() * 1000)
-    end_ms = int(now.timestamp() * 1000)
+    # Whole minutes that start within the hour before ``now``.
+    end_ms = -(-int(now.timestamp() * 1000) // 60_000) * 60_000
+    start_ms = end_ms - 3_600_000
     hour = Feeds(spark, root).traces.filter((F.col("timestamp_ms") >= start_ms) & (F.col("timestamp_ms") < end_ms))
     m = request_metrics_frame(hour, "1 minute")
     last5 = F.col("bucket_start") >= F.lit(now - _dt.timedelta(minutes=5))
@@ -255,13 +254,12 @@ def ops_dashboard(spark: SparkSession, root: str) -> DataFrame:
     name = F.coalesce(F.col("tags")["trace_name"], F.lit(""))
     rated = latest_evaluations_frame(feeds.human_evaluations).filter(F.col("rating").isNotNull())
     evaluations = rated.select(F.count(F.lit(1))).scalar()
-    avg_rating = rated.select(F.coalesce(F.round(F.avg(F.col("rating").cast("decimal(20,0)")), 2),
-                                         F.lit(0)).cast("double")).scalar()
+    avg_rating = rated.select(F.coalesce(ratio(F.sum("rating"), F.count("rating"), 2), F.lit(0.0))).scalar()
     alerts = feeds.quality_logs.select(F.count_if(F.col("needs_review"))).scalar()
     agg = feeds.traces.agg(
         F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("ok"),
         F.count_if(F.col("status") == "ERROR").alias("error"),
-        F.avg(F.when(ok, F.col("execution_time_ms").cast("decimal(20,0)"))).alias("_lat"),
+        ratio(F.sum(F.when(ok, F.col("execution_time_ms"))), F.count(F.when(ok, F.col("execution_time_ms"))), 1).alias("_lat"),
         F.coalesce(F.sum(F.when(ok, F.col("response.usage.total_tokens"))), F.lit(0)).cast("bigint")
         .alias("total_tokens"),
         *[F.count_if(name.contains(k)).alias(f"usage_{k}") for k in ("recommendation", "insight", "chat")])
@@ -269,7 +267,7 @@ def ops_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(
         "total", "ok", "error",
         F.when(F.col("total") > 0, F.col("error") / F.col("total")).otherwise(0.0).cast("double").alias("error_rate"),
-        F.coalesce(F.round("_lat", 1), F.lit(0)).cast("double").alias("avg_latency_ms"),
+        F.coalesce("_lat", F.lit(0.0)).alias("avg_latency_ms"),
         "total_tokens", cost.cast("double").alias("estimated_cost_usd"),
         evaluations.alias("evaluations"), avg_rating.alias("avg_rating"),
         "usage_recommendation", "usage_insight", "usage_chat", alerts.alias("alert_count"))
@@ -299,58 +297,51 @@ def trace_flat_view(spark: SparkSession, root: str, status: str | None = None) -
 
 # ---------------------------------------------------------------- spans
 
-def spans_frame(traces: DataFrame) -> DataFrame:
+def span_depths() -> Column:
+    """Depth of each element of ``spans``: 0 when its parent is null or not in the
+    trace, else the parent's depth + 1; null for repeated span ids, loops and spans
+    below them.
+
+    Every span points to its parent's place, a root to its own.  Following all
+    pointers at once doubles the distance covered, so a chain of a thousand spans
+    takes ten steps, and everything stays within the trace's own row."""
+    ids = F.transform("spans", lambda s: s["span_id"])
+    parent = F.transform("spans", lambda s, i: F.when(
+        F.size(F.filter(ids, lambda x: x.eqNullSafe(s["span_id"]))) > 1, F.lit(-2))
+        .when(F.coalesce(F.array_contains(ids, s["parent_span_id"]), F.lit(False)),
+              F.array_position(ids, s["parent_span_id"]).cast("int") - 1).otherwise(-1))
+
+    def depths(parent: Column) -> Column:
+        start = F.struct(F.transform(parent, lambda p, i: F.when(p >= 0, p).otherwise(i)).alias("to"),
+                         F.transform(parent, lambda p: (p >= 0).cast("int")).alias("steps"))
+        doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(parent) + 1)).cast("int"))
+        reached = F.aggregate(doublings, start, lambda at, _: F.struct(
+            F.transform(at["to"], lambda j: at["to"][j]).alias("to"),
+            F.transform(at["steps"], lambda n, i: n + at["steps"][at["to"][i]]).alias("steps")))
+        return F.transform(F.array(reached), lambda r: F.transform(
+            r["steps"], lambda n, i: F.when(parent[r["to"][i]] == -1, n)))[0]
+
+    return F.transform(F.array(parent), depths)[0]
+
+
+def _spans_with_depth(traces: DataFrame) -> DataFrame:
     """One row per span with its 0-based position in the trace's span list."""
-    exploded = traces.select("trace_id", "execution_time_ms", F.posexplode("spans").alias("position", "s"))
-    return exploded.select("trace_id", "execution_time_ms", F.col("position").cast("int"), "s.*")
-
-
-DEPTH_SQL = """
-WITH RECURSIVE depth_of(trace_id, span_id, depth) AS (
-    SELECT u.trace_id, u.span_id, 0 FROM {spans} u
-    WHERE u.copies = 1 AND NOT EXISTS (
-        SELECT 1 FROM {spans} p WHERE p.trace_id = u.trace_id AND p.span_id = u.parent_span_id)
-    UNION ALL
-    SELECT u.trace_id, u.span_id, d.depth + 1
-    FROM {spans} u JOIN depth_of d ON u.trace_id = d.trace_id AND u.parent_span_id = d.span_id
-    WHERE u.copies = 1)
-SELECT k.trace_id, k.span_id, k.name, CAST(d.depth AS INT) AS depth
-FROM {spans} k LEFT JOIN depth_of d ON k.trace_id = d.trace_id AND k.span_id = d.span_id
-"""
-
-
-def span_depths(spans: DataFrame) -> DataFrame:
-    """``(trace_id, span_id, name, depth)``: 0 for spans whose parent is null or
-    not in the trace, else parent depth + 1; null for repeated span ids, loops
-    and spans below them.
-
-    A recursive query walks down from the root spans one tree level per
-    iteration; spans in loops are never reached from a root.  The per-span
-    table it joins in every iteration is materialized once first.
-    """
-    keyed = materialize(spans.groupBy("trace_id", "span_id").agg(
-        F.min_by("name", "position").alias("name"),
-        F.min_by("parent_span_id", "position").alias("parent_span_id"),
-        F.count(F.lit(1)).alias("copies")))
-    view = f"span_keys_{uuid.uuid4().hex}"
-    keyed.createOrReplaceTempView(view)
-    try:
-        # The query is analysed here, so the view can be dropped right after.
-        return keyed.sparkSession.sql(DEPTH_SQL.format(spans=view))
-    finally:
-        keyed.sparkSession.catalog.dropTempView(view)
+    pairs = traces.select("trace_id", "execution_time_ms", F.posexplode(
+        F.arrays_zip(F.col("spans").alias("s"), span_depths().alias("depth"))).alias("position", "pair"))
+    return pairs.select("trace_id", "execution_time_ms", "position", "pair.s.*", "pair.depth")
 
 
 def span_tree_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every span in its trace's call tree."""
-    return span_depths(spans_frame(Feeds(spark, root).traces))
+    spans = _spans_with_depth(Feeds(spark, root).traces)
+    first = F.min_by(F.struct("name", "depth"), "position").alias("first")
+    return spans.groupBy("trace_id", "span_id").agg(first).select("trace_id", "span_id", "first.*")
 
 
 def span_timeline(spark: SparkSession, root: str) -> DataFrame:
     """One row per span: duration, width as a share of the trace time (at least
     3%), severity and tree depth."""
-    spans = spans_frame(Feeds(spark, root).traces)
-    depths = span_depths(spans).select("trace_id", "span_id", "depth")
+    spans = _spans_with_depth(Feeds(spark, root).traces)
     duration = F.col("end_time_ms") - F.col("start_time_ms")
     total = F.col("execution_time_ms")
     width = F.when(total <= 0, F.lit(100.0)).otherwise(
@@ -358,6 +349,11 @@ def span_timeline(spark: SparkSession, root: str) -> DataFrame:
     severity = (F.when(F.col("status") == "ERROR", "error")
                 .when((F.col("status") == "WARNING") | F.map_contains_key("attributes", F.lit("warning")), "warning")
                 .otherwise("ok"))
-    return spans.join(depths, ["trace_id", "span_id"], "left").select(
+    return spans.select(
         "trace_id", "position", "span_id", "name", duration.cast("bigint").alias("duration_ms"),
         width.cast("double").alias("width_pct"), severity.alias("severity"), "depth")
+
+
+def trace_lookup(spark: SparkSession, root: str, trace_id: str = "tr-00-00000000") -> DataFrame:
+    """The trace with exactly this id, with all its columns; no row when unknown."""
+    return Feeds(spark, root).traces.filter(F.col("trace_id") == F.lit(trace_id))

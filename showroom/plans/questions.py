@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import customer_budget, maker_of, month_start, non_blank, pct
+from showroom.functions.columns import customer_budget, iso_local_timestamp, maker_of, month_start, non_blank, pct
 from showroom.plans.gold import customer_profiles, recommendations_frame, store_daily_activity_frame
 from showroom.plans.reports import sales_before
 from showroom.plans.silver import customers_frame, interactions_from, unique_events
@@ -303,3 +303,20 @@ def model_web_funnel(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("vehicle_key", "views", "clicks", "favorites", "visitors",
                       pct("clicks", "views", 1).alias("view_to_click_pct"),
                       pct("favorites", "clicks", 1).alias("click_to_favorite_pct"))
+
+
+def stale_stock_report(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
+    """Units in stock whose model had no website view and no sale in the 90 days
+    before ``as_of``, with their days in stock."""
+    feeds = Feeds(spark, root)
+    since = as_of - _dt.timedelta(days=90)
+    stock = feeds.stock_arrivals.filter(
+        (F.col("arrived_date").isNull() | (F.col("arrived_date") <= F.lit(as_of)))
+        & (F.col("left_date").isNull() | (F.col("left_date") > F.lit(as_of))))
+    viewed = feeds.web_events.filter(F.col("event_type") == "view").select(
+        "vehicle_key", F.to_date(iso_local_timestamp("event_timestamp")).alias("day"))
+    sold = feeds.sales_results.filter(F.col("outcome") == "won").select("vehicle_key", F.col("sale_date").alias("day"))
+    active = viewed.union(sold).filter((F.col("day") >= F.lit(since)) & (F.col("day") < F.lit(as_of))).select("vehicle_key").distinct()
+    return stock.join(active, "vehicle_key", "left_anti").select(
+        "vehicle_id", "vehicle_key", "vehicle_name", "store_name", "arrived_date",
+        F.datediff(F.lit(as_of), "arrived_date").alias("days_in_stock"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from showroom.sources.schemas import RAW
+from showroom.sources.schemas import LOGS, RAW
 
 
 class SchemaMismatch(ValueError):
@@ -18,7 +18,7 @@ def raw_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw feed with its declared schema (no inference pass over the data)."""
-    return spark.read.schema(RAW[name]).parquet(raw_path(root, name))
+    return spark.read.schema({**RAW, **LOGS}[name]).parquet(raw_path(root, name))
 
 
 def _shape(dtype: T.DataType):
@@ -51,6 +51,6 @@ class Feeds:
         self.spark, self.root = spark, root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW:
+        if name not in RAW and name not in LOGS:
             raise AttributeError(name)
         return read_raw(self.spark, self.root, name)

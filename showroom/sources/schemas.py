@@ -120,3 +120,17 @@ RAW = {
     "human_evaluations": HUMAN_EVALUATIONS,
     "model_outputs": MODEL_OUTPUTS,
 }
+
+_CONTENT = T.ArrayType(_struct(("type", S), ("text", S)))
+AGENT_ITEM = _struct(("type", S), ("role", S), ("name", S), ("content", _CONTENT), ("output", S))
+
+# Logs that reports read as they are; they are not part of the bronze layer.
+LOGS = {
+    "agent_runs": _struct(
+        ("run_id", S), ("trace_id", S), ("customer_id", S), ("started_at", TS),
+        ("messages", T.ArrayType(_struct(("role", S), ("content", S)))),
+        ("output_items", T.ArrayType(AGENT_ITEM)), ("events", T.ArrayType(S))),
+    "stock_arrivals": _struct(
+        *_strings("vehicle_id", "vehicle_key", "vehicle_name", "store_name", "source"),
+        ("arrived_date", DT), ("left_date", DT)),
+}

@@ -5,6 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 
+from showroom import defaults
 from showroom.plans import assistant, catalog, customers, reports
 from showroom.sources.tables import TableStore
 from tests.compare import rows_of_spark, same_rows
@@ -104,8 +105,16 @@ def test_customer_recommendation_refresh_invariants(spark):
     first = customers.customer_recommendation_refresh(spark, root, store=store)
     rows = first.collect()
     assert rows and len({(r.customer_id, r.rank) for r in rows}) == len(rows)
-    candidates = {(r.customer_id, r.vehicle_key) for r in customers.candidate_vehicles(spark, root).collect()}
-    assert all((r.customer_id, r.vehicle_key) in candidates for r in rows)
+    bands = {r.customer_id: (r.budget_min or 0, r.budget_max or defaults.NO_UPPER_BUDGET) for r in customers.customer_profiles(
+        spark.read.parquet(f"{root}/opportunities.parquet")).collect()}
+    prices = {}
+    for unit in pq.read_table(f"{root}/vehicle_inventory.parquet").to_pylist():
+        prices.setdefault(unit["vehicle_key"], set()).add(unit["price"])
+    answers = assistant.recommendation_items(assistant.latest_parsed(
+        spark.read.parquet(f"{root}/model_outputs.parquet"), "recommendation")).collect()
+    fitting = {(i.customer_id, i.rank) for i in answers if i.customer_id in bands and any(
+        p is not None and bands[i.customer_id][0] <= p <= bands[i.customer_id][1] for p in prices.get(i.vehicle_key, ()))}
+    assert {(r.customer_id, r.rank) for r in rows} == fitting
     latest = {r.customer_id: r.output_id for r in assistant.latest_parsed(
         spark.read.parquet(f"{root}/model_outputs.parquet"), "recommendation").collect()}
     assert all(latest[r.customer_id] == r.source_output_id for r in rows)
