@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.components import connected_components
-from showroom.llm.scratch import may_be_among, stage, unused_name
+from showroom.llm.scratch import id_marks, may_be_among, stage, unused_name
 from showroom.llm.words import Words, mix, slices, split_words
 
 # At a similarity of 0.8 a pair shares a band of five rows with probability 0.33;
@@ -129,8 +129,11 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """Whole shingle sets of the given documents."""
+    place, marked_at = id_marks(nodes)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marked_at(batch.column("place"))))
             for start, piece in slices(batch.column("text")):
                 shingles, bounds = shingle_sets(split_words(piece, lower=True), shingle_words)
                 yield pa.RecordBatch.from_arrays([
@@ -138,8 +141,9 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))],
                     names=["node", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")) \
-        .filter(may_be_among("node", nodes)).join(nodes, "node", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
+    return rows.withColumn("place", place("node")).mapInArrow(sets, "node long, shingles array<long>").join(
+        nodes, "node", "left_semi")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

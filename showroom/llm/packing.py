@@ -21,7 +21,7 @@ from showroom.llm.words import slices, split_words
 
 SEQUENCE_WORDS = 2048
 DOCS_PER_SOURCE = 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class OpenSequences:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,12 @@ def drawn(df: DataFrame, most: int, *keys: str) -> DataFrame:
     return df.filter(place < int(reach * (1 << 40))).orderBy(place).limit(most)
 
 
-def may_be_among(column: str, ids: DataFrame, most_bits: int = 1 << 28) -> Column:
-    """Whether a row's ``column`` may be one of ``ids`` (a single column): false is
-    certain, true needs an exact join.
+def id_marks(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[Callable[[str], Column], Callable[[pa.Array], np.ndarray]]:
+    """Which rows may have one of ``ids`` (a single column): false is certain, true
+    needs an exact join.  Rows that are ruled out need not be shuffled for it.
 
-    The ids are marked in a bitmap of at most ``most_bits`` (32 MB).  Rows that it
-    rules out need not be shuffled for the join."""
+    The ids are marked in a bitmap of at most ``most_bits`` (32 MB).  Returns the
+    column of a row's place in it, and the test of an Arrow column of places."""
     bits = max(1 << 15, min(most_bits, 1 << (16 * ids.count()).bit_length()))
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
     marked = ids.select(place(F.col(ids.columns[0])).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
@@ -62,9 +63,19 @@ def may_be_among(column: str, ids: DataFrame, most_bits: int = 1 << 28) -> Colum
     for row in marked.toLocalIterator():
         bitmap[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(bytes(row.marks), np.uint8)
 
-    @arrow_udf("boolean")
-    def marked_at(places: pa.Array) -> pa.Array:
+    def marked_at(places: pa.Array) -> np.ndarray:
         at = places.to_numpy(zero_copy_only=False) - 1
-        return pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool))
+        return (bitmap[at >> 3] >> (at & 7) & 1).astype(bool)
+
+    return place, marked_at
+
+
+def may_be_among(column: str, ids: DataFrame) -> Column:
+    """:func:`id_marks` as a boolean column."""
+    place, marked_at = id_marks(ids)
+
+    @arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        return pa.array(marked_at(places))
 
-    return marked_at(place(F.col(column)))
+    return test(place(F.col(column)))
