@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showroom.plans import (agents, assistant, build, catalog, customers, gold, monitoring, questions, reports,
-                            results, silver)
+from showroom.plans import (agents, assistant, build, catalog, customers, followup, gold, monitoring, questions,
+                            reports, results, scoring, silver)
 from showroom.streaming import behavior, ingest, metrics
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -98,4 +98,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stale_stock_report": questions.stale_stock_report,
     "message_role_check": agents.message_role_check,
     "agent_output_flatten": agents.agent_output_flatten,
+    "customer_lookup": customers.customer_lookup,
+    "recommendation_audit": questions.recommendation_audit,
+    "rep_daily_digest": followup.rep_daily_digest,
+    "rep_response_time": followup.rep_response_time,
+    "deal_win_scores": scoring.deal_win_scores,
+    "ground_truth_set": monitoring.ground_truth_set,
+    "agent_tool_usage": agents.agent_tool_usage,
+    "settings_listing": catalog.settings_listing,
+    "raw_feed_export": catalog.raw_feed_export,
+    "table_preview": catalog.table_preview,
 }

@@ -54,8 +54,8 @@ def reference_violations(child: DataFrame, column: str, parent: DataFrame, paren
                          table: str, row_key: str) -> DataFrame:
     """Child rows whose non-null ``column`` names no parent row (``fk_missing``)."""
     parents = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())
-    missing = (child.distinct().filter(F.col(column).isNotNull())
-               .join(parents.distinct(), column, "left_anti"))
+    # Repeats are removed among the few violators, not in the whole child table.
+    missing = child.filter(F.col(column).isNotNull()).join(parents.distinct(), column, "left_anti").distinct()
     return _report(missing, table, "fk_missing", F.col(row_key), F.col(column))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom.functions.columns import non_blank
@@ -37,6 +37,38 @@ def agent_output_flatten(spark: SparkSession, root: str) -> DataFrame:
         F.col("step_no") == F.col("answer_no"), F.lit(False))).drop("answer_no")
 
 
+def table_rows(output: Column) -> Column:
+    """Number of rows of a tool output that is a table in JSON, else null.
+
+    A table is a list of objects, an object with ``columns`` and a list ``data``, or
+    one with ``schema.fields`` and a list ``rows``; the first form that fits counts."""
+    # As the only element of a list, so that text behind the value is an error.
+    listed = F.try_parse_json(F.concat(F.lit("["), output, F.lit("]")))
+    at = lambda path, kind="variant": F.try_variant_get(listed, f"$[0]{path}", kind)
+    is_object = F.schema_of_variant(at("[0]")).startswith("OBJECT")
+    return F.when(at("").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.coalesce(
+        F.when(is_object, F.size(at("", "array<variant>"))),
+        F.when(at(".columns").isNotNull() & at(".data", "array<variant>").isNotNull(), F.size(at(".data", "array<variant>"))),
+        F.when(at(".schema.fields").isNotNull() & at(".rows", "array<variant>").isNotNull(),
+               F.size(at(".rows", "array<variant>")))))
+
+
+def agent_tool_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per tool: runs that used it, calls, results, and how many results were tables
+    with how many rows.  A result belongs to the last call before it in its run."""
+    items = Feeds(spark, root).agent_runs.select("run_id", F.posexplode(run_items()).alias("place", "item")).filter(
+        F.col("item.type").isin("function_call", "function_call_output"))
+    is_call = F.col("item.type") == "function_call"
+    # Outputs are measured before the shuffle, which then carries numbers only.
+    steps = items.select("run_id", "place", is_call.alias("is_call"), F.when(is_call, F.coalesce("item.name", F.lit(""))).alias("name"),
+                         F.when(~is_call, table_rows(F.col("item.output"))).alias("rows"))
+    so_far = Window.partitionBy("run_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tool = F.coalesce(F.last("name", ignorenulls=True).over(so_far), F.lit(""))
+    return steps.withColumn("tool", tool).groupBy("tool").agg(
+        F.countDistinct("run_id").alias("runs"), F.count_if("is_call").alias("calls"), F.count_if(~F.col("is_call")).alias("results"),
+        F.count("rows").alias("table_results"), F.coalesce(F.sum("rows"), F.lit(0)).alias("result_rows"))
+
+
 def message_role_check(spark: SparkSession, root: str) -> DataFrame:
     """Request messages whose role is not exactly user, assistant or system."""
     feeds = Feeds(spark, root)

@@ -4,7 +4,7 @@ read views, talk-script sections and quoted phrases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom.functions.jsontext import json_object_payload, json_text_or_empty, lenient_list
@@ -36,21 +36,25 @@ def latest_parsed(model_outputs: DataFrame, kind: str) -> DataFrame:
     return latest_per_key(ok, ["customer_id"], ["generated_at", "output_id"])
 
 
-def int_or_zero(text) -> F.Column:
+def int_or_zero(text: Column | str) -> Column:
     """JSON number text to int (fractions truncated), 0 when missing or not a number."""
-    return F.coalesce(F.expr(f"try_cast(try_cast({text} AS double) AS int)"), F.lit(0))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.try_cast("double").try_cast("int"), F.lit(0))
 
 
 def recommendation_items(parsed: DataFrame, max_items: int | None = None) -> DataFrame:
     """Explode the ``recommendations`` list of parsed answers into one row per item,
-    keeping list order as ``item_no`` (1..) and at most ``max_items`` items (default: all)."""
+    keeping list order as ``item_no`` (1..) and at most ``max_items`` items (default: all).
+    ``ranks_repeat`` tells that two of an answer's items have the same rank."""
     items = F.from_json(F.get_json_object("payload", "$.recommendations"), REC_ITEM)
     if max_items is not None:
         items = F.slice(items, 1, max_items)
+    ranks = F.transform(items, lambda item: int_or_zero(item["rank"]))
     exploded = parsed.select("output_id", "customer_id", "generated_at",
+                             (F.size(F.array_distinct(ranks)) < F.size(ranks)).alias("ranks_repeat"),
                              F.posexplode(F.coalesce(items, F.array())).alias("_i", "item"))
     return exploded.select(
-        "output_id", "customer_id", "generated_at", (F.col("_i") + 1).alias("item_no"),
+        "output_id", "customer_id", "generated_at", (F.col("_i") + 1).alias("item_no"), "ranks_repeat",
         int_or_zero("item.rank").alias("rank"),
         F.col("item.vehicle_key").alias("vehicle_key"),
         F.col("item.vehicle_name").alias("vehicle_name"),

@@ -59,6 +59,15 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
         "total_events", "session_count", "last_event_at")
 
 
+def customer_lookup(spark: SparkSession, root: str, customer_id: str = "CUST-00-0000014") -> DataFrame:
+    """The profile of one customer; an unknown or empty id gives no rows.
+
+    The id is compared before profiles are built, so the scan skips other customers."""
+    deals = Feeds(spark, root).opportunities.filter((F.col("customer_id") == F.lit(customer_id)) & non_blank("customer_id"))
+    profile = customer_profiles(deals).withColumnsRenamed({"contact_name": "name", "family_detail": "family_structure"})
+    return profile.select("customer_id", *(c for c in profile.columns if c != "customer_id"))
+
+
 def customer_search(spark: SparkSession, root: str, q: str = "", rep: str = "ALL", limit: int = 20,
                     offset: int = 0) -> DataFrame:
     """A page of customers whose name or occupation contains ``q`` (literal,
@@ -167,13 +176,9 @@ def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
         F.element_at(F.split(F.col("u.image_path"), "/"), -1).alias("image_file"),
         "match_score", tier("match_score", [(80, "high"), (60, "mid")], "low").alias("match_tier"),
         F.array_join("key_selling_points", " / ").alias("features"), "talk_script")
-    # Talk scripts of a customer in rank order: a heading per vehicle, the
-    # first one marked as the top pick; empty scripts are skipped.
-    section = F.struct("rank", F.concat(
-        F.lit("Rank "), F.col("rank").cast("string"), F.lit(": "), F.coalesce("vehicle_name", F.lit("")),
-        F.when(F.col("price").isNotNull(), F.concat(F.lit(" ("), F.col("price_text"), F.lit(")"))).otherwise(""),
-        F.when(F.col("rank") == 1, F.lit(" [top pick]")).otherwise(""), F.lit("\n"), F.col("talk_script")
-    ).alias("text"))
+    # The customer's talk script: each vehicle with its price, then what to say, by rank.
+    title = F.concat_ws(", ", F.coalesce("vehicle_name", "vehicle_key"), F.coalesce("price_text", F.lit("price on request")))
+    section = F.struct("rank", F.concat_ws("\n", title, "talk_script").alias("text"))
     scripts = (view.filter(non_blank("talk_script")).groupBy("customer_id")
                .agg(F.array_sort(F.collect_list(section)).alias("_s"))
                .select("customer_id", F.array_join(F.transform("_s", lambda s: s["text"]), "\n\n")
@@ -183,35 +188,33 @@ def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- prompts
 
-def _profile_lines(c: DataFrame) -> Column:
-    def line(label: str, col: str) -> Column:
-        return F.concat(F.lit(f"{label}: "), F.coalesce(F.col(col).cast("string"), F.lit("-")))
-    return F.concat_ws("\n", line("Customer", "contact_name"), line("Age", "age"),
-                       line("Occupation", "occupation"), line("Family", "family_detail"),
-                       line("Current vehicle", "current_vehicle"), line("Budget (yen)", "budget_max"),
-                       line("Preferences", "preferences"), line("Persona", "persona_type"),
-                       line("Stage", "stage"))
+PROFILE_FACTS = ("contact_name", "age", "occupation", "family_detail", "family_size", "current_vehicle", "current_mileage",
+                 "budget_min", "budget_max", "preferences", "stage", "last_activity_date")
+
+
+def _profile_json() -> Column:
+    """Recorded facts about a customer as one JSON object; unknown ones are left out."""
+    return F.to_json(F.struct(*PROFILE_FACTS))
 
 
 def insight_prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer the text sent to the language model for insights: profile
-    lines, every interaction headed by its channel and date, and the web summary."""
+    """Per customer the text sent to the language model for insights.
+
+    It is a list of JSON lines: the profile, each interaction in date order with its
+    channel, date and whole text, and the web summary.  Quotes and line breaks in
+    what customers wrote are escaped, so no text can pass for another line."""
     feeds = Feeds(spark, root)
     profiles = customer_profiles(feeds.opportunities)
     inter = interactions_from(feeds).filter(F.col("customer_id").isNotNull() & non_blank("content"))
-    entry = F.struct(F.col("interaction_date").isNull().alias("_late"), "interaction_date", "interaction_id",
-                     F.concat(F.lit("["), F.col("interaction_type"), F.lit(" / "),
-                              F.coalesce(F.col("interaction_date").cast("string"), F.lit("undated")),
-                              F.lit("]\n"), F.col("content")).alias("text"))
+    entry = F.struct(F.col("interaction_date").isNull().alias("_late"), "interaction_date", "interaction_id", F.to_json(F.struct(
+        F.col("interaction_type").alias("channel"), F.col("interaction_date").alias("date"),
+        F.col("content").alias("text"))).alias("line"))
     history = inter.groupBy("customer_id").agg(F.array_sort(F.collect_list(entry)).alias("_e")).select(
-        "customer_id", F.array_join(F.transform("_e", lambda e: e["text"]), "\n\n").alias("history"))
-    web = web_behavior_frame(feeds.web_events)
-    web_text = F.when(F.col("total_events").isNotNull(), F.concat(
-        F.lit("Web: "), F.col("total_events").cast("string"), F.lit(" events in "),
-        F.col("session_count").cast("string"), F.lit(" sessions; viewed "), F.col("viewed_vehicles"),
-        F.lit("; searched "), F.col("search_keywords"), F.lit("; device "), F.col("primary_device")))
+        "customer_id", F.array_join(F.col("_e.line"), "\n").alias("history"))
+    web = web_behavior_frame(feeds.web_events).select("sf_opportunity_id", F.to_json(F.struct(
+        "total_events", "session_count", "viewed_vehicles", "search_keywords", "last_event_at")).alias("web"))
     out = profiles.join(history, "customer_id", "left").join(web, "sf_opportunity_id", "left")
-    prompt = F.concat_ws("\n\n", _profile_lines(out), F.col("history"), web_text)
+    prompt = F.concat_ws("\n", _profile_json(), "history", "web")
     return out.select("customer_id", "sf_opportunity_id", prompt.alias("prompt"),
                       F.char_length(prompt).alias("prompt_chars"))
 
@@ -228,10 +231,9 @@ def recommendation_prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
     """
     feeds = Feeds(spark, root)
     profiles = customer_profiles(feeds.opportunities)
-    insight = latest_parsed(feeds.model_outputs, "insight").select(
-        "customer_id",
-        F.array_join(lenient_list(F.col("payload"), "$.deep_needs"), ", ").alias("_needs"),
-        json_text_or_empty(F.col("payload"), "$.summary").alias("_summary"))
+    insight = latest_parsed(feeds.model_outputs, "insight").select("customer_id", F.to_json(F.struct(
+        lenient_list(F.col("payload"), "$.deep_needs").alias("needs"),
+        json_text_or_empty(F.col("payload"), "$.summary").alias("summary"))).alias("insight"))
     units = feeds.vehicle_inventory
     line = F.concat_ws(" | ", "vehicle_key", "vehicle_name", "body_type",
                        F.coalesce(F.col("price").cast("string"), F.lit("-")),
@@ -246,10 +248,7 @@ def recommendation_prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
     block = head.select(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("vehicle_id", "line"))),
                                                  lambda x: x["line"]), "\n")).scalar()
     out = profiles.join(insight, "customer_id", "left")
-    body = F.concat_ws("\n\n", _profile_lines(out),
-                       F.concat(F.lit("Needs: "), F.coalesce("_needs", F.lit("-")),
-                                F.lit("\nSummary: "), F.coalesce("_summary", F.lit("-"))),
-                       F.concat(F.lit("Stock:\n"), block))
+    body = F.concat_ws("\n", _profile_json(), "insight", F.concat(F.lit("Stock:\n"), block))
     return out.select("customer_id", F.substring(body, 1, PROMPT_CHARS).alias("prompt"))
 
 
@@ -295,9 +294,8 @@ def insights_incremental_refresh(spark: SparkSession, root: str,
     target = target_out.select("customer_id", "output_id", "generated_at", F.lit(False).alias("from_source"))
     source = source_out.select("customer_id", "output_id", "generated_at", F.lit(True).alias("from_source"))
     assert_unique_keys(source, ["customer_id"], "insight refresh")
-    published = store.publish(target, "insight_refresh_state", comment="Insights before the refresh cutoff")
-    return store.publish(upsert(published, source, ["customer_id"]), "insight_refresh_state",
-                         comment="Insights after the incremental refresh")
+    return store.publish(upsert(target, source, ["customer_id"]), "insight_refresh_state",
+                         comment="Latest insight of each customer")
 
 
 def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids: list[str] | None = None,

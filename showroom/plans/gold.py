@@ -53,49 +53,46 @@ def _man(yen: Column) -> Column:
 # ---------------------------------------------------------------- insights
 
 def insights_frame(opportunities: DataFrame, model_outputs: DataFrame) -> DataFrame:
-    """Per customer: the latest parseable model insight, else a profile template."""
+    """Per customer: the latest parseable model insight, else what the profile itself says.
+
+    Profile rows state recorded facts only.  Lists leave out what isn't recorded, and
+    nothing is put into the customer's mouth: without a model insight there are no quotes.
+    """
     profiles = customer_profiles(opportunities)
     model = latest_parsed(model_outputs, "insight").select("customer_id", "payload")
     p = F.col("payload")
-    persona = F.coalesce(first_given("persona_type"), F.lit("individual buyer"))
-    family = F.coalesce(first_given("family_detail"), F.lit("single"))
-    prefs = F.coalesce(first_given("preferences"), F.lit("a balanced choice"))
-    current = F.coalesce(first_given("current_vehicle"), F.lit("no current vehicle"))
-    budget_man = _man(F.col("budget")).cast("string")
     from_model = F.col("payload").isNotNull()
+    budget = F.format_string("%d man-yen to spend", _man(F.col("budget")))
+
+    def fact(pattern: str, column: str) -> Column:
+        return F.when(first_given(column).isNotNull(), F.format_string(pattern, F.col(column).cast("string")))
 
     def pick(model_value: Column, template_value: Column) -> Column:
         return F.when(from_model, model_value).otherwise(template_value)
 
+    unread = F.lit("")  # no one has read this channel's contacts yet
     joined = profiles.join(model, "customer_id", "left")
     return joined.select(
         "customer_id", "contact_name", "sales_rep_name", "sales_rep_email",
         F.when(from_model, F.lit("model")).otherwise(F.lit("template")).alias("source"),
-        pick(lenient_list(p, "$.deep_needs"), F.array(
-            F.concat(F.lit("practical fit for a "), persona),
-            F.concat(F.lit("room and access for "), family),
-            F.concat(F.lit("priorities: "), prefs))).alias("deep_needs"),
-        pick(lenient_list(p, "$.purchase_signals"), F.array(
-            F.concat(F.lit("considering within "), budget_man, F.lit(" man-yen")),
-            F.concat(F.lit("current vehicle: "), current))).alias("purchase_signals"),
-        pick(json_text_or_empty(p, "$.decision_key"),
-             F.concat(prefs, F.lit(" within "), budget_man, F.lit(" man-yen"))).alias("decision_key"),
+        pick(lenient_list(p, "$.deep_needs"), F.array_compact(F.array(
+            fact("Asked for: %s", "preferences"), fact("Seats for a household of %s", "family_size"),
+            fact("Replaces a car with %s km on the clock", "current_mileage")))).alias("deep_needs"),
+        pick(lenient_list(p, "$.purchase_signals"), F.array_compact(F.array(
+            budget, fact("Deal stage: %s", "stage"), fact("Came in through: %s", "lead_source")))).alias("purchase_signals"),
+        pick(json_text_or_empty(p, "$.decision_key"), budget).alias("decision_key"),
         pick(F.coalesce(first_given(json_field(p, "$.purchase_urgency")), F.lit("medium")),
              F.lit("medium")).alias("purchase_urgency"),
-        pick(json_text_or_empty(p, "$.urgency_reason"),
-             F.lit("standard consideration phase from contact history")).alias("urgency_reason"),
-        pick(json_text_or_empty(p, "$.channel_insights.visit"),
-             F.concat(F.lit("responds to standard models for "), persona)).alias("channel_insight_visit"),
-        pick(json_text_or_empty(p, "$.channel_insights.line"),
-             F.lit("standard enquiries")).alias("channel_insight_line"),
-        pick(json_text_or_empty(p, "$.channel_insights.callcenter"),
-             F.lit("general stock and price checks")).alias("channel_insight_cc"),
-        pick(json_text_or_empty(p, "$.channel_insights.web"),
-             F.concat(F.lit("viewed several models related to "), prefs)).alias("channel_insight_web"),
-        pick(lenient_list(p, "$.key_quotes"), F.array(
-            F.concat(F.lit("I care about "), prefs),
-            F.concat(F.lit("about "), budget_man, F.lit(" man-yen")))).alias("key_quotes"),
-        pick(json_text_or_empty(p, "$.summary"), F.concat(persona, F.lit(". "), prefs)).alias("summary"))
+        pick(json_text_or_empty(p, "$.urgency_reason"), F.coalesce(
+            fact("Not assessed; last active on %s", "last_activity_date"), F.lit("Not assessed"))).alias("urgency_reason"),
+        pick(json_text_or_empty(p, "$.channel_insights.visit"), F.coalesce(
+            fact("Visit planned for %s", "visit_scheduled_date"), unread)).alias("channel_insight_visit"),
+        pick(json_text_or_empty(p, "$.channel_insights.line"), unread).alias("channel_insight_line"),
+        pick(json_text_or_empty(p, "$.channel_insights.callcenter"), unread).alias("channel_insight_cc"),
+        pick(json_text_or_empty(p, "$.channel_insights.web"), unread).alias("channel_insight_web"),
+        pick(lenient_list(p, "$.key_quotes"), F.array().cast("array<string>")).alias("key_quotes"),
+        pick(json_text_or_empty(p, "$.summary"), F.concat_ws(
+            ", ", first_given("occupation"), first_given("city"), budget)).alias("summary"))
 
 
 def _run_stamp() -> Column:
@@ -142,39 +139,37 @@ def template_recommendations(profiles: DataFrame, inventory: DataFrame) -> DataF
                 .join(ranked, "cheap_pos").withColumn("rank", F.col("cheap_pos").cast("int"))
                 .withColumn("is_fallback", F.lit(True)))
     cols = ["_budget", "rank", "is_fallback", "vehicle_id", "vehicle_key", "vehicle_name",
-            "body_type", "price", "fuel_type"]
+            "model_year", "mileage_km", "price", "fuel_type"]
     per_budget = fit_rows.select(*cols).unionByName(cheapest.select(*cols))
     recs = customers.join(per_budget, "_budget")
-    name = F.coalesce(first_given("contact_name"), F.lit("customer"))
-    prefs = F.coalesce(F.trim(first_given("preferences")), F.lit("a balanced choice"))
-    price_man = _man(F.col("price")).cast("string")
+    room = _man(F.col("_budget") - F.col("price"))
     return recs.select(
         "customer_id", "rank", F.lit("template").alias("source"), "vehicle_id", "vehicle_key",
         "vehicle_name",
         F.greatest(F.lit(60), F.lit(90) - F.lit(7) * (F.col("rank") - 1)).cast("int").alias("match_score"),
         "is_fallback",
-        F.concat(F.lit("For "), name, F.lit(" ("), F.coalesce("family_detail", F.lit("")),
-                 F.lit("), valuing "), prefs, F.lit(": "), F.col("vehicle_name"), F.lit(" ("),
-                 F.col("body_type"), F.lit(") at "), price_man,
-                 F.lit(" man-yen within a budget of "), _man(F.col("_budget")).cast("string"),
-                 F.lit(" man-yen.")).alias("recommendation_reason"),
-        F.concat(name, F.lit(", the "), F.col("vehicle_name"),
-                 F.lit(" fits your budget and is a common choice for "),
-                 F.coalesce("persona_type", F.lit("buyers like you")),
-                 F.lit(". A test drive is the best way to get a feel for it.")).alias("talk_script"),
-        F.array(F.col("body_type"), F.col("fuel_type"),
-                F.concat(price_man, F.lit(" man-yen, within budget"))).alias("key_selling_points"))
+        F.when(F.col("is_fallback"), F.format_string("No unit fits the budget; this is number %d by lowest price", "rank"))
+        .otherwise(F.format_string("Leaves %d man-yen of the budget for options and insurance", room))
+        .alias("recommendation_reason"),
+        F.concat_ws(" ", F.when(first_given("current_vehicle").isNotNull(), F.format_string(
+            "What should your next car do better than the %s?", "current_vehicle")),
+            F.format_string("We have a %s here that you can drive today.", "vehicle_name")).alias("talk_script"),
+        F.array_compact(F.array(
+            F.when(F.col("model_year").isNotNull(), F.format_string("built in %d", "model_year")),
+            F.when(F.col("mileage_km").isNotNull(), F.format_string("%d km driven", "mileage_km")),
+            F.col("fuel_type"))).alias("key_selling_points"))
 
 
 def model_recommendations(profiles: DataFrame, model_outputs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First three items of each profiled customer's latest parseable recommendation
     answer, and the customers that have such an answer (their set is replaced even
-    when the answer lists no items)."""
+    when the answer lists no items).  Items that share a rank are numbered in list order."""
     latest = materialize(latest_parsed(model_outputs, "recommendation").join(
         profiles.select("customer_id"), "customer_id", "left_semi"))
     items = recommendation_items(latest, max_items=TOP_K)
     return items.select(
-        "customer_id", "rank", F.lit("model").alias("source"), F.lit(None).cast("string").alias("vehicle_id"),
+        "customer_id", F.when(F.col("ranks_repeat"), F.col("item_no")).otherwise(F.col("rank")).alias("rank"),
+        F.lit("model").alias("source"), F.lit(None).cast("string").alias("vehicle_id"),
         "vehicle_key", "vehicle_name", "match_score", F.lit(False).alias("is_fallback"),
         "recommendation_reason", "talk_script", "key_selling_points"), latest.select("customer_id")
 

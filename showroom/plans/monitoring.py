@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import pct, ratio, tier, utc_date
+from showroom.functions.columns import non_blank, pct, ratio, tier, utc_date
 from showroom.operators.latest import latest_per_key
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
@@ -59,6 +59,18 @@ def merged_logs(quality_logs: DataFrame, evaluations: DataFrame) -> DataFrame:
     return out.withColumn("evaluation", F.coalesce("_latest", "human_evaluation")).drop("_latest")
 
 
+def ground_truth_set(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Publish ``ground_truth_set``: judged answers whose current evaluation says what
+    the answer should have been, as the reference set for improving prompts."""
+    store = store or TableStore.for_root(spark, root)
+    feeds = Feeds(spark, root)
+    rows = merged_logs(feeds.quality_logs, feeds.human_evaluations).filter(non_blank("evaluation.ground_truth"))
+    return store.publish(rows.select(
+        "id", "trace_id", "trace_type", "question", "answer", F.col("evaluation.ground_truth").alias("expected"),
+        "evaluation.rating", "evaluation.feedback", "evaluation.evaluator"), "ground_truth_set",
+        comment="Answers that reviewers expect, with question and given answer")
+
+
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Totals, open alerts, mean judge score, evaluation coverage and evaluators."""
     feeds = Feeds(spark, root)

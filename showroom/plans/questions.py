@@ -320,3 +320,19 @@ def stale_stock_report(spark: SparkSession, root: str, as_of: _dt.date = default
     return stock.join(active, "vehicle_key", "left_anti").select(
         "vehicle_id", "vehicle_key", "vehicle_name", "store_name", "arrived_date",
         F.datediff(F.lit(as_of), "arrived_date").alias("days_in_stock"))
+
+
+def recommendation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations that a rep can't offer: no unit of the model is in stock, or
+    even the cheapest one is above the customer's known budget."""
+    feeds = Feeds(spark, root)
+    profiles = materialize(customer_profiles(feeds.opportunities))
+    recs = recommendations_frame(feeds.opportunities, feeds.vehicle_inventory, feeds.model_outputs, profiles)
+    stock = feeds.vehicle_inventory.filter(non_blank("vehicle_key")).groupBy("vehicle_key").agg(
+        F.min("price").alias("cheapest_price"), F.lit(True).alias("in_stock"))
+    issue = F.when(F.col("in_stock").isNull(), "not_in_stock").when(
+        (F.col("budget") > 0) & (F.col("cheapest_price") > F.col("budget")), "over_budget")
+    return recs.select("customer_id", "rank", "vehicle_key").join(
+        profiles.select("customer_id", customer_budget().alias("budget")), "customer_id").join(
+        stock, "vehicle_key", "left").select("customer_id", "rank", "vehicle_key", issue.alias("issue"), "budget",
+                                             "cheapest_price").filter(F.col("issue").isNotNull())
