@@ -101,6 +101,14 @@ def primary_key_check(keys: Sequence[str], table: str):
     return check
 
 
+def not_null_check(column: str, table: str):
+    """A publication check for keys that are unique by construction."""
+    def check(df: DataFrame) -> None:
+        require_none(_report(df.filter(F.col(column).isNull()), table, "pk", F.lit(None), F.lit(None)),
+                     f"primary key of {table}")
+    return check
+
+
 def unique_check(column: str, table: str):
     def check(df: DataFrame) -> None:
         require_none(unique_violations(df, column, table), f"unique {column} of {table}")

@@ -255,8 +255,8 @@ def recommended_vehicle_viewed(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("customer_id", "vehicle_key").agg(F.min("rank").alias("best_rank")))
     # Views are counted per (opportunity, model) before meeting the customer
     # map, so a hot opportunity reaches the join as a few rows, not its events.
-    views = (unique_events(feeds.web_events)
-             .filter((F.col("event_type") == "view") & F.col("sf_opportunity_id").isNotNull())
+    views = (unique_events(feeds.web_events.filter(
+        (F.col("event_type") == "view") & F.col("sf_opportunity_id").isNotNull()))
              .groupBy("sf_opportunity_id", "vehicle_key").agg(F.count(F.lit(1)).alias("n")))
     opp_customer = customers_frame(feeds.opportunities).select("sf_opportunity_id", "customer_id").distinct()
     per_customer = views.join(opp_customer, "sf_opportunity_id").groupBy("customer_id", "vehicle_key").agg(
@@ -294,7 +294,7 @@ def model_web_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle model on the website: views, clicks and favourites (events
     once per id), distinct known visitors, and view-to-click and
     click-to-favourite rates."""
-    ev = unique_events(Feeds(spark, root).web_events).filter(F.col("vehicle_key") != "")
+    ev = unique_events(Feeds(spark, root).web_events.filter(F.col("vehicle_key") != ""))
     agg = ev.groupBy("vehicle_key").agg(
         F.count_if(F.col("event_type") == "view").alias("views"),
         F.count_if(F.col("event_type") == "click").alias("clicks"),

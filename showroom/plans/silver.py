@@ -157,33 +157,34 @@ def unique_events(web_events: DataFrame) -> DataFrame:
 
 
 def web_events_frame(web_events: DataFrame) -> DataFrame:
-    """Clean events with ``event_time`` (UTC) and ``event_date``; unparsable times dropped."""
-    typed = unique_events(web_events).withColumn("event_time", iso_local_timestamp("event_timestamp"))
-    return (typed.filter(F.col("event_time").isNotNull())
+    """Clean events with ``event_time`` (UTC) and ``event_date``; unparsable times dropped.
+
+    Copies of an event are identical, so rows are filtered before they are moved."""
+    typed = web_events.withColumn("event_time", iso_local_timestamp("event_timestamp"))
+    return (unique_events(typed.filter(F.col("event_time").isNotNull()))
             .select("event_id", "sf_opportunity_id", "session_id", "event_type", "vehicle_key",
                     "vehicle_name", "search_keyword", "device_type", "event_time",
                     utc_date("event_time").alias("event_date")))
 
 
 def web_event_quarantine(web_events: DataFrame) -> DataFrame:
-    ts = iso_local_timestamp("event_timestamp")
-    bad = unique_events(web_events).filter(ts.isNull())
+    bad = unique_events(web_events.filter(iso_local_timestamp("event_timestamp").isNull()))
     return bad.withColumn("reason", F.when(F.col("event_timestamp") == "", F.lit("empty_timestamp"))
                           .otherwise(F.lit("unparsable_timestamp")))
 
 
 def silver_web_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Publish ``sv_web_events`` partitioned by event date, and the quarantine table."""
+    """Publish ``sv_web_events`` partitioned by event date, and the quarantine table.
+
+    One row for each event id is left by construction; only a missing id could break the key."""
     store = store or TableStore.for_root(spark, root)
-    # De-duplicated once and kept for both writes (quarantine and clean table).
-    events = unique_events(Feeds(spark, root).web_events).persist()
+    events = Feeds(spark, root).web_events
     store.publish(web_event_quarantine(events), "sv_web_event_quarantine",
                   comment="Web events whose timestamp is empty or not ISO")
     published = store.publish(
         web_events_frame(events), "sv_web_events", partition_by=["event_date"],
         comment="Web events once per event id with typed UTC event time",
-        checks=[quality.primary_key_check(["event_id"], "sv_web_events")])
-    events.unpersist()
+        checks=[quality.not_null_check("event_id", "sv_web_events")])
     return published.select("event_id", "sf_opportunity_id", "session_id", "event_type",
                             "vehicle_key", "vehicle_name", "search_keyword", "device_type",
                             "event_time", "event_date")
@@ -196,7 +197,7 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
     hold a tenth of all events) from concentrating raw rows in one task; the
     distinct sets hold vehicle names and keywords, not events.
     """
-    ev = unique_events(web_events).filter(F.col("sf_opportunity_id").isNotNull())
+    ev = unique_events(web_events.filter(F.col("sf_opportunity_id").isNotNull()))
     ts = iso_local_timestamp("event_timestamp")
 
     def count_type(t):
@@ -257,6 +258,17 @@ def silver_sales_facts(spark: SparkSession, root: str, store: TableStore | None
         checks=[quality.primary_key_check(["sale_id"], "sv_sales_results")])
 
 
+MASTER_COMMENTS = {
+    "vehicle_id": "stock unit (primary key)", "vehicle_key": "vehicle model; several units can share it",
+    "vehicle_name": "maker and model name", "body_type": "kind of body, such as SUV or sedan", "model_year": "year built",
+    "mileage_km": "kilometres driven", "price": "yen; null when not priced yet", "fuel_type": "fuel or drive",
+    "image_path": "picture of the unit", "description": "sales text",
+    "store_id": "store (primary key)", "store_name": "store name, unique; the sales ledger refers to it",
+    "region": "sales region", "prefecture": "prefecture of the store", "city": "city of the store",
+    "latitude": "degrees north", "longitude": "degrees east",
+}
+
+
 def silver_masters(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_vehicle_inventory`` and ``sv_stores`` after their key checks.
 
@@ -272,6 +284,6 @@ def silver_masters(spark: SparkSession, root: str, store: TableStore | None = No
     counts = []
     for frame, name, text in ((inventory, "sv_vehicle_inventory", "Stock units for sale"),
                               (stores, "sv_stores", "Store master")):
-        published = store.publish(frame, name, comment=text)
+        published = store.publish(frame, name, comment=text, column_comments=MASTER_COMMENTS)
         counts.append((name, published.count()))
     return spark.createDataFrame(counts, "table string, row_count bigint")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,15 +36,23 @@ def _shape(dtype: T.DataType):
 
 
 def check_raw_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Fail when the files of a feed do not match its declared schema.
-
-    Only the Parquet footers are read, so the check costs no data scan.
-    """
-    found = spark.read.parquet(raw_path(root, name)).schema
-    if _shape(found) != _shape(RAW[name]):
-        raise SchemaMismatch(
-            f"{name}: file schema {found.simpleString()} differs from the declared "
-            f"{RAW[name].simpleString()}")
+    """Fail when any file of a feed does not have exactly its declared columns.
+
+    Only Parquet footers are read.  Merging the files' schemas finds changed types and
+    additional columns; a file that lacks a column is found by itself."""
+    declared = _shape(RAW[name])
+    files = spark.read.parquet(raw_path(root, name))
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(raw_path(root, name)).schema
+    except PySparkException as error:
+        raise SchemaMismatch(f"{name}: the files' schemas contradict each other: {error}") from error
+    wrong = found if _shape(found) != declared else None
+    parts = files.inputFiles()
+    if wrong is None and len(parts) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            wrong = next((s for s in pool.map(lambda f: spark.read.parquet(f).schema, parts) if _shape(s) != declared), None)
+    if wrong is not None:
+        raise SchemaMismatch(f"{name}: file schema {wrong.simpleString()} differs from the declared {RAW[name].simpleString()}")
 
 
 class Feeds:

@@ -1,12 +1,12 @@
 """Publishing lakehouse tables on plain Parquet.
 
-A published table is a catalog table whose location points at one immutable
-version folder.  Publishing writes a new version folder next to the old ones,
+A published table is a catalog entry, a view, over one immutable version folder.  Publishing writes a new version folder next to the old ones,
 runs the caller's checks on what was written (the write also cuts the plan's
 lineage, so checks and later readers do not recompute it), and only then
-switches the table to the new folder.  Readers never see a half-written table,
-a failed check leaves the previous version published, and an upsert can read
-the current version while it writes the next one.  Old versions are left in
+replaces the entry in one step, whatever changed: rows, columns, comments or
+partitions.  Readers never find the table missing, empty or half-written, a
+failed check leaves the previous version published, and an upsert can read the
+current version while it writes the next one.  Old versions are left in
 place for readers still holding them and for rollback.
 """
 
@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showroom import defaults
 
@@ -90,7 +89,7 @@ class TableStore:
             return False
         if row is None:
             return False
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {_quote(row[0])}")
+        self.point(name, row[0])
         return True
 
     def _new_version_path(self, name: str) -> str:
@@ -111,11 +110,6 @@ class TableStore:
         """
         partition_by = list(partition_by)
         path = self._new_version_path(name)
-        if column_comments:
-            # Comments travel as field metadata in the files' schema, from
-            # which the catalog takes them when it registers the version.
-            df = df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": column_comments[c]})
-                             if c in column_comments else F.col(f"`{c}`") for c in df.columns])
         if partition_by:
             # Rebalance on the partition columns lets adaptive execution size the
             # output files (hot values split, small ones merged); each task then
@@ -128,31 +122,17 @@ class TableStore:
         staged = self.spark.read.parquet(path)
         for check in checks:
             check(staged)
-        self._point(name, path, staged, comment, partition_by)
+        self.point(name, path, comment, column_comments)
         if keep_pointer:
             self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
                 self._pointer(name))
         return self.read(name)
 
-    def _point(self, name: str, path: str, staged: DataFrame, comment: str | None,
-               partition_by: list[str]) -> None:
-        table = self.qualified(name)
-        if self.exists(name) and not partition_by:
-            current = self.spark.table(table).schema
-            def shape(schema):
-                return [(f.name, f.dataType, f.metadata.get("comment")) for f in schema]
-            if shape(current) == shape(staged.schema):
-                # Same shape: an atomic location switch in the catalog.
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(path)}")
-                if comment:
-                    self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES "
-                                   f"('comment' = {_quote(comment)})")
-                self.spark.sql(f"REFRESH TABLE {table}")
-                return
-        # First version, a new shape, or a partitioned table: register afresh.
-        # Dropping an external table removes only its catalog entry.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+    def point(self, name: str, path: str, comment: str | None = None,
+              column_comments: dict[str, str] | None = None) -> None:
+        """Make the Parquet folder ``path`` the current version of ``name``, in one step."""
+        notes = column_comments or {}
+        columns = ", ".join(f"`{c}`" + (f" COMMENT {_quote(notes[c])}" if c in notes else "")
+                            for c in self.spark.read.parquet(path).columns)
         text = f" COMMENT {_quote(comment)}" if comment else ""
-        self.spark.sql(f"CREATE TABLE {table} USING parquet{text} LOCATION {_quote(path)}")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}){text} AS SELECT * FROM parquet.`{path}`")

@@ -20,9 +20,12 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
     stops at any point and restarts with the same checkpoint neither skips nor
     repeats a file.  Rows are appended unchanged (repeats stay) with the time of
     the append as ``_ingested_at``.  Returns the bronze table without that column.
+
+    The full bronze load writes ``bz_web_events`` too.  Both hold every delivered row,
+    and the table shows the one that ran last.
     """
     store = store or TableStore.for_root(spark, root)
-    sink = f"{store.location}/bz_web_events_stream/{stream_id(root, 'bronze')}"
+    sink = f"{store.location}/bz_web_events/appended-{stream_id(root, 'bronze')}"
     events = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_glob(root, "web_events"))
               .withColumn("_ingested_at", F.current_timestamp()))
@@ -30,10 +33,10 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
              .option("checkpointLocation", checkpoint_path(spark, root, "bronze_web_events", sink))
              .option("path", sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    table = store.qualified("bz_web_events_stream")
-    if not store.exists("bz_web_events_stream"):
-        spark.sql(f"CREATE TABLE {table} USING parquet COMMENT 'Web events appended by the incremental "
-                  f"ingest' LOCATION '{sink}'")
     # Reading the sink folder goes through its commit log: only committed files count.
     stored = T.StructType(WEB_EVENTS.fields + [T.StructField("_ingested_at", T.TimestampType())])
-    return spark.read.schema(stored).parquet(sink).drop("_ingested_at")
+    appended = spark.read.schema(stored).parquet(sink)
+    if not appended.isEmpty():
+        store.point("bz_web_events", sink, comment="Website tracking events as delivered",
+                    column_comments={"_ingested_at": "time of the append"})
+    return appended.drop("_ingested_at")

@@ -83,6 +83,6 @@ def test_stream_table_survives_a_lost_catalog_entry(spark):
     # A new process starts with an empty session catalog; the checkpoint says
     # every file is done, so no batch runs and the table must be found again.
     for table in spark.catalog.listTables("stream_resume_test"):
-        spark.sql(f"DROP TABLE stream_resume_test.`{table.name}`")
+        spark.sql(f"DROP VIEW stream_resume_test.`{table.name}`")
     again = rows_of_spark(request_metrics_stream(spark, root, store=store))
     assert same_rows(first, again)[0] and first
