@@ -12,29 +12,61 @@ from showroom.sources.schemas import AGENT_ITEM
 ROLES = ("user", "assistant", "system")
 
 
-def run_items() -> Column:
-    """Output items of a run, from its event lines where it was streamed.  Lines
-    that are no complete JSON are left out."""
-    event = f"struct<type:string,item:{AGENT_ITEM.simpleString()}>"
+ADDED, TEXT, ARGUMENTS, CALLED = (f"response.{name}" for name in (
+    "output_item.added", "output_text.delta", "function_call_arguments.delta", "function_call_arguments.done"))
+
+
+def run_events() -> Column:
+    """What a run put out, in order: its event lines where it was streamed, else its
+    items, each as the event that adds it.  Lines that are no complete JSON are left
+    out."""
+    event = f"struct<type:string,item:{AGENT_ITEM.simpleString()},delta:string>"
     whole = F.filter("events", lambda line: F.try_parse_json(line).isNotNull())
-    added = F.filter(F.transform(whole, lambda line: F.from_json(line, event)),
-                     lambda e: (e["type"] == "response.output_item.added") & e["item"].isNotNull())
-    return F.coalesce("output_items", F.transform(added, lambda e: e["item"]))
+    streamed = F.filter(F.transform(whole, lambda line: F.from_json(line, event)), lambda e: F.when(
+        e["type"] == ADDED, e["item"].isNotNull()).when(e["type"].isin(TEXT, ARGUMENTS), e["delta"] != "")
+        .otherwise(e["type"] == CALLED))
+    return F.coalesce(F.transform("output_items", lambda item: F.struct(
+        F.lit(ADDED).alias("type"), item.alias("item"), F.lit(None).cast("string").alias("delta"))), streamed)
+
+
+def run_items() -> Column:
+    """Items that a run put out as such, without the text and arguments streamed in parts."""
+    return F.transform(F.filter(run_events(), lambda e: e["type"] == ADDED), lambda e: e["item"])
 
 
 def agent_output_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per step of every run, in order: what an agent said, which tool it
-    called, what came back.  The last message with text is the run's answer; a run
-    that ended before has none."""
-    steps = Feeds(spark, root).agent_runs.select("run_id", "trace_id", F.posexplode(run_items()).alias("place", "item"))
-    said = F.array_join(F.transform("item.content", lambda part: part["text"]), "\n")
-    steps = steps.select("run_id", "trace_id", (F.col("place") + 1).alias("step_no"), F.col("item.type").alias("type"),
-                         F.col("item.name").alias("tool"), F.when(F.col("item.type") == "message", said)
-                         .otherwise(F.col("item.output")).alias("text"))
+    called and, where streamed, with what arguments, what came back.  The last
+    message with text is the run's answer; a run that ended before has none.
+
+    Streamed parts belong to the message or call that they follow.  Without one they
+    are a step of their own: streams do not announce messages, and the line that
+    announces a call can be lost."""
+    events = Feeds(spark, root).agent_runs.select("run_id", "trace_id", F.posexplode(run_events()).alias("place", "event")) \
+        .select("run_id", "trace_id", "place", "event.*")
+    in_order = Window.partitionBy("run_id").orderBy("place")
+    part_of = F.when(F.col("type") == TEXT, "message").when(F.col("type") == ARGUMENTS, "function_call")
+    # What a part may continue; nothing continues a call whose arguments are complete.
+    opened = F.when(F.col("type") == ADDED, F.col("item.type")).otherwise(part_of)
+    begins = F.when(F.col("type") == ADDED, True).when(F.col("type") == CALLED, False).otherwise(
+        ~part_of.eqNullSafe(F.lag(opened).over(in_order)))
+    steps = events.withColumn("opens", part_of).withColumn("begins", begins).withColumn(
+        "step_no", F.sum(F.col("begins").cast("int")).over(in_order)).filter("step_no > 0")
+    parts = F.array_sort(F.collect_list(F.when(F.col("delta").isNotNull(), F.struct("place", "delta"))))
+    steps = steps.groupBy("run_id", "trace_id", "step_no").agg(
+        F.min_by(F.struct("item", "opens"), "place").alias("first"), parts.alias("parts"))
+    item = F.col("first.item")
+    said = F.array_join(F.transform(item["content"], lambda part: part["text"]), "\n")
+    streamed = F.when(F.size("parts") > 0, F.array_join(F.transform("parts", lambda part: part["delta"]), ""))
+    steps = steps.select("run_id", "trace_id", F.col("step_no").cast("int").alias("step_no"),
+                         F.coalesce(item["type"], "first.opens").alias("type"), item["name"].alias("tool"),
+                         said.alias("said"), item["output"].alias("output"), streamed.alias("streamed"))
+    text = F.when(F.col("type") == "message", F.when(F.col("streamed").isNull(), F.col("said")).otherwise(
+        F.concat_ws("", "said", "streamed"))).otherwise(F.coalesce("output", "streamed"))
+    steps = steps.select("run_id", "trace_id", "step_no", "type", "tool", text.alias("text"))
     answer = F.when((F.col("type") == "message") & non_blank("text"), F.col("step_no"))
-    last = steps.groupBy("run_id").agg(F.max(answer).alias("answer_no"))
-    return steps.join(last, "run_id").withColumn("is_answer", F.coalesce(
-        F.col("step_no") == F.col("answer_no"), F.lit(False))).drop("answer_no")
+    last = F.max(answer).over(Window.partitionBy("run_id"))
+    return steps.withColumn("is_answer", F.coalesce(F.col("step_no") == last, F.lit(False)))
 
 
 def table_rows(output: Column) -> Column:
