@@ -3,9 +3,10 @@
 Exchange clustering puts words into classes so that a word's class says as much as
 possible about the class of the next.  The probability of a token is that of its
 class after the class before it, times that of the token within its class; both
-are smoothed.  Clustering works on a fixed number of units, the most frequent
-words and, for all others, their endings.  Every count behind the model comes from
-all training text.
+are smoothed.  Clustering starts with the most frequent words and, for all others,
+their endings.  Then every other word of the training text gets the class that fits
+its own neighbours best; only words that training text lacks go by their ending.
+Every count behind the model comes from all training text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.scratch import stage
 from showroom.llm.words import Words, slices, split_words
@@ -108,34 +110,47 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20
     return label
 
 
+def neighbour_fit(pairs: np.ndarray, label: np.ndarray, classes: int) -> np.ndarray:
+    """What one neighbour adds to a word's fit to each class (column): rows are the
+    classes of the word before, then those of the word after.
+
+    This is how the likelihood that :func:`exchange_classes` raises changes with a
+    single word more in a class.  The last class takes no words."""
+    one = np.eye(classes)[label]
+    table = one.T @ pairs @ one + _SMOOTH
+    fit = np.concatenate([np.log(table / table.sum(axis=0)), np.log(table / table.sum(axis=1, keepdims=True)).T])
+    fit[:, -1] = -np.inf
+    return fit
+
+
 @dataclass(frozen=True)
 class ClassModel:
     units: Units
     label: np.ndarray  # class of each unit
-    step: np.ndarray  # log10 probability of a class (column) after another (row)
     size: np.ndarray  # tokens of each class
     types: np.ndarray  # distinct tokens of each class
     train_tokens: int
     train_types: int
 
-    def scores(self, column: pa.Array, known: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        """Scores of each text; ``known`` are sorted hashes with their training counts."""
+    def emissions(self, column: pa.Array, known: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> dict[str, pa.Array]:
+        """The classes of each text's tokens, as bytes, and the tokens' scores within
+        these; ``known`` are sorted hashes with their training counts and classes."""
         hashes, ending, stops = tokens(column)
-        count = np.zeros(len(hashes))
+        count, label = np.zeros(len(hashes)), self.label[self.units.of(hashes, ending)]
         if len(known):
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            count = np.where(known[at] == hashes, counts[at], 0)
-        label = self.label[self.units.of(hashes, ending)]
-        before = np.empty_like(label)
-        # A document starts as if after the end of another.
-        before[1:], before[0] = label[:-1], self.label[-1]
+            seen = known[at] == hashes
+            count, label = np.where(seen, counts[at], 0), np.where(seen, classes[at], label)
         # Each class keeps room for one unseen token; the last holds the end alone.
         within = np.log10((count + _SMOOTH) / (self.size[label] + _SMOOTH * (self.types[label] + 1)))
-        own = self.step[before, label] + np.where(hashes == END, 0.0, within)
         base = np.log10((count + _SMOOTH) / (self.train_tokens + _SMOOTH * (self.train_types + 1)))
         starts = np.concatenate([[0], stops[:-1]])
-        return {"n_tokens": stops - starts, "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(own, starts)}
+        offsets = np.concatenate([[0], stops]).astype(np.int32)
+        return {"n_tokens": pa.array(stops - starts), "n_known": pa.array(np.add.reduceat(count > 0, starts, dtype=np.int64)),
+                "base_score": pa.array(np.add.reduceat(base, starts)),
+                "within": pa.array(np.add.reduceat(np.where(hashes == END, 0.0, within), starts)),
+                "classes": pa.Array.from_buffers(pa.binary(), len(stops), [
+                    None, pa.py_buffer(offsets), pa.py_buffer(label.astype(np.uint8))])}
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -183,33 +198,108 @@ def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
     return table.reshape(n, n)
 
 
-def fit_class_model(texts: DataFrame, counts: DataFrame, word_units: int = WORD_UNITS, ending_units: int = ENDING_UNITS,
-                    classes: int = CLASSES) -> ClassModel:
-    """Fit the model on all ``texts``, whose token counts are given."""
+def _word_classes(texts: DataFrame, units: Units, label: np.ndarray, fit: np.ndarray) -> DataFrame:
+    """hash, count and class of every distinct token.
+
+    Frequent words keep the class of their unit.  The neighbours of all others are
+    counted by class in Spark, where a word has one row for each of these at most."""
+    classes = fit.shape[1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def summed() -> pa.RecordBatch:
+            hashes, of = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            distinct, word = np.unique(hashes, return_inverse=True)
+            # Every text ends with an end, so the first token follows one, too.
+            before, after = np.concatenate([[classes - 1], of[:-1]]), np.concatenate([of[1:], [classes - 1]])
+            code, n = np.unique(np.concatenate([word * 2 * classes + before, (word * 2 + 1) * classes + after]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(distinct[code // (2 * classes)]), pa.array((code % (2 * classes)).astype(np.int32)),
+                                               pa.array(n)], names=["hash", "neighbour", "n"])
+
+        for batch in batches:
+            for _, piece in slices(batch.column("text")):
+                hashes, ending, _ = tokens(piece)
+                held.append((hashes, label[units.of(hashes, ending)]))
+                size += len(hashes)
+                if size >= BLOCK_TOKENS:
+                    yield summed()
+                    size = 0
+        if held:
+            yield summed()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, found = batch["hash"].to_numpy(), batch["found"]
+            row = np.repeat(np.arange(len(hashes)), found.value_lengths().to_numpy())
+            entries = found.flatten()
+            near = np.zeros((len(hashes), 2 * classes))
+            near[row, entries.field("neighbour").to_numpy()] = entries.field("n").to_numpy()
+            best = (near @ fit[:, :-1]).argmax(axis=1)
+            unit = units.of(hashes, np.zeros(len(hashes), np.int64))
+            own = (unit < len(units.words)) | (hashes == END)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes), pa.array(near[:, :classes].sum(axis=1).astype(np.int64)),
+                pa.array(np.where(own, label[unit], best).astype(np.int32))], names=["hash", "n", "class"])
+
+    # Dealt by word once: both groupings then stay within their tasks.
+    near = texts.select("text").mapInArrow(count, "hash long, neighbour int, n long").repartition("hash")
+    found = near.groupBy("hash", "neighbour").agg(F.sum("n").alias("n")).groupBy("hash").agg(
+        F.collect_list(F.struct("neighbour", "n")).alias("found"))
+    return stage(found.mapInArrow(choose, "hash long, n long, class int"), "word-classes")
+
+
+def fit_class_model(texts: DataFrame, word_units: int = WORD_UNITS, ending_units: int = ENDING_UNITS,
+                    classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
+    """Fit the model on all ``texts``; also returns hash, count and class of every
+    distinct token."""
     top = lambda table, key, k: np.sort(np.array(
         [r[0] for r in table.orderBy(F.desc("n"), key).limit(k).collect()], np.int64))
-    words = counts.filter(F.col("hash") != END)
+    words = stage(_token_counts(texts), "token-counts").filter(F.col("hash") != END)
     units = Units(top(words.select("hash", "n"), "hash", word_units),
                   top(words.groupBy("ending").agg(F.sum("n").alias("n")), "ending", ending_units))
     pairs = _unit_pairs(texts, units)
     label = exchange_classes(pairs, classes)
+    vocabulary = _word_classes(texts, units, label, neighbour_fit(pairs, label, classes))
+    size, types = np.zeros(classes), np.zeros(classes)
+    for row in vocabulary.groupBy("class").agg(F.sum("n").alias("size"), F.count("*").alias("types")).collect():
+        size[row["class"]], types[row["class"]] = row["size"], row["types"]
+    return ClassModel(units, label, size, types, int(size.sum()), int(types.sum())), vocabulary
 
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of = label[units.of(batch["hash"].to_numpy(), batch["ending"].to_numpy())]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(classes)), pa.array(np.bincount(of, batch["n"].to_numpy(), classes).astype(np.int64)),
-                pa.array(np.bincount(of, minlength=classes))], names=["class", "size", "types"])
 
-    sums = counts.mapInArrow(by_class, "class long, size long, types long").groupBy("class").agg(
-        F.sum("size").alias("size"), F.sum("types").alias("types")).toArrow()
-    size, types = np.zeros(classes), np.zeros(classes)
-    size[sums["class"].to_numpy()], types[sums["class"].to_numpy()] = sums["size"].to_numpy(), sums["types"].to_numpy()
-    one = np.eye(classes)[label]
-    steps = one.T @ pairs @ one
+def _class_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all texts' tokens after one another, and where each text starts."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.int64), offsets[:-1] - offsets[0]
+
+
+def _steps(label: np.ndarray, classes: int) -> np.ndarray:
+    """Each class with the one before it, as one number.  A text starts as if after
+    the end of another."""
+    return np.concatenate([[classes - 1], label[:-1]]) * classes + label
+
+
+def class_steps(rows: DataFrame, size: np.ndarray) -> np.ndarray:
+    """log10 probability of a class (column) after another (row), from the column
+    ``classes`` of all training rows; ``size`` are the classes' tokens."""
+    classes = len(size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            if len(batch):
+                total += np.bincount(_steps(_class_bytes(batch["classes"])[0], classes), minlength=len(total))
+        step = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(total[step])], names=["step", "n"])
+
+    table = np.zeros(classes * classes)
+    found = rows.select("classes").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    table[found["step"].to_numpy()] = found["n"].to_numpy()
+    table = table.reshape(classes, classes)
     share = (size + _SMOOTH) / (size.sum() + _SMOOTH * classes)
-    step = np.log10((steps + share) / (steps.sum(axis=1, keepdims=True) + 1))
-    return ClassModel(units, label, step, size, types, int(size.sum()), int(types.sum()))
+    return np.log10((table + share) / (table.sum(axis=1, keepdims=True) + 1))
 
 
 def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES) -> DataFrame:
@@ -227,8 +317,7 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES) -
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = docs.filter("NOT held_out")
-    counts = stage(_token_counts(texts), "token-counts")
-    model = fit_class_model(texts, counts, classes=classes)
+    model, words = fit_class_model(texts, classes=classes)
     rows = docs.count()
     blocks = max(1, -(-model.train_tokens // BLOCK_TOKENS), -(-rows // 50_000))
     blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")) \
@@ -243,24 +332,35 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES) -
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), b)), pa.array(hashes)],
                                                  names=["block", "hash"])
 
-    lookups = blocked.select("block", "text").mapInArrow(vocabulary, "block int, hash long").join(
-        counts.select("hash", "n"), "hash")
+    # All columns go in, so that the dealt texts are the same as below and are written once.
+    lookups = blocked.mapInArrow(vocabulary, "block int, hash long").join(words, "hash")
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+                        ("base_score", pa.float64()), ("within", pa.float64()), ("classes", pa.binary())])
 
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+    def emit(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes, at = np.unique(known["hash"].to_numpy(), return_index=True)
-        n = known["n"].to_numpy()[at]
-        parts = [model.scores(piece, hashes, n) for _, piece in slices(texts["text"].combine_chunks())] if len(texts) else []
+        n, of = known["n"].to_numpy()[at], known["class"].to_numpy()[at]
+        parts = [model.emissions(piece, hashes, n, of) for _, piece in slices(texts["text"].combine_chunks())] if len(texts) else []
         if not parts:
             return schema.empty_table()
-        found = {k: pa.array(np.concatenate([p[k] for p in parts])) for k in parts[0]}
-        found |= {"doc_id": texts["doc_id"], "held_out": texts["held_out"],
-                  "train_tokens": pa.array(np.full(len(texts), model.train_tokens))}
+        found = {k: pa.chunked_array([p[k] for p in parts]) for k in parts[0]}
+        found |= {"doc_id": texts["doc_id"], "held_out": texts["held_out"]}
         return pa.table({f: found[f] for f in schema.names}, schema=schema)
 
-    return blocked.groupBy("block").cogroup(lookups.groupBy("block")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    emitted = stage(blocked.groupBy("block").cogroup(lookups.groupBy("block")).applyInArrow(
+        emit, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, classes binary"),
+        "class-sequences")
+    step = class_steps(emitted.filter("NOT held_out"), model.size).ravel()
+
+    @arrow_udf("double")
+    def stepped(column: pa.Array) -> pa.Array:
+        if not len(column):
+            return pa.array([], pa.float64())
+        label, starts = _class_bytes(column)
+        return pa.array(np.add.reduceat(step[_steps(label, classes)], starts))
+
+    return emitted.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+                          "base_score", (F.col("within") + stepped("classes")).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_scores(documents):
     assert score_documents(documents([]), F.lit(True)).count() == 0
     unseen = score_documents(documents([(1, "a b", "a")]), F.lit(True)).first()
     assert unseen.n_known == 0 and unseen.train_tokens == 0 and unseen.score < 0
+
+
+def test_every_training_word_gets_a_class_by_its_neighbours(documents):
+    draw = random.Random(5)
+    # Far more words than are clustered at first, all with the same ending; three kinds take turns.
+    kinds = [[f"{p}{i}aaa" for i in range(600)] for p in "xyz"]
+    rows = [(i, " ".join(draw.choice(kinds[j % 3]) for j in range(60)), "a") for i in range(1000)]
+    found = score_documents(documents(rows), F.col("doc_id") % 10 == 1, classes=8).filter("held_out").collect()
+    # A token is one of the 600 words of its kind.
+    assert sum(r.score for r in found) / sum(r.n_tokens - 1 for r in found) > -math.log10(600) - 0.1
