@@ -3,9 +3,9 @@
 Patterns find e-mail and IP addresses, card and phone numbers.  People repeat such
 data in other forms, without the country code or in parts, which no pattern may
 safely match alone.  A conditional random field over the tokens with digits or
-``@`` labels these: neighbours share transition potentials, and equal tokens
-anywhere in the document share skip potentials, so that loopy message passing
-carries the label of a sure mention to its repetitions.
+``@`` labels these: neighbours share transition potentials, and equal tokens and
+numbers that end in the same digits, anywhere in the document, share skip potentials,
+so that loopy message passing carries the label of a sure mention to its repetitions.
 """
 
 from __future__ import annotations
@@ -25,12 +25,15 @@ from showroom.llm.words import WORD_PATTERN
 
 KINDS = ("email", "ip", "card", "phone")
 LABELLED_DOCUMENTS = 5000
+# Numbers are alike from so many common last digits on; no more than MOST_DIGITS are compared.
+ALIKE_DIGITS, MOST_DIGITS = 7, 19
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_COUNTRY = re.compile(r"\+[0-9]{1,3}[ .-]*")
 _WORD = re.compile(WORD_PATTERN)
 _SIGNAL = re.compile(r"[0-9@]")
 
@@ -98,7 +101,7 @@ class Field:
     tokens: list[tuple[int, int]]
     features: np.ndarray
     chain: np.ndarray  # pairs of neighbouring words
-    skip: np.ndarray  # pairs of equal tokens, each with the next one like it
+    skip: np.ndarray  # pairs of equal or alike tokens, each with the next one like it
     labels: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # 0: none, else kind + 1
 
 
@@ -108,6 +111,30 @@ def _features(token: str) -> list[float]:
             any(c.isalpha() for c in token), token[0] == "+", token[0] == "(", "-" in token, digits == len(token)]
 
 
+def alike_numbers(keys: list[str], words: list[int]) -> list[tuple[int, int]]:
+    """Pairs of tokens that hold the same digits of two numbers with the same ending,
+    one pair for each common digit: the longer the ending, the stronger the link.
+
+    ``keys`` are the tokens' letters and digits, ``words`` their places.  A number may
+    be spread over neighbouring words, and may end with any of them."""
+    pairs, last = [], {}
+    for i in range(len(keys)):
+        digits: list[tuple[str, int]] = []  # from the number's end, each with its token
+        at = i
+        while at >= 0 and len(digits) < MOST_DIGITS and keys[at].isdecimal() and words[i] - words[at] == i - at:
+            digits += [(d, at) for d in reversed(keys[at])]
+            at -= 1
+        if len(digits) >= ALIKE_DIGITS:
+            ending = "".join(d for d, _ in digits[:ALIKE_DIGITS])
+            for (a, one), (b, other) in zip(last.get(ending, ()), digits[:MOST_DIGITS]):
+                if a != b:
+                    break
+                if one != other:
+                    pairs.append((one, other))
+            last[ending] = digits[:MOST_DIGITS]
+    return pairs
+
+
 def token_field(text: str, spans: list[Span]) -> Field:
     """The document's field, labelled by the spans that its tokens touch."""
     tokens, words, keys = [], [], []
@@ -125,6 +152,7 @@ def token_field(text: str, spans: list[Span]) -> Field:
             if key in last:
                 skip.append((last[key], i))
             last[key] = i
+    skip += alike_numbers(keys, words)
     labels = np.zeros(len(tokens), np.int64)
     starts = np.array([t[0] for t in tokens], np.int64)
     ends = np.array([t[1] for t in tokens], np.int64)
@@ -139,7 +167,7 @@ def token_field(text: str, spans: list[Span]) -> Field:
 class Potentials:
     token: np.ndarray  # feature x label
     chain: np.ndarray  # label x next label
-    skip: np.ndarray  # label x label of the equal token
+    skip: np.ndarray  # label x label of the token like it
 
 
 def learn_potentials(fields: list[Field], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Potentials:
@@ -196,20 +224,32 @@ def marginals(graph: Field, potentials: Potentials, rounds: int = 20) -> np.ndar
     return p / p.sum(axis=1, keepdims=True)
 
 
+def linked(known: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which tokens are known or linked to a known one, also by way of others."""
+    near: dict[int, list[int]] = {}
+    for a, b in pairs.tolist():
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    reached, todo = known.copy(), np.flatnonzero(known).tolist()
+    while todo:
+        for other in near.get(todo.pop(), ()):
+            if not reached[other]:
+                reached[other] = True
+                todo.append(other)
+    return reached
+
+
 def repeated_mentions(text: str, spans: list[Span], potentials: Potentials, sure: float = 0.9) -> list[Span]:
     """Further spans: tokens that the field labels as personal data, with a
-    probability of at least ``sure``, like an equal token that a pattern found.
+    probability of at least ``sure``, like an equal or alike token that a pattern found.
 
-    A run of such words is one span.  Without an unlabelled token equal to a
+    A run of such words is one span.  Without an unlabelled token linked to a
     labelled one nothing can be added, and no messages are passed."""
     if not spans:
         return []
     graph = token_field(text, spans)
     known = graph.labels > 0
-    group = np.arange(len(known))
-    for a, b in graph.skip:  # equal tokens are linked in order, so one pass is enough
-        group[b] = group[a]
-    backed = ~known & np.isin(group, group[known])
+    backed = ~known & linked(known, graph.skip)
     if not backed.any():
         return []
     belief = marginals(graph, potentials)
@@ -227,12 +267,25 @@ def repeated_mentions(text: str, spans: list[Span], potentials: Potentials, sure
     return found
 
 
+def training_field(text: str) -> Field:
+    """The field of a text in which every phone number comes a second time, without
+    its country code.  No pattern labels that form, so from the text as it is the
+    field would learn that it is no personal data."""
+    spans = pattern_spans(text)
+    for kind, start, end in [s for s in spans if KINDS[s[0]] == "phone"]:
+        short = _COUNTRY.sub("", text[start:end])
+        if sum(c.isdecimal() for c in short) >= ALIKE_DIGITS:
+            text += f"\nor {short}"
+            spans.append((kind, len(text) - len(short), len(text)))
+    return token_field(text, spans)
+
+
 def fit_potentials(docs: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> Potentials | None:
     """Fit the field on those of ``labelled_documents`` documents, drawn by a hash of
     id and source, that have a number or ``@``.  None without any."""
     sample = drawn(docs, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns)).filter(
         F.col("text").rlike("@|[0-9]{3}")).select("text")
-    fields = [token_field(row.text, pattern_spans(row.text)) for row in sample.toLocalIterator()]
+    fields = [training_field(row.text) for row in sample.toLocalIterator()]
     return learn_potentials(fields) if any(len(f.tokens) for f in fields) else None
 
 
