@@ -24,7 +24,7 @@ from showroom.llm.scratch import drawn
 from showroom.llm.words import WORD_PATTERN
 
 KINDS = ("email", "ip", "card", "phone")
-LABELLED_DOCUMENTS = 5000
+LABELLED_DOCUMENTS = 2000
 # Numbers are alike from so many common last digits on; no more than MOST_DIGITS are compared.
 ALIKE_DIGITS, MOST_DIGITS = 7, 19
 
@@ -281,10 +281,10 @@ def training_field(text: str) -> Field:
 
 
 def fit_potentials(docs: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> Potentials | None:
-    """Fit the field on those of ``labelled_documents`` documents, drawn by a hash of
-    id and source, that have a number or ``@``.  None without any."""
-    sample = drawn(docs, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns)).filter(
-        F.col("text").rlike("@|[0-9]{3}")).select("text")
+    """Fit the field on at most ``labelled_documents`` of the documents that have a
+    number or ``@``, drawn by a hash of id and source.  None without any."""
+    usable = docs.filter(F.col("text").rlike("@|[0-9]{3}"))
+    sample = drawn(usable, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns)).select("text")
     fields = [training_field(row.text) for row in sample.toLocalIterator()]
     return learn_potentials(fields) if any(len(f.tokens) for f in fields) else None
 

@@ -1,4 +1,4 @@
-from showroom.llm.maintext import extract_main_text, learn_weights, main_text
+from showroom.llm.maintext import extract_main_text, fit_weights, learn_weights, main_text
 
 # A page made up for the test, with all kinds of parts that are no main text.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body>
@@ -27,3 +27,10 @@ def test_odd_pages(spark):
     assert found == [(1, TEXT, len(TEXT)), (1, "", 0), (None, "", 0), (2, "one é\ntwo", 9), (3, "", 0),
                      (4, "no markup at all", 16)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_weights_come_from_rare_labelled_pages(spark):
+    labelled = PAGE % f"<article>{STORY}</article>"
+    rows = [(i, f"https://a.example/{i}", labelled if i == 77 else "<p>plain</p>") for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert fit_weights(pages, labelled_pages=3) == learn_weights([labelled])

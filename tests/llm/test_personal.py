@@ -2,8 +2,8 @@ import hashlib
 import random
 import re
 
-from showroom.llm.personal import (KINDS, learn_potentials, mask_personal_data, passes_luhn, pattern_spans, personal_data,
-                                   repeated_mentions, token_field, training_field)
+from showroom.llm.personal import (KINDS, fit_potentials, learn_potentials, mask_personal_data, passes_luhn,
+                                   pattern_spans, personal_data, repeated_mentions, token_field, training_field)
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -45,7 +45,8 @@ def test_field_adds_repeated_mentions_only():
 
 
 def test_numbers_with_the_same_ending_are_one():
-    texts = [f"Call +1-{i}3-555-{i}26, +1 ({i}7) 555-{i}62 or mail a.b{i}@mail.example.com, part {i}8-551-{i}34, in 20{i} we sold {i}5 cars." for i in range(10, 60)]
+    texts = [f"Call +1-{i}3-555-{i}26, +1 ({i}7) 555-{i}62 or mail a.b{i}@mail.example.com, "
+             f"part {i}8-551-{i}34, in 20{i} we sold {i}5 cars." for i in range(10, 60)]
     potentials = learn_potentials([training_field(t) for t in texts])
     for text, again in (("Call +1-243-555-5526 today. Later dial {} again, part 888-555-1234.", "243-555-5526"),
                         ("Call +1-243-555-5526 today. Later dial {} again in 2020.", "(243) 555-5526"),
@@ -56,6 +57,11 @@ def test_numbers_with_the_same_ending_are_one():
         assert [(KINDS[k], text[a:b]) for k, a, b in added] == [("phone", again)]
 
 
+def test_field_learns_from_rare_usable_documents(documents):
+    rows = [(i, f"Call {PHONE}" if i == 77 else "nothing here", "a") for i in range(300)]
+    assert fit_potentials(documents(rows), labelled_documents=3) is not None
+
+
 def test_report_and_mask(documents):
     rows = [(1, f"é {PHONE}, {CARD}; 10.0.0.1 a@b.co", "a"), (1, None, "a"), (None, "", "a"), (2, "nothing here", None)]
     docs = documents(rows)
