@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,51 @@ class Vocabulary:
         self._starts = np.cumsum(self.sizes) - self.sizes
         self._data = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def joined(self, ids: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[ids]
-        shift = self._starts[ids] - (np.cumsum(sizes) - sizes)
-        return self._data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+    def spell(self, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the next ``counts[i]`` ids, joined, are ``sizes[i]`` bytes of ``data`` from ``starts[i]``."""
+        reached = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        good = np.diff(reached) == sizes
+        ids = ids[np.repeat(good, counts)]
+        unit = np.repeat(np.flatnonzero(good), sizes[good])
+        same = _spans(self._data, self._starts[ids], self.sizes[ids]) == _spans(data, starts[good], sizes[good])
+        good[unit[~same]] = False
+        return good
+
+
+def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Spans of ``data`` after one another."""
+    return data[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
+def _written(a: np.ndarray, b: np.ndarray, is_a: np.ndarray, is_b: np.ndarray, links: np.ndarray) -> list[bytes]:
+    """The groups of each unit as text: ids of A with commas, ``|``, ids of B with
+    commas, ``;``.  ``is_a`` and ``is_b`` tell at each end which tokens end there."""
+    both = is_a & is_b
+    group = np.cumsum(both) - both
+    of_a, of_b = group[is_a], group[is_b]
+    place_a = np.arange(len(a)) + np.searchsorted(of_b, of_a)  # after the B tokens of earlier groups
+    place_b = np.arange(len(b)) + np.searchsorted(of_a, of_b, "right")
+    ids, signs = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[place_a], ids[place_b] = a, b
+    signs[place_a[both[is_a]]], signs[place_b[both[is_b]]] = ord("|"), ord(";")
+    digits = 1 + sum((ids >= 10 ** k).astype(np.int64) for k in range(1, len(str(ids.max(initial=0)))))
+    ends = np.cumsum(digits + 1)
+    text = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
+    text[ends - 1] = signs
+    for k in range(digits.max(initial=0)):  # the k-th digit from the right
+        long = digits > k
+        text[ends[long] - 2 - k] = ids[long] // 10 ** k % 10 + ord("0")
+    # A unit's text ends with the sign of its last B token.
+    tokens = np.cumsum(is_a.astype(np.int64) + is_b)
+    last = np.cumsum(links)
+    stops = np.concatenate([[0], ends])[np.concatenate([[0], tokens])[last]].tolist()
+    raw = text.tobytes()
+    return [raw[s:e] for s, e in zip([0, *stops], stops)]
 
 
 class Aligner:
@@ -67,7 +109,7 @@ class Aligner:
     # First bytes of UTF-8 characters that may be white space or U+2581.
     _UNSURE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
-    def __init__(self, file_a: str, file_b: str, remember: int = 1 << 21):
+    def __init__(self, file_a: str, file_b: str, remember: int = 1 << 22):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -82,34 +124,38 @@ class Aligner:
 
     def _forget(self) -> None:
         self.index: dict[int, int] = {}
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []  # ids of each unit's groups as text
         self.counts = np.zeros((0, 4), np.int64)  # tokens of A, of B, groups, links; groups 0: not reproduced
         self.pairs = np.zeros(0, np.int64)
         self.begins = np.zeros(0, np.int64)
 
-    def _learn(self, keys: list[int], units: list[bytes]) -> None:
-        texts = [u.decode() for u in units]
-        ids_a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        ids_b = self.b.encode([t[1:] for t in texts], num_threads=1)  # adds the space again
-        counts, pairs = np.zeros((len(units), 4), np.int64), []
-        for i, (unit, a, b) in enumerate(zip(units, ids_a, ids_b)):
-            a, b = np.array(a, np.int64), np.array(b, np.int64)
-            text = ""
-            if self.bytes_a.joined(a).tobytes() == unit == self.bytes_b.joined(b).tobytes():
-                ends_a, ends_b = np.cumsum(self.bytes_a.sizes[a]), np.cumsum(self.bytes_b.sizes[b])
-                # Between two neighbouring ends lies the common part of one pair of tokens.
-                ends = np.union1d(ends_a, ends_b)
-                pairs.append(a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)])
-                cuts = np.intersect1d(ends_a, ends_b)
-                to_a, to_b = np.searchsorted(ends_a, cuts, "right").tolist(), np.searchsorted(ends_b, cuts, "right").tolist()
-                name_a, name_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-                text = ";".join(f"{','.join(name_a[p:q])}|{','.join(name_b[r:s])}" for p, q, r, s in zip(
-                    [0, *to_a], to_a, [0, *to_b], to_b))
-                counts[i] = len(a), len(b), len(cuts), len(ends)
-            self.groups.append(text)
+    def _learn(self, keys: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Align the units ``data[starts:ends]``, all in one go."""
+        raw, sizes = data.tobytes(), ends - starts
+        texts = [raw[s:e].decode() for s, e in zip(starts.tolist(), ends.tolist())]
+        a, n_a = _flat([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        b, n_b = _flat(self.b.encode([t[1:] for t in texts], num_threads=1))  # adds the space again
+        good = self.bytes_a.spell(a, n_a, data, starts, sizes) & self.bytes_b.spell(b, n_b, data, starts, sizes)
+        a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
+
+        # All good units after one another: which tokens end at each byte.
+        sizes = sizes * good
+        unit_ends = np.cumsum(sizes)
+        ending = np.zeros(unit_ends[-1] + 1, np.uint8)
+        ending[np.cumsum(self.bytes_a.sizes[a])] = 1
+        ending[np.cumsum(self.bytes_b.sizes[b])] += 2
+        at = np.flatnonzero(ending)
+        is_a, is_b = ending[at] & 1, ending[at] >> 1
+        # Between two neighbouring ends lies the common part of one pair of tokens.
+        pairs = a[np.cumsum(is_a) - is_a] << 32 | b[np.cumsum(is_b) - is_b]
+        cut = at[ending[at] == 3]
+        of_unit = lambda places: np.diff(np.searchsorted(places, unit_ends, "right"), prepend=0)
+        links = of_unit(at)
+        self.groups += _written(a, b, is_a.astype(bool), is_b.astype(bool), links)
         self.index.update(zip(keys, range(len(self.index), len(self.index) + len(keys))))
-        self.begins = np.concatenate([self.begins, len(self.pairs) + np.cumsum(counts[:, 3]) - counts[:, 3]])
-        self.counts, self.pairs = np.concatenate([self.counts, counts]), np.concatenate([self.pairs, *pairs])
+        self.begins = np.concatenate([self.begins, len(self.pairs) + np.cumsum(links) - links])
+        self.counts = np.concatenate([self.counts, np.stack([n_a * good, n_b * good, of_unit(cut), links], axis=1)])
+        self.pairs = np.concatenate([self.pairs, pairs])
 
     def _units(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of each unit of the texts, and each text's first unit."""
@@ -124,8 +170,7 @@ class Aligner:
             self._forget()
         new = [i for i, k in enumerate(keys) if k not in self.index]
         if new:
-            raw = data.tobytes()
-            self._learn([keys[i] for i in new], [raw[s:e] for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            self._learn([keys[i] for i in new], data, starts[at[new]], ends[at[new]])
         return np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))[which], np.searchsorted(starts, offsets)
 
     def align(self, column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +185,7 @@ class Aligner:
         counts = np.add.reduceat(self.counts[units], first[:-1]) * good[:, None]
         chosen, digests = units.tolist(), []
         for start, end, whole in zip(first[:-1].tolist(), first[1:].tolist(), good.tolist()):
-            digests.append(hashlib.sha256(";".join(map(self.groups.__getitem__, chosen[start:end])).encode()).hexdigest() if whole else "")
+            digests.append(hashlib.sha256(b"".join(map(self.groups.__getitem__, chosen[start:end]))[:-1]).hexdigest() if whole else "")
         units, text_of = units[good[text_of]], text_of[good[text_of]]
         sizes = self.counts[units, 3]
         pairs = self.pairs[np.repeat(self.begins[units] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
