@@ -25,15 +25,47 @@ def json_candidate(raw: Column) -> Column:
             .when(braced != F.lit(""), braced))
 
 
+# Plain JSON: Spark's reader would also take single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value other than null.
+
+    The reader stops behind the first value.  In a list, further text is an error unless
+    it closes the list, and in an object unless it closes the object; only a single
+    value passes both."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
+    return F.coalesce((F.size(listed) == 1) & alone["v"].isNotNull(), F.lit(False))
+
+
 def json_object_payload(raw: Column) -> Column:
     """The trimmed candidate text when it parses as one JSON object, else null."""
     candidate = F.regexp_replace(json_candidate(raw), r"^\s+|\s+$", "")
-    # A parser stops behind the first value; as a list, further text is an error
-    # and a further value a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit("]")))
-    only = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant")).startswith("OBJECT") \
-        & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(only, candidate)
+    return F.when(candidate.startswith("{") & is_json(candidate), candidate)
+
+
+def json_table(text: Column) -> Column:
+    """A table written as JSON, as columns (names) and rows (a list of cells each, as
+    text), or null when ``text`` is no table.
+
+    A table is a list whose first element is an object, an object with ``columns`` and a
+    list ``data``, or one with ``schema.fields`` and a list ``rows``; the first form that
+    fits counts.  In a list of objects the first one names the columns.  Cells that are
+    null or missing are null, and so is a row that is no row."""
+    cells = lambda rows: F.transform(rows, lambda row: F.from_json(row, "array<string>", STRICT))
+    objects = F.from_json(text, "array<string>", STRICT)
+    names = F.json_object_keys(F.get(objects, 0))
+    records = F.transform(F.transform(objects, lambda o: F.from_json(o, "map<string,string>", STRICT)),
+                          lambda record: F.transform(names, lambda name: record[name]))
+    parts = F.from_json(text, "columns string, data array<string>, schema struct<fields:string>, rows array<string>", STRICT)
+    listed = F.from_json(text, "columns array<string>, schema struct<fields:array<struct<name:string>>>", STRICT)
+    table = lambda columns, rows: F.struct(F.coalesce(columns, F.array().cast("array<string>")).alias("columns"), rows.alias("rows"))
+    return F.when(is_json(text), F.when(F.regexp_like(text, F.lit(r"^\s*\[\s*\{")), table(names, records))
+                  .when(parts["columns"].isNotNull() & parts["data"].isNotNull(), table(listed["columns"], cells(parts["data"])))
+                  .when(parts["schema"]["fields"].isNotNull() & parts["rows"].isNotNull(),
+                        table(F.transform(listed["schema"]["fields"], lambda f: f["name"]), cells(parts["rows"]))))
 
 
 def json_field(payload: Column, path: str) -> Column:
@@ -45,14 +77,12 @@ def json_text_or_empty(payload: Column, path: str) -> Column:
     return F.coalesce(json_field(payload, path), F.lit(""))
 
 
-def lenient_list(payload: Column, path: str) -> Column:
-    """List of texts at a JSON path.
+def lenient_list(payload: Column, field: str) -> Column:
+    """List of texts in a field of a JSON object.
 
     A JSON array gives its elements as text, a non-empty string a one-element
-    list, and null, missing or '' an empty list.
+    list, also where it looks like an array, and null, missing or '' an empty list.
     """
-    text = json_field(payload, path)
-    as_array = F.from_json(text, "array<string>")
-    return (F.when(text.isNull() | (text == F.lit("")), F.array().cast("array<string>"))
-            .when(text.startswith("[") & as_array.isNotNull(), as_array)
-            .otherwise(F.array(text)))
+    text = json_field(payload, f"$.{field}")
+    as_array = F.from_json(payload, f"`{field}` array<string>")[field]
+    return F.coalesce(as_array, F.when(text != "", F.array(text)), F.array().cast("array<string>"))

@@ -105,6 +105,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "deal_win_scores": scoring.deal_win_scores,
     "ground_truth_set": monitoring.ground_truth_set,
     "agent_tool_usage": agents.agent_tool_usage,
+    "agent_event_fold": agents.agent_event_fold,
+    "agent_contribution": agents.agent_contribution,
+    "tool_output_normalise": agents.tool_output_normalise,
     "settings_listing": catalog.settings_listing,
     "raw_feed_export": catalog.raw_feed_export,
     "table_preview": catalog.table_preview,

@@ -69,7 +69,7 @@ def recommendation_items(parsed: DataFrame, max_items: int | None = None) -> Dat
 
 def insight_view_frame(model_outputs: DataFrame) -> DataFrame:
     latest = latest_parsed(model_outputs, "insight")
-    needs = lenient_list(F.col("payload"), "$.deep_needs")
+    needs = lenient_list(F.col("payload"), "deep_needs")
     urgency = json_text_or_empty(F.col("payload"), "$.purchase_urgency")
     reason = json_text_or_empty(F.col("payload"), "$.urgency_reason")
     view = latest.select(

@@ -232,7 +232,7 @@ def recommendation_prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     profiles = customer_profiles(feeds.opportunities)
     insight = latest_parsed(feeds.model_outputs, "insight").select("customer_id", F.to_json(F.struct(
-        lenient_list(F.col("payload"), "$.deep_needs").alias("needs"),
+        lenient_list(F.col("payload"), "deep_needs").alias("needs"),
         json_text_or_empty(F.col("payload"), "$.summary").alias("summary"))).alias("insight"))
     units = feeds.vehicle_inventory
     line = F.concat_ws(" | ", "vehicle_key", "vehicle_name", "body_type",

@@ -75,10 +75,10 @@ def insights_frame(opportunities: DataFrame, model_outputs: DataFrame) -> DataFr
     return joined.select(
         "customer_id", "contact_name", "sales_rep_name", "sales_rep_email",
         F.when(from_model, F.lit("model")).otherwise(F.lit("template")).alias("source"),
-        pick(lenient_list(p, "$.deep_needs"), F.array_compact(F.array(
+        pick(lenient_list(p, "deep_needs"), F.array_compact(F.array(
             fact("Asked for: %s", "preferences"), fact("Seats for a household of %s", "family_size"),
             fact("Replaces a car with %s km on the clock", "current_mileage")))).alias("deep_needs"),
-        pick(lenient_list(p, "$.purchase_signals"), F.array_compact(F.array(
+        pick(lenient_list(p, "purchase_signals"), F.array_compact(F.array(
             budget, fact("Deal stage: %s", "stage"), fact("Came in through: %s", "lead_source")))).alias("purchase_signals"),
         pick(json_text_or_empty(p, "$.decision_key"), budget).alias("decision_key"),
         pick(F.coalesce(first_given(json_field(p, "$.purchase_urgency")), F.lit("medium")),
@@ -90,7 +90,7 @@ def insights_frame(opportunities: DataFrame, model_outputs: DataFrame) -> DataFr
         pick(json_text_or_empty(p, "$.channel_insights.line"), unread).alias("channel_insight_line"),
         pick(json_text_or_empty(p, "$.channel_insights.callcenter"), unread).alias("channel_insight_cc"),
         pick(json_text_or_empty(p, "$.channel_insights.web"), unread).alias("channel_insight_web"),
-        pick(lenient_list(p, "$.key_quotes"), F.array().cast("array<string>")).alias("key_quotes"),
+        pick(lenient_list(p, "key_quotes"), F.array().cast("array<string>")).alias("key_quotes"),
         pick(json_text_or_empty(p, "$.summary"), F.concat_ws(
             ", ", first_given("occupation"), first_given("city"), budget)).alias("summary"))
 

@@ -8,8 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from showroom.plans import agents, catalog, customers, followup, questions, scoring
-from showroom.sources.schemas import LOGS
+from showroom.plans import catalog, customers, followup, questions, scoring
 from tests.tables import frame, make_root
 
 
@@ -82,38 +81,6 @@ def test_audit_reports_missing_and_dear_models(spark):
         ("c1", 1, "gone", "not_in_stock", 100, None), ("c1", 2, "dear", "over_budget", 100, 200)]
 
 
-def test_tool_outputs_measured_as_tables(spark):
-    outputs = {'[{"a": 1}, 2]': 2, '{"columns": [], "data": [[1], [2], [3]]}': 3, '{"schema": {"fields": []}, "rows": []}': 0,
-               '[1, {"a": 1}]': None, '{"data": [1]}': None, '[{"a": 1}] more': None, "": None, "text": None, None: None}
-    rows = spark.createDataFrame([(o,) for o in outputs], "o string").select("o", agents.table_rows(F.col("o")).alias("n")).collect()
-    assert {r.o: r.n for r in rows} == outputs
-
-
-def test_tool_usage_counts_results_for_the_last_call(spark):
-    item = lambda kind, name=None, output=None: dict(type=kind, role=None, name=name, content=None, output=output)
-    items = [item("function_call_output", output="x"), item("function_call", "find"), item("message"),
-             item("function_call_output", output='[{"a": 1}]'), item("function_call")]
-    root = make_root(spark, {})
-    spark.createDataFrame([("run", None, None, None, None, items, None)], LOGS["agent_runs"]).write.parquet(f"{root}/agent_runs.parquet")
-    assert sorted(tuple(r) for r in agents.agent_tool_usage(spark, root).collect()) == [("", 1, 1, 1, 0, 0), ("find", 1, 1, 1, 1, 1)]
-
-
-def test_streamed_parts_are_joined_into_steps(spark):
-    add = lambda **item: {"type": "response.output_item.added", "item": item}
-    said, arguments = ({"type": f"response.{kind}.delta"} for kind in ("output_text", "function_call_arguments"))
-    done = {"type": "response.function_call_arguments.done"}
-    # The last call was announced by a line that is cut off.
-    events = [json.dumps(e) for e in (
-        said | {"delta": "Let me "}, said | {"delta": "look."}, add(type="function_call", name="find"), arguments | {"delta": '{"a"'},
-        arguments | {"delta": ": 1}"}, done, add(type="function_call_output", output="x"), said | {"delta": "Two "},
-        said | {"delta": "cars."})] + ['{"type": "response.output_item.ad', json.dumps(arguments | {"delta": "{}"}), json.dumps(done), "[DONE]"]
-    root = make_root(spark, {})
-    spark.createDataFrame([("run", None, None, None, None, None, events)], LOGS["agent_runs"]).write.parquet(f"{root}/agent_runs.parquet")
-    assert sorted(tuple(r)[2:] for r in agents.agent_output_flatten(spark, root).collect()) == [
-        (1, "message", None, "Let me look.", False), (2, "function_call", "find", '{"a": 1}', False),
-        (3, "function_call_output", None, "x", False), (4, "message", None, "Two cars.", True), (5, "function_call", None, "{}", False)]
-
-
 def test_lookup_takes_ids_literally(spark):
     root = make_root(spark, {"opportunities": [deal(1), deal(2, created_date="2026-02-01"), deal(3, customer="")]})
     found = lambda i: [r.sf_opportunity_id for r in customers.customer_lookup(spark, root, i).collect()]

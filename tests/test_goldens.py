@@ -155,7 +155,7 @@ def test_json_payload_extraction_and_lenient_lists(spark):
              '{"a": null, "b": ""}']
     df = spark.createDataFrame([(t,) for t in texts], "raw string").select(
         json_object_payload(F.col("raw")).alias("p"))
-    df = df.select("p", lenient_list(F.col("p"), "$.a").alias("a"), lenient_list(F.col("p"), "$.b").alias("b"))
+    df = df.select("p", lenient_list(F.col("p"), "a").alias("a"), lenient_list(F.col("p"), "b").alias("b"))
     got = [(r.p, r.a, r.b) for r in df.collect()]
     assert got[0] == ('{"a": ["x"]}', ["x"], [])
     assert got[1] == ('{"a": "one"}', ["one"], [])
