@@ -33,56 +33,47 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
 
     customers = store.publish(
         silver.customers_frame(bz["bz_opportunities"]), "sv_customers",
-        comment="Typed customers, one row per CRM opportunity", column_comments=silver.CUSTOMER_COMMENTS,
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_customers")])
-    rejects = store.publish(silver.customer_date_rejects(bz["bz_opportunities"]), "sv_customer_date_rejects",
-                            comment="Opportunity dates that did not parse, with the raw text")
+    rejects = store.publish(silver.customer_date_rejects(bz["bz_opportunities"]), "sv_customer_date_rejects")
     interactions = store.publish(
         silver.interactions_frame(bz["bz_opportunities"], bz["bz_visit_transcripts"], bz["bz_chat_messages"],
                                   bz["bz_call_logs"]), "sv_interactions",
-        comment="Visits, chat conversations and calls as one interaction history",
         checks=[quality.primary_key_check(["interaction_id"], "sv_interactions")])
     behavior = store.publish(
         silver.web_behavior_frame(bz["bz_web_events"]), "sv_web_browsing_behavior",
-        comment="Web browsing summary per opportunity",
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_web_browsing_behavior")])
     # Unknown opportunities are kept and reported, not fatal (feeds reference
     # deals that are not in the CRM extract yet).
     interaction_errors = store.publish(
         quality.reference_violations(interactions, "sf_opportunity_id", customers, "sf_opportunity_id",
                                      "sv_interactions", "interaction_id"),
-        "sv_interaction_reference_errors", comment="Interactions whose opportunity is not in the customers table")
+        "sv_interaction_reference_errors")
     behavior_errors = store.publish(
         quality.reference_violations(behavior, "sf_opportunity_id", customers, "sf_opportunity_id",
                                      "sv_web_browsing_behavior", "sf_opportunity_id"),
-        "sv_web_behavior_reference_errors",
-        comment="Browsing summaries whose opportunity is not in the customers table")
+        "sv_web_behavior_reference_errors")
     stores_raw = feeds.stores
     quality.require_none(quality.unique_violations(stores_raw, "store_name", "stores"), "unique store_name")
     sales = store.publish(
         silver.sales_facts_frame(feeds.sales_results, stores_raw), "sv_sales_results",
-        comment="Sales ledger with store location",
         checks=[quality.primary_key_check(["sale_id"], "sv_sales_results")])
     inventory_raw = feeds.vehicle_inventory
     quality.require_none(quality.key_gate_violations(inventory_raw, ["vehicle_id"], "vehicle_inventory")
                          .unionByName(quality.key_gate_violations(stores_raw, ["store_id"], "stores")),
                          "master keys")
-    inventory = store.publish(inventory_raw, "sv_vehicle_inventory", comment="Stock units for sale")
-    stores = store.publish(stores_raw, "sv_stores", comment="Store master")
+    inventory = store.publish(inventory_raw, "sv_vehicle_inventory")
+    stores = store.publish(stores_raw, "sv_stores")
 
     insights_src = gold.insights_frame(bz["bz_opportunities"], feeds.model_outputs).withColumn(
         "processed_at", F.lit(stamp).cast("timestamp"))
     recs_src = gold.recommendations_frame(bz["bz_opportunities"], inventory, feeds.model_outputs).withColumn(
         "generated_at", F.lit(stamp).cast("timestamp"))
     results = []
-    for name, src, keys, text in (
-            ("gd_customer_insights", insights_src, ["customer_id"], "Customer insights"),
-            ("gd_recommendations", recs_src, ["customer_id", "rank"], "Top three recommendations")):
+    for name, src, keys in (("gd_customer_insights", insights_src, ["customer_id"]),
+                            ("gd_recommendations", recs_src, ["customer_id", "rank"])):
         target = store.read(name) if store.exists(name) else None
-        results.append((name, store.publish(upsert(target, src, keys), name, comment=text,
-                                            checks=[quality.primary_key_check(keys, name)])))
-    funnel = store.publish(gold.store_daily_activity_frame(sales, stores), "gd_store_daily_activity",
-                           comment="Store-by-day funnel per vehicle category")
+        results.append((name, store.publish(upsert(target, src, keys), name, checks=[quality.primary_key_check(keys, name)])))
+    funnel = store.publish(gold.store_daily_activity_frame(sales, stores), "gd_store_daily_activity")
 
     tables = written + [("sv_customers", customers), ("sv_customer_date_rejects", rejects),
                         ("sv_interactions", interactions),

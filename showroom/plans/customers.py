@@ -104,14 +104,16 @@ def my_customers(spark: SparkSession, root: str, me: str | None = None) -> DataF
                        "budget_max", "last_activity_date", rep_name.alias("rep_name"))
 
 
-def latest_interaction_per_customer(spark: SparkSession, root: str) -> DataFrame:
+def latest_contacts(interactions: DataFrame) -> DataFrame:
     """Each customer's most recent interaction (undated ones only when nothing is dated)."""
-    inter = interactions_from(Feeds(spark, root)).filter(F.col("customer_id").isNotNull())
-    picked = latest_per_key(inter.select("customer_id", "interaction_id", "interaction_type",
-                                         "interaction_date", "content"),
-                            ["customer_id"],
-                            [F.col("interaction_date").isNotNull(), "interaction_date", "interaction_id"])
-    return picked
+    inter = interactions.filter(F.col("customer_id").isNotNull())
+    return latest_per_key(inter.select("customer_id", "interaction_id", "interaction_type", "interaction_date", "content"),
+                          ["customer_id"], [F.col("interaction_date").isNotNull(), "interaction_date", "interaction_id"])
+
+
+def latest_interaction_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent visit, chat or call of every customer."""
+    return latest_contacts(interactions_from(Feeds(spark, root)))
 
 
 def interaction_timeline_with_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +307,8 @@ def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids
     For the given customers (default: every customer with a parseable answer):
     the answer's items are kept when a stock unit of the vehicle is priced within the
     customer's budget band, they are stamped with the customer's latest contact, and the
-    customer's whole set in ``customer_recommendations`` is replaced in one write.
+    customer's whole set in ``customer_recommendations`` is replaced in one write.  Items
+    of an answer that repeats a rank are numbered in list order.
     """
     store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
@@ -317,10 +320,11 @@ def customer_recommendation_refresh(spark: SparkSession, root: str, customer_ids
         "customer_id", F.coalesce(first_given("budget_min"), F.lit(0)).alias("low"),
         F.coalesce(first_given("budget_max"), F.lit(defaults.NO_UPPER_BUDGET)).alias("high"))
     units = feeds.vehicle_inventory.select("vehicle_key", "price").distinct()
-    contact = latest_interaction_per_customer(spark, root).select(
+    contact = latest_contacts(interactions_from(feeds).join(asked, "customer_id", "left_semi")).select(
         "customer_id", F.col("interaction_id").alias("based_on_interaction"),
         F.col("interaction_date").alias("based_on_date"))
-    items = recommendation_items(answers).join(bands, "customer_id")
+    items = recommendation_items(answers).withColumn("rank", F.when(F.col("ranks_repeat"), F.col("item_no")).otherwise(F.col("rank")))
+    items = items.join(bands, "customer_id")
     items = items.join(units, (items["vehicle_key"] == units["vehicle_key"]) & units["price"].between(
         items["low"], items["high"]), "left_semi")
     new_sets = items.join(contact, "customer_id", "left").select(

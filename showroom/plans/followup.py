@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import iso_local_timestamp, month_start, non_blank
+from showroom.functions.columns import iso_local_timestamp, month_start, non_blank, utc_date
 from showroom.plans.questions import deals_without_followup
 from showroom.sources.raw import Feeds
 
@@ -58,6 +58,6 @@ def rep_response_time(spark: SparkSession, root: str) -> DataFrame:
     asked = _timed_messages(feeds).withColumn("reply", reply).filter(F.col("sender") == "customer")
     reps = feeds.opportunities.groupBy("sf_opportunity_id").agg(F.max("sales_rep_id").alias("sales_rep_id"))
     seconds = F.unix_micros("reply") / 1e6 - F.unix_micros("at") / 1e6
-    return asked.join(reps, "sf_opportunity_id").groupBy("sales_rep_id", month_start("at").alias("month")).agg(
+    return asked.join(reps, "sf_opportunity_id").groupBy("sales_rep_id", month_start(utc_date("at")).alias("month")).agg(
         (F.median(seconds) / 3600).alias("median_hours"), F.count("reply").alias("answered"),
         F.count_if(F.col("reply").isNull()).alias("unanswered"))

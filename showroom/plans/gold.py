@@ -109,9 +109,6 @@ def gold_customer_insights(spark: SparkSession, root: str, store: TableStore | N
     # Target keys are unique, so a repeated key in the merged table means the
     # source repeated it: the check on the written version stops publication.
     published = store.publish(merged, "gd_customer_insights",
-                              comment="Customer insights, one row per customer",
-                              column_comments={"source": "model or template",
-                                               "processed_at": "run that wrote the row"},
                               checks=[primary_key_check(["customer_id"], "gd_customer_insights")])
     return published.select(*INSIGHT_COLUMNS)
 
@@ -202,9 +199,6 @@ def gold_recommendations(spark: SparkSession, root: str, store: TableStore | Non
     target = store.read("gd_recommendations") if store.exists("gd_recommendations") else None
     merged = upsert(target, source, ["customer_id", "rank"])
     published = store.publish(merged, "gd_recommendations",
-                              comment="Top three vehicle recommendations per customer",
-                              column_comments={"is_fallback": "cheapest units offered because none fit",
-                                               "generated_at": "run that wrote the row"},
                               checks=[primary_key_check(["customer_id", "rank"], "gd_recommendations")])
     return published.select(*RECOMMENDATION_COLUMNS)
 
@@ -236,7 +230,4 @@ def gold_store_daily_activity(spark: SparkSession, root: str, store: TableStore
     store = store or TableStore.for_root(spark, root)
     feeds = Feeds(spark, root)
     return store.publish(store_daily_activity_frame(feeds.sales_results, feeds.stores),
-                         "gd_store_daily_activity",
-                         comment="Store-by-day funnel per vehicle category",
-                         column_comments={"test_drives": "floor(inquiries * 0.7)",
-                                          "quotes_sent": "floor(inquiries * 0.5)"})
+                         "gd_store_daily_activity")

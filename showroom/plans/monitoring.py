@@ -26,9 +26,9 @@ def latest_evaluations_frame(evaluations: DataFrame) -> DataFrame:
                           ["evaluated_at", "rating", "feedback", "ground_truth", "evaluator"])
 
 
-def append_new_rows(log: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Keyed append: add the rows not already in the log (whole-row identity,
-    nulls equal), so re-submitting the same batch changes nothing."""
+def new_rows(log: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Rows not already in the log (whole-row identity, nulls equal), each once, so
+    that submitting the same batch again adds nothing."""
     fresh = rows.distinct()
     if log is None:
         return fresh
@@ -36,7 +36,7 @@ def append_new_rows(log: DataFrame | None, rows: DataFrame) -> DataFrame:
     for c in rows.columns:
         cond = fresh[c].eqNullSafe(log[c])
         same = cond if same is None else same & cond
-    return log.unionByName(fresh.join(log, same, "left_anti"))
+    return fresh.join(log, same, "left_anti")
 
 
 def latest_evaluation(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -44,9 +44,8 @@ def latest_evaluation(spark: SparkSession, root: str, store: TableStore | None =
     store = store or TableStore.for_root(spark, root)
     incoming = Feeds(spark, root).human_evaluations.select(*EVALUATION_COLUMNS)
     log = store.read("human_evaluation_log") if store.exists("human_evaluation_log") else None
-    published = store.publish(append_new_rows(log, incoming), "human_evaluation_log",
-                              comment="Append-only log of human evaluations")
-    return latest_evaluations_frame(published)
+    return latest_evaluations_frame(store.append(new_rows(log, incoming), "human_evaluation_log",
+                                                 comment="Append-only log of human evaluations"))
 
 
 def merged_logs(quality_logs: DataFrame, evaluations: DataFrame) -> DataFrame:
@@ -316,12 +315,24 @@ def span_depths() -> Column:
 
     Every span points to its parent's place, a root to its own.  Following all
     pointers at once doubles the distance covered, so a chain of a thousand spans
-    takes ten steps, and everything stays within the trace's own row."""
-    ids = F.transform("spans", lambda s: s["span_id"])
-    parent = F.transform("spans", lambda s, i: F.when(
-        F.size(F.filter(ids, lambda x: x.eqNullSafe(s["span_id"]))) > 1, F.lit(-2))
-        .when(F.coalesce(F.array_contains(ids, s["parent_span_id"]), F.lit(False)),
-              F.array_position(ids, s["parent_span_id"]).cast("int") - 1).otherwise(-1))
+    takes ten steps.  Parents are searched in the sorted ids, so a trace of many spans
+    takes little more time than its share, and everything stays within its own row."""
+    key = lambda name: F.concat(F.lit("="), name)
+    by_id = F.array_sort(F.transform("spans", lambda s, i: F.struct(F.coalesce(key(s["span_id"]), F.lit("")).alias("id"), i.alias("at"))))
+    halves = F.filter(F.array(*(F.lit(1 << k) for k in range(30, -1, -1))), lambda step: step <= F.size("spans"))
+
+    def parents(tree: Column) -> Column:
+        ids = tree["ids"]
+        repeated = F.array_sort(F.transform(ids, lambda x, i: F.struct(x["at"].alias("at"), F.coalesce(
+            (x["id"] == F.get(ids, i - 1)["id"]) | (x["id"] == F.get(ids, i + 1)["id"]), F.lit(False)).alias("is"))))
+        # The last id up to the parent's in order, found by halving steps.
+        above = F.transform("spans", lambda s: F.struct(key(s["parent_span_id"]).alias("id"), F.when(
+            s["parent_span_id"].isNotNull(), F.aggregate(tree["halves"], F.lit(-1), lambda at, step: F.when(
+                F.get(ids, at + step)["id"] <= key(s["parent_span_id"]), at + step).otherwise(at))).alias("at")))
+        return F.zip_with(repeated, above, lambda r, p: F.when(r["is"], -2).when(
+            F.get(ids, p["at"])["id"] == p["id"], F.get(ids, p["at"])["at"]).otherwise(-1))
+
+    parent = F.transform(F.array(F.struct(by_id.alias("ids"), halves.alias("halves"))), parents)[0]
 
     def depths(parent: Column) -> Column:
         start = F.struct(F.transform(parent, lambda p, i: F.when(p >= 0, p).otherwise(i)).alias("to"),

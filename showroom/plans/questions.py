@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom import defaults
-from showroom.functions.columns import customer_budget, iso_local_timestamp, maker_of, month_start, non_blank, pct
+from showroom.functions.columns import customer_budget, iso_local_timestamp, maker_of, month_start, non_blank, pct, utc_date
+from showroom.operators.ranking import numbered
 from showroom.plans.gold import customer_profiles, recommendations_frame, store_daily_activity_frame
 from showroom.plans.reports import sales_before
 from showroom.plans.silver import customers_frame, interactions_from, unique_events
@@ -221,9 +222,8 @@ def body_type_stock_for_customer(spark: SparkSession, root: str,
     fit = feeds.vehicle_inventory.filter(
         (F.col("body_type") == F.lit(body_type)) & F.col("price").isNotNull()
         & (budget > 0) & (F.col("price") <= budget))
-    order = Window.orderBy(F.col("price").desc(), F.col("vehicle_id"))
-    return fit.select(F.row_number().over(order).cast("int").alias("rank"),
-                      "vehicle_id", "vehicle_key", "vehicle_name", "price")
+    return numbered(fit, [F.col("price").desc(), "vehicle_id"], name="before").select(
+        (F.col("before") + 1).cast("int").alias("rank"), "vehicle_id", "vehicle_key", "vehicle_name", "price")
 
 
 # ---------------------------------------------------------------- customer questions
@@ -314,7 +314,7 @@ def stale_stock_report(spark: SparkSession, root: str, as_of: _dt.date = default
         (F.col("arrived_date").isNull() | (F.col("arrived_date") <= F.lit(as_of)))
         & (F.col("left_date").isNull() | (F.col("left_date") > F.lit(as_of))))
     viewed = feeds.web_events.filter(F.col("event_type") == "view").select(
-        "vehicle_key", F.to_date(iso_local_timestamp("event_timestamp")).alias("day"))
+        "vehicle_key", utc_date(iso_local_timestamp("event_timestamp")).alias("day"))
     sold = feeds.sales_results.filter(F.col("outcome") == "won").select("vehicle_key", F.col("sale_date").alias("day"))
     active = viewed.union(sold).filter((F.col("day") >= F.lit(since)) & (F.col("day") < F.lit(as_of))).select("vehicle_key").distinct()
     return stock.join(active, "vehicle_key", "left_anti").select(

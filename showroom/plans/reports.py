@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from showroom import defaults
 from showroom.functions.columns import month_start, non_blank, pct, ratio
+from showroom.operators.ranking import numbered
 from showroom.sources.raw import Feeds
 from showroom.session import materialize
 from showroom.sources.tables import TableStore
@@ -198,7 +199,7 @@ def roster_frame(sales: DataFrame) -> DataFrame:
     reps = (sales.filter(F.col("sales_rep_email").isNotNull())
             .groupBy(F.col("sales_rep_email").alias("rep_id"))
             .agg(F.max("sales_rep_name").alias("rep_name")))
-    ordered = reps.withColumn("sort_order", F.row_number().over(Window.orderBy("rep_name", "rep_id")))
+    ordered = numbered(reps, ["rep_name", "rep_id"], name="before").withColumn("sort_order", F.col("before") + 1)
     everyone = reps.sparkSession.createDataFrame([(ALL, ALL, 0)], "rep_id string, rep_name string, sort_order int")
     return everyone.unionByName(ordered.select("rep_id", "rep_name", F.col("sort_order").cast("int")))
 

@@ -48,26 +48,14 @@ def customer_date_rejects(opportunities: DataFrame) -> DataFrame:
     return unpivoted.filter(non_blank("raw_value") & iso_date("raw_value").isNull())
 
 
-CUSTOMER_COMMENTS = {
-    "sf_opportunity_id": "CRM deal id (primary key)",
-    "customer_id": "customer id; one customer can own several deals",
-    "budget_max": "upper budget in yen",
-    "created_date": "deal creation date; null when the raw text was empty or impossible",
-    "stage": "lead, contacted, visit_scheduled, test_drive, negotiation, won or lost",
-}
-
-
 def silver_customers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_customers`` (primary key checked) and ``sv_customer_date_rejects``."""
     store = store or TableStore.for_root(spark, root)
     opps = Feeds(spark, root).opportunities
     published = store.publish(
         customers_frame(opps), "sv_customers",
-        comment="Typed customers, one row per CRM opportunity",
-        column_comments=CUSTOMER_COMMENTS,
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_customers")])
-    store.publish(customer_date_rejects(opps), "sv_customer_date_rejects",
-                  comment="Opportunity dates that did not parse, with the raw text")
+    store.publish(customer_date_rejects(opps), "sv_customer_date_rejects")
     return published
 
 
@@ -136,16 +124,11 @@ def silver_interactions(spark: SparkSession, root: str, store: TableStore | None
     frame = interactions_from(feeds)
     published = store.publish(
         frame, "sv_interactions",
-        comment="Visits, chat conversations and calls as one interaction history",
-        column_comments={"interaction_id": "transcript, conversation or call id (primary key)",
-                         "customer_id": "customer of the opportunity; null when unknown",
-                         "duration_minutes": "visit minutes, or call seconds as whole minutes"},
         checks=[quality.primary_key_check(["interaction_id"], "sv_interactions")])
     errors = quality.reference_violations(
         published, "sf_opportunity_id", feeds.opportunities, "sf_opportunity_id",
         "sv_interactions", "interaction_id")
-    store.publish(errors, "sv_interaction_reference_errors",
-                  comment="Interactions whose opportunity is not in the customers table")
+    store.publish(errors, "sv_interaction_reference_errors")
     return published
 
 
@@ -224,14 +207,11 @@ def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None
     feeds = Feeds(spark, root)
     published = store.publish(
         web_behavior_frame(feeds.web_events), "sv_web_browsing_behavior",
-        comment="Web browsing summary per opportunity",
-        column_comments={"primary_device": "most frequent device, ties to the smallest name"},
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_web_browsing_behavior")])
     errors = quality.reference_violations(
         published, "sf_opportunity_id", feeds.opportunities, "sf_opportunity_id",
         "sv_web_browsing_behavior", "sf_opportunity_id")
-    store.publish(errors, "sv_web_behavior_reference_errors",
-                  comment="Browsing summaries whose opportunity is not in the customers table")
+    store.publish(errors, "sv_web_behavior_reference_errors")
     return published
 
 
@@ -253,22 +233,9 @@ def silver_sales_facts(spark: SparkSession, root: str, store: TableStore | None
                          "unique store_name of stores")
     return store.publish(
         sales_facts_frame(feeds.sales_results, stores), "sv_sales_results",
-        comment="Sales ledger, one row per deal outcome, with store location",
-        column_comments={"sale_price": "yen; 0 unless won", "outcome": "won, lost or in_progress"},
         checks=[quality.primary_key_check(["sale_id"], "sv_sales_results")])
 
 
-MASTER_COMMENTS = {
-    "vehicle_id": "stock unit (primary key)", "vehicle_key": "vehicle model; several units can share it",
-    "vehicle_name": "maker and model name", "body_type": "kind of body, such as SUV or sedan", "model_year": "year built",
-    "mileage_km": "kilometres driven", "price": "yen; null when not priced yet", "fuel_type": "fuel or drive",
-    "image_path": "picture of the unit", "description": "sales text",
-    "store_id": "store (primary key)", "store_name": "store name, unique; the sales ledger refers to it",
-    "region": "sales region", "prefecture": "prefecture of the store", "city": "city of the store",
-    "latitude": "degrees north", "longitude": "degrees east",
-}
-
-
 def silver_masters(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Publish ``sv_vehicle_inventory`` and ``sv_stores`` after their key checks.
 
@@ -282,8 +249,7 @@ def silver_masters(spark: SparkSession, root: str, store: TableStore | None = No
                          .unionByName(quality.unique_violations(stores, "store_name", "stores")),
                          "master keys")
     counts = []
-    for frame, name, text in ((inventory, "sv_vehicle_inventory", "Stock units for sale"),
-                              (stores, "sv_stores", "Store master")):
-        published = store.publish(frame, name, comment=text, column_comments=MASTER_COMMENTS)
+    for frame, name in ((inventory, "sv_vehicle_inventory"), (stores, "sv_stores")):
+        published = store.publish(frame, name)
         counts.append((name, published.count()))
     return spark.createDataFrame(counts, "table string, row_count bigint")

@@ -37,6 +37,6 @@ def bronze_incremental_ingest(spark: SparkSession, root: str, store: TableStore
     stored = T.StructType(WEB_EVENTS.fields + [T.StructField("_ingested_at", T.TimestampType())])
     appended = spark.read.schema(stored).parquet(sink)
     if not appended.isEmpty():
-        store.point("bz_web_events", sink, comment="Website tracking events as delivered",
+        store.point("bz_web_events", [sink], comment="Website tracking events as delivered",
                     column_comments={"_ingested_at": "time of the append"})
     return appended.drop("_ingested_at")

@@ -8,7 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from showroom.plans import catalog, customers, followup, questions, scoring
+from showroom.plans import catalog, customers, followup, monitoring, questions, scoring
+from showroom.sources.schemas import LOGS
+from showroom.sources.tables import TableStore
 from tests.tables import frame, make_root
 
 
@@ -31,6 +33,54 @@ def test_response_time_takes_the_next_staff_message(spark):
     assert rows == [("r1", dt.date(2026, 1, 1), 1.75, 2, 0), ("r1", dt.date(2026, 2, 1), None, 0, 1)]
 
 
+@pytest.fixture
+def in_tokyo(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_days_and_months_do_not_follow_the_session_zone(spark, in_tokyo):
+    sold = dict(outcome="won", vehicle_key="sold", sale_date=dt.date(2026, 4, 19))
+    views = [dict(event_id=i, event_type="view", vehicle_key=k, event_timestamp=t) for i, (k, t) in enumerate([
+        ("first", "2026-01-20T00:00:00"), ("last", "2026-04-19T23:30:00"), ("early", "2026-01-19T23:30:00"), ("late", "2026-04-20T00:00:00"),
+        ("none", "")])]
+    root = make_root(spark, {"opportunities": [deal(1)], "web_events": views, "sales_results": [sold], "chat_messages": [
+        message(1, "customer", "2026-01-31T23:00:00"), message(2, "staff", "2026-02-01T01:00:00")]})
+    assert [tuple(r) for r in followup.rep_response_time(spark, root).collect()] == [("r1", dt.date(2026, 1, 1), 2.0, 1, 0)]
+    day = dt.date(2026, 4, 10)
+    units = [(k, k, k, "s", "auction", day, None) for k in ("first", "last", "early", "late", "none", "sold")]
+    units += [("gone", "x", "x", "s", "auction", day, dt.date(2026, 4, 20)), ("coming", "x", "x", "s", "auction", dt.date(2026, 4, 21), None),
+              ("unknown", "x", "x", "s", "auction", None, dt.date(2026, 4, 21))]
+    spark.createDataFrame(units, LOGS["stock_arrivals"]).write.parquet(f"{root}/stock_arrivals.parquet")
+    assert {r.vehicle_id: r.days_in_stock for r in questions.stale_stock_report(spark, root).collect()} == {
+        "early": 10, "late": 10, "none": 10, "unknown": None}
+
+
+def test_refresh_numbers_items_that_share_a_rank(spark):
+    items = [dict(rank=1, vehicle_key=k) for k in ("a", "b")]
+    root = make_root(spark, {
+        "opportunities": [deal(1)], "vehicle_inventory": [dict(vehicle_id=k, vehicle_key=k, price=5) for k in ("a", "b")],
+        "model_outputs": [dict(output_id="a", customer_id="c1", kind="recommendation", generated_at=dt.datetime(2026, 1, 1),
+                               raw_text=json.dumps({"recommendations": items}))]})
+    assert sorted((r.rank, r.vehicle_key) for r in customers.customer_recommendation_refresh(spark, root).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_reference_answers_come_from_the_latest_review(spark):
+    log = lambda i, embedded=None: dict(id=f"l{i}", trace_id=f"t{i}", question=f"q{i}", answer="a", human_evaluation=embedded and dict(ground_truth=embedded))
+    review = lambda i, truth, day: dict(trace_id=f"t{i}", ground_truth=truth, evaluated_at=dt.datetime(2026, 1, day))
+    root = make_root(spark, {"quality_logs": [log(1), log(2), log(3, "embedded"), log(4), log(5, "old")], "human_evaluations": [
+        review(1, "first", 1), review(1, "second", 2), review(2, "", 1), review(5, None, 3)]})
+    assert {r.id: r.expected for r in monitoring.ground_truth_set(spark, root).collect()} == {"l1": "second", "l3": "embedded"}
+
+
+def test_settings_are_listed_by_key(spark):
+    store = TableStore(spark, database="settings_test")
+    rows = [tuple(r) for r in catalog.settings_listing(spark, make_root(spark, {}), store).collect()]
+    assert rows == sorted(rows) and len(rows) > 3 and all(key and value for key, value, _ in rows)
+    assert [r.key for r in catalog.read_settings(store, [rows[1][0], "unknown"]).collect()] == [rows[1][0]]
+
+
 def test_daily_digest_counts_what_waits(spark):
     sale = dict(sales_rep_email="r1@x.example", outcome="won", sale_price=5)
     root = make_root(spark, {

@@ -4,7 +4,8 @@ previous version, upserts and rebuilds are repeatable."""
 import pytest
 
 from showroom.operators.quality import primary_key_check
-from showroom.plans import build, silver
+from showroom.plans import build, catalog, monitoring, silver
+from showroom.sources import tables
 from showroom.sources.tables import CheckFailed, TableStore
 from tests.conftest import sample
 from tests.tables import make_root
@@ -45,6 +46,8 @@ def test_lakehouse_build_is_repeatable(spark):
     assert first["bz_web_events"] == spark.read.parquet(f"{sample('sf0.001')}/web_events.parquet").count()
     for table in ("sv_customers", "gd_customer_insights", "gd_recommendations", "gd_store_daily_activity"):
         assert first[table] > 0
+    notes = {c.name: c.description for c in spark.catalog.listColumns("build_test.sv_stores")}
+    assert notes["store_id"] == "store (primary key)" and all(notes.values())
     insights = store.read("gd_customer_insights").drop("processed_at")
     assert insights.count() == insights.select("customer_id").distinct().count()
 
@@ -53,7 +56,6 @@ def test_bronze_ingest_fails_on_schema_mismatch_and_keeps_tables(spark):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from showroom.plans import catalog
     from showroom.sources.raw import SchemaMismatch
     store = TableStore(spark, database="bronze_schema_test")
     root = make_root(spark, {"call_logs": [dict(call_id="c1", sf_opportunity_id="o1", call_date="2026-01-01",
@@ -66,3 +68,36 @@ def test_bronze_ingest_fails_on_schema_mismatch_and_keeps_tables(spark):
     with pytest.raises(SchemaMismatch):
         catalog.bronze_ingest(spark, root, store=store)
     assert [r.call_id for r in store.read("bz_call_logs").collect()] == ["c1"]
+
+
+def test_append_writes_only_new_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
+    store = TableStore(spark, database="append_test")
+    rows = lambda *numbers: spark.createDataFrame([(n, "x") for n in numbers], "n long, v string")
+    held = []
+    for n in range(5):
+        store.append(rows(n), "log", comment="numbers")
+        assert sorted(r.n for r in store.read("log").collect()) == list(range(n + 1))
+        assert set(held) <= set(store.folders("log")) or len(store.folders("log")) == 1
+        held = store.folders("log")
+        store.append(rows(), "log")
+        assert store.folders("log") == held
+    assert len(held) == 2  # the fourth append put all rows together
+
+
+def test_evaluations_sent_again_add_nothing(spark):
+    store = TableStore(spark, database="evaluation_test")
+    first = monitoring.latest_evaluation(spark, sample("sf0.001"), store=store).count()
+    held = store.folders("human_evaluation_log")
+    assert monitoring.latest_evaluation(spark, sample("sf0.001"), store=store).count() == first > 0
+    assert store.folders("human_evaluation_log") == held
+
+
+def test_exported_folders_can_be_read_alone(spark):
+    store = TableStore(spark, database="export_test")
+    for _ in range(2):
+        catalog.raw_feed_export(spark, sample("sf0.001"), store=store)
+        (folder,) = store.folders("call_logs")
+        assert folder.endswith("/call_logs")
+        expected = spark.read.parquet(f"{sample('sf0.001')}/call_logs.parquet")
+        assert spark.read.parquet(folder).exceptAll(expected).isEmpty() and spark.read.parquet(folder).count() == expected.count()

@@ -1,15 +1,19 @@
 """Streaming jobs against their batch counterparts, and resuming from a checkpoint."""
 
+import bisect
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from showroom.plans import monitoring, silver
 from showroom.sources.tables import TableStore
 from showroom.streaming.behavior import web_behavior_stream
+from showroom.streaming.common import upsert_batches
 from showroom.streaming.ingest import bronze_incremental_ingest
-from showroom.streaming.metrics import request_metrics_stream
+from showroom.streaming.metrics import SKETCH_SIZE, percentile, request_metrics_stream
 from tests.compare import rows_of_spark, same_rows
 from tests.conftest import sample
 
@@ -63,6 +67,48 @@ def test_web_behavior_stream_matches_batch(spark):
             assert abs(s[c] - b[c]) <= 0.15 * b[c], (key, c)
 
 
+def test_small_distinct_counts_are_exact(spark):
+    """Every customer of the largest sample: within 15%, and exact up to a few hundred."""
+    stream = {r.sf_opportunity_id: r for r in web_behavior_stream(
+        spark, sample("sf0.1"), store=TableStore(spark, database="stream_counts_test")).collect()}
+    batch = silver.web_behavior_frame(spark.read.parquet(f"{sample('sf0.1')}/web_events.parquet")).collect()
+    assert len(stream) == len(batch)
+    for b in batch:
+        for c in ("session_count", "unique_vehicles_viewed"):
+            wrong = abs(stream[b.sf_opportunity_id][c] - b[c])
+            assert wrong <= (0.15 * b[c] if b[c] > 300 else 0), (b.sf_opportunity_id, c)
+
+
+def test_batches_rewrite_only_their_buckets(spark):
+    store = TableStore(spark, database="stream_bucket_test")
+    write = upsert_batches(store, "t", ["k"], buckets=8)
+    rows = lambda pairs: spark.createDataFrame(pairs, "k long, v string")
+    write(rows([(i, "old") for i in range(100)]), 0)
+    before = store.folders("t")
+    assert len(before) == 8
+    write(rows([(5, "new")]), 1)
+    write(rows([]), 2)
+    after = store.folders("t")
+    assert len(set(before) - set(after)) == len(set(after) - set(before)) == 1
+    assert {r.k: r.v for r in store.read("t").collect()} == {i: "new" if i == 5 else "old" for i in range(100)}
+    write(rows([(5, "new"), (100, "more")]), 3)
+    assert store.read("t").count() == 101
+
+
+def test_sketched_percentiles_stay_near_in_rank(spark):
+    values = [(i * 7919) % 100_003 for i in range(60_000)] + [None] * 10
+    df = spark.createDataFrame([(v, v % 3 if v else 0) for v in values], "x long, g long")
+    frame = lambda d: d.agg(F.kll_sketch_agg_bigint("x", SKETCH_SIZE).alias("sketch"), F.count("x").alias("timed"))
+    shares = [0.5, 0.95, 0.99]
+    found = frame(df).select(*map(percentile, shares)).first()
+    known = sorted(v for v in values if v is not None)
+    for share, value in zip(shares, found):
+        assert abs(bisect.bisect(known, value) / len(known) - share) < 0.01
+    few = df.filter("x < 200")
+    assert list(frame(few).select(*map(percentile, shares)).first()) == pytest.approx(few.select(F.percentile("x", shares)).first()[0])
+    assert frame(df.filter("x IS NULL")).select(percentile(0.5)).first()[0] is None
+
+
 def test_web_behavior_stream_with_bounded_dedupe_state(spark):
     root, parts = _split_feed("web_events", 2)
     for i, part in enumerate(parts):
