@@ -4,8 +4,10 @@ Words score positive and tags negative.  How much is learned from labelled pages
 those whose markup names their main part (``article`` or ``main``): a tag that is
 as common inside as outside costs next to nothing, one seen around menus and
 footers a lot.  One linear scan finds the contiguous run with the best total.
-Elements that never hold main text (menus, forms, scripts, adverts, comments, …)
-score no words and are left out of the result, wherever they stand.
+Elements that never hold main text (menus, forms, scripts, …) score no words and are
+left out of the result, wherever they stand.  So are plain elements that are named as
+such a part (adverts, comments, …), unless they hold most of the text: a long article
+outweighs the name of the element around it.
 """
 
 from __future__ import annotations
@@ -29,11 +31,13 @@ LABELLED_PAGES = 2000
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 # Elements that hold something other than the page's main text.
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "head"} | RAW
-# Words in class, id or role that mark such parts in plain elements.
+# Words in class, id or role that mark such parts in plain elements, with little text.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "cookie", "cookies", "consent", "disqus", "footer", "header", "masthead", "menu", "nav",
                "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Readers can write more than the article has: these need nearly all text, or a labelled part.
+READERS = {"comment", "comments", "disqus"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
@@ -42,17 +46,28 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th",
           "figcaption", "ul", "ol", "dl", "table", "tbody", "thead", "figure", "header"}
 LABELS = {"article", "main"}
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_aside(tag: str, attributes: str, in_label: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_label:
-        return True
+def _share_to_stay(tag: str, attributes: str) -> float | None:
+    """Share of the text around it that an element named as an aside must hold to be
+    none; null for other elements."""
     if not attributes or tag in LABELS or tag in {"body", "html"}:
-        return False
+        return None
     words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(ASIDE_NAMES)
+    return None if words.isdisjoint(ASIDE_NAMES) else 0.5 if words.isdisjoint(READERS) else 0.9
+
+
+class Doubt(NamedTuple):
+    """An element that may be an aside, from its name or as a header."""
+
+    number: int
+    share: float
+    words: int
+    headings: int
+    part: int  # labelled part around it, 0 for none
+    holds_label: bool
 
 
 class Token(NamedTuple):
@@ -67,22 +82,52 @@ class Token(NamedTuple):
 
 def page_tokens(page: str) -> tuple[list[Token], list[list[int]]]:
     """Tokens in page order, and for each box ``[parent, first token, end]``."""
+    tokens, boxes, doubts, words, headings = _scan(page, frozenset())
+    main = {d.number for d in doubts if (
+        d.headings == headings == 1 and words[0] == sum(words) if d.share == HEADER else
+        d.words > (0.5 if d.holds_label else d.share) * (words[d.part] if d.part else sum(words))
+        and (d.part or d.holds_label or words[0] == sum(words)))}
+    return _scan(page, frozenset(main))[:2] if main else (tokens, boxes)
+
+
+HEADER = 1.0  # in place of a share: a header stays if it has the only headline of a page without labels
+
+
+def _scan(page: str, main: frozenset[int]) -> tuple[list[Token], list[list[int]], list[Doubt], list[int], int]:
+    """Tokens and boxes where the elements numbered in ``main`` are no asides; the doubtful
+    elements; words outside and in each labelled part; and the number of top headings."""
     tokens: list[Token] = []
     boxes = [[-1, 0, -1]]
-    at, aside, labelled, box, opened = 0, 0, 0, 0, []  # opened: (tag, is an aside, box outside of it)
+    doubts, words, total, headings, part, depth = [], [0], 0, 0, 0, Counter()
+    at, aside, certain, labelled, box, number = 0, 0, 0, 0, 0, 0
+    opened = []  # (tag, is an aside, is so for certain, box outside of it, what is needed for a doubt)
 
     def add(tag: str, text: str = "") -> None:
+        nonlocal total
         tokens.append(Token(tag, text, aside > 0, labelled > 0, box))
+        if text and not certain:
+            n = len(text.split())
+            words[part] += n
+            total += n
 
     def close() -> str:
-        nonlocal aside, labelled, box
-        tag, was_aside, outer = opened.pop()
+        nonlocal aside, certain, labelled, box, part
+        tag, was_aside, was_certain, outer, doubt = opened.pop()
+        depth[tag] -= 1
         aside -= was_aside
-        labelled -= tag in LABELS
+        certain -= was_certain
+        if doubt:
+            doubts.append(Doubt(doubt[0], doubt[1], seen() - doubt[2], headings - doubt[3], part, len(words) > doubt[4]))
+        if tag in LABELS:
+            labelled -= 1
+            part = part if labelled else 0
         if outer != box:
             boxes[box][2], box = len(tokens), outer
         return tag
 
+    def seen() -> int:
+        return words[part] if part else total
+
     while found := _MARKUP.search(page, at):
         if found.start() > at:
             add("", page[at:found.start()])
@@ -92,7 +137,7 @@ def page_tokens(page: str) -> tuple[list[Token], list[list[int]]]:
         tag = found[2].lower()
         if found[1]:
             add("/" + tag)
-            if any(name == tag for name, *_ in opened):
+            if depth[tag]:
                 while close() != tag:  # elements left open end with the one around them
                     pass
         elif tag in VOID or found[3].endswith("/"):
@@ -100,10 +145,20 @@ def page_tokens(page: str) -> tuple[list[Token], list[list[int]]]:
         else:
             if tag == "p" and opened and opened[-1][0] == "p":
                 close()
-            is_aside = _is_aside(tag, found[3], labelled > 0)
-            opened.append((tag, is_aside, box))
+            number += 1
+            share = HEADER if tag == "header" and not labelled else _share_to_stay(tag, found[3])
+            is_certain = tag in ASIDE
+            is_aside = is_certain or share is not None and number not in main
+            opened.append((tag, is_aside, is_certain, box, share and not is_certain and (number, share, seen(), headings, len(words))))
+            depth[tag] += 1
             aside += is_aside
-            labelled += tag in LABELS
+            certain += is_certain
+            headings += tag == "h1" and not certain
+            if tag in LABELS:
+                labelled += 1
+                if labelled == 1:
+                    words.append(0)
+                    part = len(words) - 1
             if tag not in BLOCKS and tag not in INLINE:
                 boxes.append([box, len(tokens), -1])
                 box = len(boxes) - 1
@@ -114,9 +169,10 @@ def page_tokens(page: str) -> tuple[list[Token], list[list[int]]]:
                 continue
     if at < len(page):
         add("", page[at:])
-    for entry in boxes:
-        entry[2] = len(tokens) if entry[2] < 0 else entry[2]
-    return tokens, boxes
+    while opened:
+        close()
+    boxes[0][2] = len(tokens)
+    return tokens, boxes, doubts, words, headings
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
