@@ -21,8 +21,7 @@ from showroom.llm.scratch import stage
 CANDIDATES_PER_CELL = 8192
 QUERIES_PER_CELL = 2048
 LEAF = 64
-# Scaled components beyond this could overflow a 64-bit score.
-_LARGEST = 1 << 27
+_LONG = 2**63 - 1
 
 
 class Node:
@@ -77,22 +76,25 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
     """The k best points of each query: arrays of query id, point id and score.
 
     Vectors are whole numbers; equal scores go to the smaller id, and a query's own
-    id is left out."""
-    most = max(1, int(np.abs(queries).max(initial=0))) * max(1, int(np.abs(points).max(initial=0)))
-    # Doubles hold these products exactly; larger ones need 64-bit integers.
-    kind = np.float64 if most * max(1, queries.shape[1]) < 2**52 else np.int64
+    id is left out.  A score that needs more than 64 bits counts as the nearest number
+    that fits."""
+    largest = lambda x: max(1, int(x.max(initial=0)), -int(x.min(initial=0)))
+    most = largest(queries) * largest(points) * max(1, queries.shape[1])
+    # Doubles hold small sums exactly, 64-bit integers larger ones, Python's numbers all.
+    kind = np.float64 if most < 2**52 else np.int64 if most <= _LONG else object
     q_order, q_root = cover_tree(queries.astype(np.float64))
     p_order, p_root = cover_tree(points.astype(np.float64))
     queries, query_ids = queries[q_order].astype(kind), query_ids[q_order]
     points, point_ids = points[p_order].astype(kind), point_ids[p_order]
     worst = np.full(len(queries), -np.inf)  # k-th score so far
-    scores: list[np.ndarray] = [np.zeros(0, kind)] * len(queries)
+    scores: list[np.ndarray] = [np.zeros(0, np.int64 if kind is object else kind)] * len(queries)
     found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
     turn = count()
 
     def bound(q: Node, p: Node) -> float:
         rough = float(q.centre @ p.centre) + q.radius * p.norm + p.radius * q.norm + q.radius * p.radius
-        return min(rough, (q.norm + q.radius) * (p.norm + p.radius)) * (1 + 1e-9) + 1e-3
+        longest = (q.norm + q.radius) * (p.norm + p.radius)
+        return min(rough, longest) + 1e-9 * longest + 1e-3  # room for rounding
 
     pairs = [(-bound(q_root, p_root), next(turn), q_root, p_root)]
     while pairs:
@@ -106,16 +108,18 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
                     heapq.heappush(pairs, (-b, next(turn), *pair))
             continue
         products = queries[q.lo:q.hi] @ points[p.lo:p.hi].T
+        if kind is object:
+            products = np.clip(products, -_LONG - 1, _LONG).astype(np.int64)
         ids = point_ids[p.lo:p.hi]
         products_ok = (products >= worst[q.lo:q.hi, None]) & (ids != query_ids[q.lo:q.hi, None])
         for i in np.flatnonzero(products_ok.any(axis=1)):
             at = products_ok[i]
             s = np.concatenate([scores[q.lo + i], products[i][at]])
             n = np.concatenate([found[q.lo + i], ids[at]])
-            top = np.lexsort((n, -s))[:k]
+            top = np.lexsort((-n, s))[::-1][:k]
             scores[q.lo + i], found[q.lo + i] = s[top], n[top]
             if len(top) == k:
-                worst[q.lo + i] = s[top[-1]]
+                worst[q.lo + i] = s[top[-1]] if kind is np.float64 else np.nextafter(float(s[top[-1]]), -np.inf)
     sizes = [len(s) for s in scores]
     return np.repeat(query_ids, sizes), np.concatenate(found), np.concatenate(scores).astype(np.int64)
 
@@ -129,14 +133,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     """The k highest inner products of each query row of ``vectors`` (vec_id,
     embedding) with all other rows: query_id, rank, vec_id and score.
 
-    Components count as ``floor(scale * x)``.  Vectors that are null or hold null or
-    non-finite components take no part, nor do rows without an id or with scaled
-    components beyond 2**27, whose scores would not fit.  Of rows that share an id
-    the largest vector counts.  Vectors are compared with those of their length.
+    Components count as ``floor(scale * x)``, and those and scores that need more than 64
+    bits as the nearest number that fits.  Vectors that are null or hold null or non-finite
+    components take no part, nor do rows without an id.  Of rows that share an id the
+    largest vector counts.  Vectors are compared with those of their length.
 
     Queries and candidates are dealt into blocks of bounded size; each pair of
     blocks is a task's group, and the best of its results are ranked at the end."""
-    wrong = lambda x: x.isNull() | F.isnan(x) | (F.abs(x * F.lit(float(scale))) > F.lit(float(_LARGEST)))
+    wrong = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.exists("embedding", wrong)
     table = stage(vectors.filter(usable).select(
         F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"), _scaled(F.col("embedding"), scale).alias("v"))
