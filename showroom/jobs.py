@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showroom.plans import (agents, assistant, build, catalog, customers, followup, gold, monitoring, questions,
+from showroom.plans import (agents, assistant, build, catalog, customers, followup, gold, monitoring, outlook, questions,
                             reports, results, scoring, silver)
 from showroom.streaming import behavior, ingest, metrics
 
@@ -105,6 +105,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "deal_win_scores": scoring.deal_win_scores,
     "ground_truth_set": monitoring.ground_truth_set,
     "agent_tool_usage": agents.agent_tool_usage,
+    "judge_calibration": monitoring.judge_calibration,
+    "channel_path_conversion": questions.channel_path_conversion,
+    "next_vehicle_ranking": outlook.next_vehicle_ranking,
+    "store_sales_forecast": outlook.store_sales_forecast,
     "agent_event_fold": agents.agent_event_fold,
     "agent_contribution": agents.agent_contribution,
     "tool_output_normalise": agents.tool_output_normalise,

@@ -74,7 +74,7 @@ def insight_view_frame(model_outputs: DataFrame) -> DataFrame:
     reason = json_text_or_empty(F.col("payload"), "$.urgency_reason")
     view = latest.select(
         "customer_id", needs.alias("needs"),
-        lenient_list(F.col("payload"), "$.purchase_signals").alias("priorities"),
+        lenient_list(F.col("payload"), "purchase_signals").alias("priorities"),
         F.when(reason != "", F.concat(urgency, F.lit("："), reason)).otherwise(urgency)
         .alias("purchase_intent"),
         json_text_or_empty(F.col("payload"), "$.summary").alias("key_insight"),
@@ -96,7 +96,7 @@ def insight_read_view(spark: SparkSession, root: str) -> DataFrame:
 def key_quotes_frame(model_outputs: DataFrame) -> DataFrame:
     """Per customer, ``key_quotes`` of the latest parseable insight ([] when missing)."""
     latest = latest_parsed(model_outputs, "insight")
-    return latest.select("customer_id", lenient_list(F.col("payload"), "$.key_quotes").alias("key_quotes"))
+    return latest.select("customer_id", lenient_list(F.col("payload"), "key_quotes").alias("key_quotes"))
 
 
 # ---------------------------------------------------------------- text sections

@@ -70,6 +70,22 @@ def ground_truth_set(spark: SparkSession, root: str, store: TableStore | None =
         comment="Answers that reviewers expect, with question and given answer")
 
 
+def judge_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How well the judge's scores agree with reviewers' ratings, per trace type and, with
+    trace_type null, over all: means, mean difference, correlation, bad answers that the
+    judge missed (score 4 or more, rating below 3) and false alarms (the reverse)."""
+    feeds = Feeds(spark, root)
+    pairs = merged_logs(feeds.quality_logs, feeds.human_evaluations).select(
+        "trace_type", F.col("judge_scores.overall").alias("score"), F.col("evaluation.rating").cast("double").alias("rating")).filter(
+        F.col("score").between(1, 5) & F.col("rating").between(1, 5))
+    varied = (F.min("score") < F.max("score")) & (F.min("rating") < F.max("rating"))
+    measures = [F.count("*").alias("pairs"), F.avg("score").alias("mean_judge"), F.avg("rating").alias("mean_rating"),
+                F.avg(F.abs(F.col("score") - F.col("rating"))).alias("mean_gap"), F.when(varied, F.corr("score", "rating")).alias("correlation"),
+                F.count_if((F.col("score") >= 4) & (F.col("rating") < 3)).alias("missed"),
+                F.count_if((F.col("score") < 3) & (F.col("rating") >= 4)).alias("false_alarms")]
+    return pairs.groupBy("trace_type").agg(*measures).union(pairs.agg(*measures).select(F.lit(None).cast("string").alias("trace_type"), "*"))
+
+
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Totals, open alerts, mean judge score, evaluation coverage and evaluators."""
     feeds = Feeds(spark, root)

@@ -305,6 +305,27 @@ def model_web_funnel(spark: SparkSession, root: str) -> DataFrame:
                       pct("favorites", "clicks", 1).alias("click_to_favorite_pct"))
 
 
+CHANNELS = ("web", "chat", "call", "visit")  # in this order on equal days
+
+
+def channel_path_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """In which order deals first used each channel ("web > visit"), and how often each
+    order ends in a won deal.  Contacts after a closed deal's close date don't count."""
+    feeds = Feeds(spark, root)
+    deals = customers_frame(feeds.opportunities).select("sf_opportunity_id", "stage", F.when(
+        F.col("stage").isin("won", "lost"), F.col("close_date")).alias("closed"))
+    web = feeds.web_events.select("sf_opportunity_id", F.lit("web").alias("channel"), utc_date(iso_local_timestamp("event_timestamp")).alias("day"))
+    contacts = web.union(interactions_from(feeds).select("sf_opportunity_id", "interaction_type", "interaction_date"))
+    first = contacts.groupBy("sf_opportunity_id", "channel").agg(F.min("day").alias("day")).filter("day IS NOT NULL")
+    used = deals.join(first, "sf_opportunity_id").filter(F.col("closed").isNull() | (F.col("day") <= F.col("closed")))
+    place = F.array_position(F.array(*map(F.lit, CHANNELS)), F.col("channel"))
+    steps = F.array_sort(F.collect_list(F.struct("day", place.alias("place"), "channel")))
+    paths = used.groupBy("sf_opportunity_id").agg(F.array_join(F.transform(steps, lambda s: s["channel"]), " > ").alias("path"))
+    won, lost = (F.count_if(F.col("stage") == s) for s in ("won", "lost"))
+    return deals.join(paths, "sf_opportunity_id", "left").groupBy(F.coalesce("path", F.lit("")).alias("path")).agg(
+        F.count("*").alias("deals"), won.alias("won"), lost.alias("lost")).withColumn("win_rate", pct("won", F.col("won") + F.col("lost")))
+
+
 def stale_stock_report(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF) -> DataFrame:
     """Units in stock whose model had no website view and no sale in the 90 days
     before ``as_of``, with their days in stock."""
