@@ -49,7 +49,10 @@ STAGES = [("quality", quality), ("near_duplicates", near_duplicates), ("personal
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages."""
+    """Take the documents of ``sf_dir`` through all stages.
+
+    Null, empty and short texts go in the first stage, and of repeated rows one stays
+    after the second.  An empty table gives no sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, step in STAGES[:-1]:
         docs = stage(step(spark, docs, sf_dir), name)
