@@ -14,36 +14,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showroom.operators.asof import asof_lookup
-from showroom.session import materialize as materialized
+from showroom.operators.ranking import numbered
+from showroom.session import materialize
 
 # Width of the price bands the as-of lookup sorts within (yen).
 PRICE_BAND = 1_000_000
 
 
-def rank_stock(inventory: DataFrame, price: str = "price", materialize: bool = True) -> DataFrame:
+def rank_stock(inventory: DataFrame, price: str = "price") -> DataFrame:
     """Add ``pos`` (1.. by price desc, vehicle_id asc) and ``cheap_pos`` (1.. by price
     asc, vehicle_id asc) to the units; ``price`` must not be null.
 
-    Positions come from per-level row numbers plus running counts over the
-    distinct price levels, so no window spans all units.  The ranked stock is
-    read several times by the lookups, so by default it is checkpointed once
-    to the session's shared checkpoint folder (a reliable copy that survives
-    the loss of an executor).
+    Units are numbered in ranges of the order, so neither all units nor those of a
+    common price meet in one task.  Both orders run alike within a price, so the second
+    position follows from the first and the numbers of dearer and cheaper units.  The
+    lookups read the ranked stock several times, so it is checkpointed once.
     """
-    levels = inventory.groupBy(price).agg(F.count(F.lit(1)).alias("_n"))
-    before_desc = Window.orderBy(F.col(price).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    before_asc = Window.orderBy(F.col(price).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.select(
-        price,
-        F.coalesce(F.sum("_n").over(before_desc), F.lit(0)).alias("_above"),
-        F.coalesce(F.sum("_n").over(before_asc), F.lit(0)).alias("_below"))
-    within = Window.partitionBy(price).orderBy("vehicle_id")
-    ranked = (inventory.join(levels, price)
-              .withColumn("_i", F.row_number().over(within))
-              .withColumn("pos", (F.col("_above") + F.col("_i")).cast("long"))
-              .withColumn("cheap_pos", (F.col("_below") + F.col("_i")).cast("long"))
-              .drop("_above", "_below", "_i"))
-    return materialized(ranked) if materialize else ranked
+    ranked = numbered(inventory, [F.col(price).desc(), "vehicle_id"])
+    levels = ranked.groupBy(price).agg(F.min("pos").alias("_above"), F.count(F.lit(1)).alias("_n"))
+    cheaper = F.sum("_n").over(Window.orderBy(price).rowsBetween(Window.unboundedPreceding, -1))
+    levels = levels.select(price, "_above", F.coalesce(cheaper, F.lit(0)).alias("_below"))
+    return materialize(ranked.join(levels, price).withColumn("cheap_pos", F.col("pos") - F.col("_above") + F.col("_below") + 1).withColumn(
+        "pos", F.col("pos") + 1).select(*inventory.columns, F.col("pos").cast("long"), F.col("cheap_pos").cast("long")))
 
 
 def first_fits(limits: DataFrame, limit: str, ranked: DataFrame, k: int,

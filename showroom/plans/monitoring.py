@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from showroom import defaults
 from showroom.functions.columns import non_blank, pct, ratio, tier, utc_date
 from showroom.operators.latest import latest_per_key
+from showroom.operators.ranking import numbered
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
 
@@ -258,20 +259,11 @@ def gateway_current(spark: SparkSession, root: str, now: _dt.datetime = defaults
 
 
 def metrics_systematic_sample(spark: SparkSession, root: str) -> DataFrame:
-    """Every tenth one-minute bucket (0-based position) plus the last one.
-
-    Positions are per-day row numbers offset by running per-day counts, so no
-    window spans the whole series.
-    """
-    m = request_metrics_frame(Feeds(spark, root).traces, "1 minute").select("bucket_start", "requests")
-    m = m.withColumn("_day", F.to_date("bucket_start"))
-    days = m.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    total = m.select(F.count(F.lit(1))).scalar()
-    pos = (F.col("_before") + F.row_number().over(Window.partitionBy("_day").orderBy("bucket_start")) - 1)
-    ranked = m.join(days, "_day").select("bucket_start", "requests", pos.cast("bigint").alias("position"))
-    return ranked.filter((F.col("position") % 10 == 0) | (F.col("position") == total - 1))
+    """Every tenth one-minute bucket (0-based position) plus the last one."""
+    series = request_metrics_frame(Feeds(spark, root).traces, "1 minute").select("bucket_start", "requests")
+    series = numbered(series, ["bucket_start"], name="position").withColumn("position", F.col("position").cast("bigint"))
+    last = series.agg(F.max("position")).scalar()
+    return series.filter((F.col("position") % 10 == 0) | (F.col("position") == last))
 
 
 def ops_dashboard(spark: SparkSession, root: str) -> DataFrame:

@@ -52,21 +52,14 @@ def category_rate_tiers(spark: SparkSession, root: str, as_of: _dt.date = defaul
                         tier("rate", [(30, "strong"), (20, "average")], "weak").alias("tier"))
 
 
-def vehicle_interest_approx(spark: SparkSession, root: str, rsd: float | None = None) -> DataFrame:
+def vehicle_interest_approx(spark: SparkSession, root: str, sketch_bits: int = 12) -> DataFrame:
     """Per day and model: interest events, distinct viewers and distinct sessions.
 
-    By default the distinct counts are exact: Spark expands each row once per
-    distinct column and aggregates in two phases, so no group collects its ids
-    in one task, and small counts (where sketches are least reliable) are
-    exact.  With ``rsd`` set, HyperLogLog++ sketches of that relative error
-    are used instead, which need no expansion of the rows.
+    Distinct values are gathered in sketches that hold them one by one while they are
+    few, so counts up to some hundreds are exact; larger ones are within 2% as a rule
+    (``2**sketch_bits`` registers).  Sketches merge, so no group meets in one task.
     """
-    ev = web_events_frame(Feeds(spark, root).web_events).filter(
-        F.col("event_type").isin("view", "click", "favorite") & (F.col("vehicle_key") != ""))
-    if rsd is None:
-        viewers, sessions = F.countDistinct("sf_opportunity_id"), F.countDistinct("session_id")
-    else:
-        viewers = F.approx_count_distinct("sf_opportunity_id", rsd)
-        sessions = F.approx_count_distinct("session_id", rsd)
-    return ev.groupBy("event_date", "vehicle_key").agg(
-        F.count(F.lit(1)).alias("events"), viewers.alias("viewers"), sessions.alias("sessions"))
+    wanted = Feeds(spark, root).web_events.filter(F.col("event_type").isin("view", "click", "favorite") & (F.col("vehicle_key") != ""))
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_bits))
+    return web_events_frame(wanted).groupBy("event_date", "vehicle_key").agg(
+        F.count(F.lit(1)).alias("events"), distinct("sf_opportunity_id").alias("viewers"), distinct("session_id").alias("sessions"))
