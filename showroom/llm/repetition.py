@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.scratch import unused_name
-from showroom.llm.words import Words, slices, span_hashes, split_words
+from showroom.llm.words import Words, run_hashes, slices, span_hashes, split_words
 
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.zeros(256, bool)
@@ -45,7 +45,8 @@ def repeat_lengths(words: Words) -> np.ndarray:
 
     Ranks of suffixes are refined by doubling the compared length.  After two
     words only suffixes that still share their rank are sorted again, so text
-    without repeats costs two sorts."""
+    without repeats costs two sorts.  Common prefixes are then measured by halving
+    steps on hashes of word runs, so memory is a fixed multiple of the text's."""
     n = len(words.hashes)
     if n == 0:
         return np.zeros(0, np.int64)
@@ -55,10 +56,12 @@ def repeat_lengths(words: Words) -> np.ndarray:
     h, t = words.hashes[order], text[order]
     fresh = np.ones(n, bool)
     fresh[1:] = (h[1:] != h[:-1]) | (t[1:] != t[:-1])
-    rank = np.empty(n, np.int64)
+    small = np.int32 if n < 2**31 else np.int64
+    rank = np.empty(n, small)
     # A rank is the place of its group's first member in sorted order.
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    levels, width, shared = [], 1, np.arange(n)
+    del order, h, t, fresh
+    width, shared = 1, np.arange(n, dtype=small)
     pairs = shared[:0]
     while True:
         size = np.bincount(rank[shared], minlength=n)
@@ -67,28 +70,29 @@ def repeat_lengths(words: Words) -> np.ndarray:
             pairs = shared
         if not len(shared):
             break
-        levels.append((width, np.append(rank, -1)))
         ahead = shared + width
         following = np.where(ahead < last[shared], rank[np.minimum(ahead, n - 1)], -1)
         order = np.lexsort((following, rank[shared]))
         group, following, members = rank[shared][order], following[order], shared[order]
-        at = np.arange(len(members))
+        at = np.arange(len(members), dtype=small)
         new_group = np.ones(len(members), bool)
         new_group[1:] = group[1:] != group[:-1]
         new_part = new_group.copy()
         new_part[1:] |= following[1:] != following[:-1]
         begun = np.maximum.accumulate(np.where(new_group, at, 0))
-        rank = rank.copy()
         rank[members] = group + np.maximum.accumulate(np.where(new_part, at, 0)) - begun
         width *= 2
     reach = np.zeros(n, np.int64)
     if len(pairs):
         suffixes = pairs[np.argsort(rank[pairs])]
         left, right = suffixes[:-1], suffixes[1:]
+        run, end = run_hashes(words.hashes), np.where(text[left] == text[right], np.minimum(last[left] - left, last[right] - right), 0)
         common = np.zeros(len(left), np.int64)
-        for width, ranks in reversed(levels):
-            equal = ranks[np.minimum(left + common, n)] == ranks[np.minimum(right + common, n)]
-            common += width * equal
+        while width:
+            fits = np.flatnonzero(common + width <= end)
+            a, b = (side[fits] + common[fits] for side in (left, right))
+            common[fits[run(a, width) == run(b, width)]] += width
+            width //= 2
         np.maximum.at(reach, left, common)
         np.maximum.at(reach, right, common)
     return reach

@@ -8,6 +8,7 @@ object is made for each word; memory is a fixed multiple of the batch's bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,6 +81,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((running[ends] - running[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(values: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """Hashes of runs of ``values``: a function of their starts and common length, which
+    needs memory for one running sum only, whatever the length."""
+    up, down = _powers(len(values) + 1)
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=running[1:])
+    return lambda starts, length: (running[starts + length] - running[starts]) * down[starts]
+
+
 def slices(column: pa.Array, max_bytes: int = 1 << 19):
     """Cut a column into ``(start, piece)`` runs of whole texts of about
     ``max_bytes`` each, so that work arrays stay in cache; a longer text is a
