@@ -246,8 +246,8 @@ def fit_weights(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[
     """Weights from at most ``labelled_pages`` of the pages that have a labelled main
     part, drawn by a hash of address and id.  Without any, words score 0.25 and
     unknown tags -0.5."""
-    usable = pages.select("page_id", "url", "html").filter(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-    labelled = drawn(usable, labelled_pages, "url", "page_id")
+    labelled = drawn(pages.select("page_id", "url", "html"), labelled_pages, "url", "page_id",
+                     usable=F.col("html").rlike("(?i)<(article|main)[\\s>]"))
     found = [row.html for row in labelled.toLocalIterator()]
     return learn_weights(found) if found else {"": 0.25}
 

@@ -152,15 +152,23 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The rows that the mix takes, each as often as it is taken."""
-    copies = mix_copies(docs, weights, most).filter("copies > 0").select(
-        F.struct("doc_id", "source", "size").alias("of"), "copies")
-    key, times = unused_name(docs, "mixed_as"), unused_name(docs, "times_taken")
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                                          F.col("source").cast("string").alias("source"),
-                                          word_count(F.col("text")).alias("size")))
-    same = functools.reduce(Column.__and__, (keyed[key][f].eqNullSafe(copies["of"][f]) for f in ("doc_id", "source", "size")))
-    taken = keyed.join(copies.withColumnRenamed("copies", times), same)
-    return taken.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*(keyed[c] for c in docs.columns))
+    copies = mix_copies(docs, weights, most)
+    size = word_count(F.col("text"))
+    # Documents are told apart by their size only where they share id and source, so that
+    # few words are counted again.  Those without an id are many, and joined by size too.
+    spread = lambda doc_id, size: F.when(doc_id.isNull(), size)
+    entries = copies.groupBy("doc_id", "source", spread(F.col("doc_id"), F.col("size")).alias("spread")).agg(
+        F.collect_list(F.struct("size", "copies")).alias("entries"))
+    of, entry, times = (unused_name(docs, name) for name in ("mixed_as", "mixed_entries", "times_taken"))
+    taken = entries.filter(F.exists("entries", lambda e: e["copies"] > 0)).select(
+        F.struct("doc_id", "source", "spread").alias(of), F.col("entries").alias(entry))
+    doc_id = docs["doc_id"].cast("long")
+    own = {"doc_id": doc_id, "source": docs["source"].cast("string"), "spread": spread(doc_id, size)}
+    rows = docs.join(taken, functools.reduce(Column.__and__, (c.eqNullSafe(taken[of][f]) for f, c in own.items())))
+    number = F.when(F.size(entry) == 1, F.col(entry)[0]["copies"]).otherwise(
+        F.filter(entry, lambda e: e["size"] == size)[0]["copies"])
+    return rows.withColumn(times, number).filter(F.col(times) > 0).withColumn(
+        times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*(docs[c] for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.components import connected_components
 from showroom.llm.scratch import id_marks, may_be_among, stage, unused_name
-from showroom.llm.words import Words, mix, slices, split_words
+from showroom.llm.words import Words, mix, slices, split_words, text_order
 
 # At a similarity of 0.8 a pair shares a band of five rows with probability 0.33;
 # that all 48 bands miss it has a probability of 5e-9.
@@ -53,7 +53,7 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, size):
         inside = at + step < last
         value[inside] = mix(value[inside] * np.uint64(3) + words.hashes[(at + step)[inside]])
-    order = np.lexsort((value, text))
+    order = text_order(text, value)
     value, text = value[order], text[order]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])

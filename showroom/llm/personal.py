@@ -283,8 +283,8 @@ def training_field(text: str) -> Field:
 def fit_potentials(docs: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> Potentials | None:
     """Fit the field on at most ``labelled_documents`` of the documents that have a
     number or ``@``, drawn by a hash of id and source.  None without any."""
-    usable = docs.filter(F.col("text").rlike("@|[0-9]{3}"))
-    sample = drawn(usable, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns)).select("text")
+    sample = drawn(docs, labelled_documents, *(c for c in ("doc_id", "source") if c in docs.columns),
+                   usable=F.col("text").rlike("@|[0-9]{3}")).select("text")
     fields = [training_field(row.text) for row in sample.toLocalIterator()]
     return learn_potentials(fields) if any(len(f.tokens) for f in fields) else None
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from showroom.llm.scratch import unused_name
-from showroom.llm.words import Words, run_hashes, slices, span_hashes, split_words
+from showroom.llm.words import Words, run_hashes, slices, span_hashes, split_words, text_order
 
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.zeros(256, bool)
@@ -52,7 +52,7 @@ def repeat_lengths(words: Words) -> np.ndarray:
         return np.zeros(0, np.int64)
     text = words.text_of()
     last = words.first[1:][text]  # end of the word's document
-    order = np.lexsort((words.hashes, text))
+    order = text_order(text, words.hashes)
     h, t = words.hashes[order], text[order]
     fresh = np.ones(n, bool)
     fresh[1:] = (h[1:] != h[:-1]) | (t[1:] != t[:-1])
@@ -72,7 +72,7 @@ def repeat_lengths(words: Words) -> np.ndarray:
             break
         ahead = shared + width
         following = np.where(ahead < last[shared], rank[np.minimum(ahead, n - 1)], -1)
-        order = np.lexsort((following, rank[shared]))
+        order = np.argsort(rank[shared] * np.int64(n + 1) + following)
         group, following, members = rank[shared][order], following[order], shared[order]
         at = np.arange(len(members), dtype=small)
         new_group = np.ones(len(members), bool)
@@ -127,7 +127,7 @@ def _repeated_lines(words: Words, inside: np.ndarray) -> np.ndarray:
     starts, ends = starts[full], ends[full]
     text = np.searchsorted(offsets, starts, "right") - 1
     line = span_hashes(data, starts, ends)
-    order = np.lexsort((line, text))
+    order = text_order(text, line)
     again = (line[order][1:] == line[order][:-1]) & (text[order][1:] == text[order][:-1])
     return np.bincount(text[order][1:][again], minlength=len(offsets) - 1)
 

@@ -39,14 +39,21 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def drawn(df: DataFrame, most: int, *keys: str) -> DataFrame:
-    """At most ``most`` rows, the first by a hash of ``keys``, so that reruns agree.
+def drawn(df: DataFrame, most: int, *keys: str, usable: Column | None = None) -> DataFrame:
+    """At most ``most`` of the ``usable`` rows (default: all), the first by a hash of
+    ``keys``, so that reruns agree.
 
-    Rows far down that order are left out before sorting, so however large ``df``
-    is, only about twice as many rows as wanted are moved."""
+    Rows far down that order are left out before they are tested or sorted, so however
+    large ``df`` is, only few more rows than wanted are moved.  Where too few of those
+    near the top are usable, the search goes on further down."""
     place = F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
-    reach = min(1.0, 2 * most / max(1, df.count()))
-    return df.filter(place < int(reach * (1 << 40))).orderBy(place).limit(most)
+    reach = 2 * most / max(1, df.count())
+    while True:
+        near = df if reach >= 1 else df.filter(place < int(reach * (1 << 40)))
+        near = near if usable is None else near.filter(usable)
+        if reach >= 1 or near.count() >= most:
+            return near.orderBy(place).limit(most)
+        reach *= 8
 
 
 def id_marks(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[Callable[[str], Column], Callable[[pa.Array], np.ndarray]]:

@@ -90,6 +90,22 @@ def run_hashes(values: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
     return lambda starts, length: (running[starts + length] - running[starts]) * down[starts]
 
 
+def text_order(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Order by text, then by 64-bit value: ``np.lexsort((values, text))``, but for the
+    order of equal ones, in a single sort.
+
+    The text's number stands before the value's upper bits.  Values that differ in the
+    lower bits only are rare; then both keys are sorted."""
+    bits = np.uint64(int(text.max(initial=0)).bit_length())
+    if not bits:
+        return np.argsort(values)
+    key = (text.astype(np.uint64) << (np.uint64(64) - bits)) | (values >> bits)
+    order = np.argsort(key)
+    key, ordered = key[order], values[order]
+    unsure = (key[1:] == key[:-1]) & (ordered[1:] != ordered[:-1])
+    return np.lexsort((values, text)) if unsure.any() else order
+
+
 def slices(column: pa.Array, max_bytes: int = 1 << 19):
     """Cut a column into ``(start, piece)`` runs of whole texts of about
     ``max_bytes`` each, so that work arrays stay in cache; a longer text is a

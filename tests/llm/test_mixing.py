@@ -50,3 +50,14 @@ def test_taken_words_come_near_targets(documents):
 
 def test_no_documents(documents):
     assert mix_report(documents([])).count() == 0
+
+
+def test_documents_that_share_an_id_are_taken_by_their_own_size(documents):
+    draw = random.Random(7)
+    rows = [(draw.choice([None, 1, 2, i]), "w " * draw.choice([0, 1, 2, 3, 7]), draw.choice(["a", "b", None])) for i in range(300)]
+    docs = documents(rows)
+    taken = Counter()
+    for r in mix_report(docs).collect():
+        taken[r.doc_id, r.source, r.size] += r.taken // r.size if r.size else 0
+    mixed = Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed_documents(docs).collect())
+    assert mixed == +taken
