@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showroom import defaults
@@ -21,27 +21,33 @@ MONTHS = 12
 
 
 def next_models(seen: DataFrame, models: DataFrame, offers: int = OFFERS) -> DataFrame:
-    """The ``offers`` models (vehicle_key) of ``models`` that each customer of ``seen``
-    (customer_id, vehicle_key, distinct) hasn't seen and is most likely to look at.
+    """The ``offers`` models (vehicle_key, distinct) of ``models`` that each customer of
+    ``seen`` (customer_id, vehicle_key) hasn't seen and is most likely to look at.
 
     A model counts by how many customers saw it, and more if they are often those who
     also saw what this customer did.  Both are logarithms: independent models add
-    nothing, so without any pattern the ranking is that of popularity.  Sizes grow with
-    customers times models, and with the square of the catalogue."""
-    customers = seen.select("customer_id").distinct().count()
-    known = seen.groupBy("vehicle_key").agg(F.count("*").alias("n"))
+    nothing, so without any pattern the ranking is that of popularity.  A customer's
+    models are scored where their row lies, so only what was seen is moved; every task
+    holds one number for each pair of models."""
+    baskets = materialize(seen.groupBy("customer_id").agg(F.sort_array(F.collect_set("vehicle_key")).alias("seen")))
+    customers = baskets.count()
+    each = baskets.select(F.explode("seen").alias("vehicle_key"), "seen")
+    known = each.groupBy("vehicle_key").agg(F.count("*").alias("n"))
+    both = each.select("vehicle_key", F.explode("seen").alias("model")).groupBy("vehicle_key", "model").agg(F.count("*").alias("both"))
     wanted = models.join(known, "vehicle_key", "left").select(F.col("vehicle_key").alias("model"), F.coalesce("n", F.lit(0)).alias("m"))
-    both = seen.join(seen.withColumnRenamed("vehicle_key", "model"), "customer_id").groupBy("vehicle_key", "model").agg(F.count("*").alias("both"))
     by_chance = F.col("n") * F.col("m") / max(1, customers)
-    # Each model that was seen beside every model on offer.
-    catalogue = wanted.agg(F.collect_list(F.struct("model", "m"))).scalar()
-    pull = known.select("vehicle_key", "n", F.inline(catalogue)).join(both, ["vehicle_key", "model"], "left").select(
-        "vehicle_key", "model", F.log((F.coalesce("both", F.lit(0)) + SHRINK) / (by_chance + SHRINK)).alias("pull"))
-    scores = seen.join(pull, "vehicle_key").groupBy("customer_id", "model").agg((F.sum("pull") / F.sqrt(F.count("*"))).alias("pull"))
-    open_ = scores.join(seen.withColumnRenamed("vehicle_key", "model"), ["customer_id", "model"], "left_anti").join(wanted, "model")
-    best = Window.partitionBy("customer_id").orderBy((F.col("pull") + F.log(F.col("m") + 1)).desc(), "model")
-    return open_.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= offers).select(
-        "customer_id", "rank", F.col("model").alias("vehicle_key"))
+    # Each model that was seen beside every model on offer, in the order of ``catalogue``.
+    catalogue = wanted.agg(F.array_sort(F.collect_list(F.struct("model", "m")))).scalar()
+    pull = known.select("vehicle_key", "n", F.inline(catalogue)).join(both, ["vehicle_key", "model"], "left").groupBy("vehicle_key").agg(
+        F.array_sort(F.collect_list(F.struct("model", F.log((F.coalesce("both", F.lit(0)) + SHRINK) / (by_chance + SHRINK)).alias("pull")))).alias("row"))
+    pulls = pull.agg(F.map_from_entries(F.collect_list(F.struct("vehicle_key", F.col("row.pull"))))).scalar()
+    nothing = F.transform("catalogue", lambda c: F.lit(0.0))
+    total = F.aggregate("seen", nothing, lambda sums, key: F.zip_with(sums, F.col("pulls")[key], lambda a, b: a + b))
+    scored = baskets.withColumns({"catalogue": catalogue, "pulls": pulls}).select("customer_id", "seen", F.zip_with(
+        "catalogue", total, lambda c, pull: F.struct((-(pull / F.sqrt(F.size("seen")) + F.log(c["m"] + 1))).alias("order"), c["model"].alias("model"))).alias("models"))
+    best = F.slice(F.array_sort(F.filter("models", lambda c: ~F.array_contains("seen", c["model"]))), 1, offers)
+    # The outer form scores once; the other one would score again to leave out empty lists.
+    return scored.select("customer_id", F.posexplode_outer(best)).filter("pos IS NOT NULL").select("customer_id", (F.col("pos") + 1).alias("rank"), F.col("col.model").alias("vehicle_key"))
 
 
 def customer_views(feeds: Feeds) -> DataFrame:
@@ -56,8 +62,7 @@ def next_vehicle_ranking(spark: SparkSession, root: str, as_of: _dt.date = defau
     what all customers viewed before ``as_of``."""
     feeds = Feeds(spark, root)
     start = F.lit(_dt.datetime.combine(as_of, _dt.time(), _dt.timezone.utc))
-    seen = materialize(customer_views(feeds).filter(F.col("at") < start).select("customer_id", "vehicle_key").distinct())
-    return next_models(seen, feeds.vehicle_inventory.select("vehicle_key").distinct())
+    return next_models(customer_views(feeds).filter(F.col("at") < start), feeds.vehicle_inventory.select("vehicle_key").distinct())
 
 
 def store_sales_forecast(spark: SparkSession, root: str, as_of: _dt.date = defaults.AS_OF, ahead: int = 3) -> DataFrame:

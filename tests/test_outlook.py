@@ -66,3 +66,11 @@ def test_customers_get_stock_models_they_have_not_viewed(spark):
         found = ranked.pop(customer, {})
         assert sorted(found) == list(range(1, min(3, len(open_models)) + 1)) and set(found.values()) <= open_models
     assert not ranked
+
+
+def test_scores_stay_with_their_customer(spark):
+    seen = spark.createDataFrame([("c1", "a"), ("c1", "b"), ("c1", "b"), ("c2", "a")], "customer_id string, vehicle_key string")
+    ranked = outlook.next_models(seen, spark.createDataFrame([("a",), ("b",), ("c",)], "vehicle_key string"))
+    assert {tuple(r) for r in ranked.collect()} == {("c1", 1, "c"), ("c2", 1, "b"), ("c2", 2, "c")}
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "customer_id" in line]
