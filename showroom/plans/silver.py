@@ -135,8 +135,11 @@ def silver_interactions(spark: SparkSession, root: str, store: TableStore | None
 # ---------------------------------------------------------------- web events
 
 def unique_events(web_events: DataFrame) -> DataFrame:
-    """Web events once per event id (repeated deliveries are identical copies)."""
-    return web_events.dropDuplicates(["event_id"])
+    """Web events once per event id (repeated deliveries are identical copies).
+
+    Few events are copies, so rows are dealt out by id before copies are looked for: a
+    task then holds its share of the ids, not every event of the files that it reads."""
+    return web_events.repartition("event_id").dropDuplicates(["event_id"])
 
 
 def web_events_frame(web_events: DataFrame) -> DataFrame:

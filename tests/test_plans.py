@@ -50,3 +50,10 @@ def test_large_feeds_are_scanned_once(spark):
                       "model_outputs")):
         plan = executed_plan(df)
         assert plan.count(f"{feed}.parquet") <= 1, feed
+
+
+def test_web_events_are_dealt_out_before_copies_are_looked_for(spark):
+    from showroom.plans.silver import unique_events
+    from showroom.sources.raw import Feeds
+    plan = unique_events(Feeds(spark, sample("sf0.001")).web_events)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
