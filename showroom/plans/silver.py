@@ -6,7 +6,7 @@ the ``silver_*`` jobs publish them with key and reference checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showroom.functions.columns import iso_date, iso_day_of, iso_local_timestamp, non_blank, utc_date
@@ -181,9 +181,12 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
 
     Map-side partial aggregation keeps a hot opportunity (a demo account can
     hold a tenth of all events) from concentrating raw rows in one task; the
-    distinct sets hold vehicle names and keywords, not events.
+    distinct sets hold vehicles and keywords, not events.  Sessions can be as many as
+    events, so each is counted at its first event instead of being kept in a set.
     """
-    ev = unique_events(web_events.filter(F.col("sf_opportunity_id").isNotNull()))
+    session = Window.partitionBy("sf_opportunity_id", "session_id").orderBy("event_id")
+    ev = unique_events(web_events.filter(F.col("sf_opportunity_id").isNotNull())).withColumn(
+        "_opens", F.col("session_id").isNotNull() & (F.row_number().over(session) == 1))
     ts = iso_local_timestamp("event_timestamp")
 
     def count_type(t):
@@ -194,9 +197,9 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
 
     return ev.groupBy("sf_opportunity_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.countDistinct("session_id").alias("session_count"),
+        F.count_if("_opens").alias("session_count"),
         count_type("search"), count_type("view"), count_type("click"), count_type("favorite"),
-        F.countDistinct(F.when(non_blank("vehicle_key"), F.col("vehicle_key"))).alias("unique_vehicles_viewed"),
+        F.size(F.collect_set(F.when(non_blank("vehicle_key"), F.col("vehicle_key")))).cast("long").alias("unique_vehicles_viewed"),
         distinct_text("vehicle_name").alias("viewed_vehicles"),
         distinct_text("search_keyword").alias("search_keywords"),
         F.mode("device_type", True).alias("primary_device"),

@@ -57,3 +57,9 @@ def test_web_events_are_dealt_out_before_copies_are_looked_for(spark):
     from showroom.sources.raw import Feeds
     plan = unique_events(Feeds(spark, sample("sf0.001")).web_events)._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_web_behavior_does_not_multiply_events(spark):
+    from showroom.plans.silver import web_behavior_frame
+    from showroom.sources.raw import Feeds
+    assert "Expand" not in executed_plan(web_behavior_frame(Feeds(spark, sample("sf0.001")).web_events))
