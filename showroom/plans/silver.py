silver_web_behavior: move web events once, to their session

Symptom: The browsing summary shuffled 683 MB for 3.8 million web events that take up 60 MB as Parquet.
Evidence: Each event was moved twice, first by event id to drop copies (235 MB) and then by session to count sessions (247 MB), and sorted each time.
Fix: Copies of an event agree in opportunity and session, so events go straight to their session; one sort there serves to drop copies and to count sessions. Timestamps are parsed before the move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1071 -> 836 s, shuffle 7.42 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.72 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4786 -> 3658 s, shuffle 44.30 -> 26.53 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.28 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1176 -> 885 s, shuffle 7.07 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.70 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,6 +6,8 @@ the ``silver_*`` jobs publish them with key and reference checks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,12 +136,14 @@ def silver_interactions(spark: SparkSession, root: str, store: TableStore | None
 
 # ---------------------------------------------------------------- web events
 
-def unique_events(web_events: DataFrame) -> DataFrame:
+def unique_events(web_events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Web events once per event id (repeated deliveries are identical copies).
 
     Few events are copies, so rows are dealt out by id before copies are looked for: a
-    task then holds its share of the ids, not every event of the files that it reads."""
-    return web_events.repartition("event_id").dropDuplicates(["event_id"])
+    task then holds its share of the ids, not every event of the files that it reads.
+    Callers that group by some columns next name them in ``within``: copies agree in
+    them, so rows are dealt out by these columns and the grouping moves no row again."""
+    return web_events.repartition(*(within or ["event_id"])).dropDuplicates([*within, "event_id"])
 
 
 def web_events_frame(web_events: DataFrame) -> DataFrame:
@@ -183,11 +187,13 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
     hold a tenth of all events) from concentrating raw rows in one task; the
     distinct sets hold vehicles and keywords, not events.  Sessions can be as many as
     events, so each is counted at its first event instead of being kept in a set.
+    Events move once, to their session, where copies are dropped and sessions counted.
     """
-    session = Window.partitionBy("sf_opportunity_id", "session_id").orderBy("event_id")
-    ev = unique_events(web_events.filter(F.col("sf_opportunity_id").isNotNull())).withColumn(
-        "_opens", F.col("session_id").isNotNull() & (F.row_number().over(session) == 1))
-    ts = iso_local_timestamp("event_timestamp")
+    session = ["sf_opportunity_id", "session_id"]
+    first = F.row_number().over(Window.partitionBy(*session).orderBy("event_id")) == 1
+    known = web_events.filter(F.col("sf_opportunity_id").isNotNull()).withColumn(
+        "_at", iso_local_timestamp("event_timestamp"))
+    ev = unique_events(known, session).withColumn("_opens", F.col("session_id").isNotNull() & first)
 
     def count_type(t):
         return F.count_if(F.col("event_type") == t).alias(f"{t}_count")
@@ -203,8 +209,8 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
         distinct_text("vehicle_name").alias("viewed_vehicles"),
         distinct_text("search_keyword").alias("search_keywords"),
         F.mode("device_type", True).alias("primary_device"),
-        F.min(ts).alias("first_event_at"),
-        F.max(ts).alias("last_event_at"))
+        F.min("_at").alias("first_event_at"),
+        F.max("_at").alias("last_event_at"))
 
 
 def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

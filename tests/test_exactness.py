@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from showroom.functions.columns import pct, ratio
 from showroom.functions.jsontext import json_object_payload
 from showroom.operators.rollup import rate_aware_rollup
-from showroom.plans import assistant, monitoring
-from tests.tables import make_root
+from showroom.plans import assistant, monitoring, silver
+from tests.tables import frame, make_root
 
 
 def test_quotients_are_rounded_once(spark):
@@ -40,3 +40,21 @@ def test_deep_span_chain(spark):
 def test_counts_are_summed_at_every_size(spark):
     rows = spark.createDataFrame([("m", 3, 10.0, "-500"), ("m", 4, 20.0, "20"), ("m", 2, 60.0, "x")], "month string, deals long, win double, n string")
     assert tuple(rate_aware_rollup(rows, "month", ["deals", "win", "n"]).first()) == ("m", 9.0, 30.0, -480.0)
+
+
+def test_web_behavior_of_copies_and_missing_values(spark):
+    """Copies count once also without a session; blank and missing texts are in no list."""
+    def event(i, opp, session, **more):
+        return dict(event_id=i, sf_opportunity_id=opp, session_id=session, event_type="view", device_type="pc",
+                    event_timestamp=f"2026-01-0{i}T10:00:00") | more
+
+    rows = [event(1, "a", "s", vehicle_key="k", vehicle_name="Car"), event(2, "a", "s", vehicle_key="", vehicle_name=None),
+            event(3, "a", "t", event_type="search", search_keyword="van", device_type=None), event(4, "a", None, event_type=None),
+            event(5, "b", "s", event_timestamp="soon"), event(6, "b", None, event_timestamp=None), event(7, None, "s")]
+    found = {r.sf_opportunity_id: r for r in silver.web_behavior_frame(frame(spark, "web_events", rows + rows[::-1])).collect()}
+    assert set(found) == {"a", "b"}
+    a, b = found["a"], found["b"]
+    assert (a.total_events, a.session_count, a.view_count, a.search_count, a.unique_vehicles_viewed) == (4, 2, 2, 1, 1)
+    assert (a.viewed_vehicles, a.search_keywords, a.primary_device) == ("Car", "van", "pc")
+    assert (a.first_event_at.day, a.last_event_at.day) == (1, 4)
+    assert (b.total_events, b.session_count, b.viewed_vehicles, b.first_event_at, b.last_event_at) == (2, 1, "", None, None)

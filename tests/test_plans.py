@@ -63,3 +63,11 @@ def test_web_behavior_does_not_multiply_events(spark):
     from showroom.plans.silver import web_behavior_frame
     from showroom.sources.raw import Feeds
     assert "Expand" not in executed_plan(web_behavior_frame(Feeds(spark, sample("sf0.001")).web_events))
+
+
+def test_web_behavior_moves_events_once(spark):
+    """One shuffle to the sessions and one of the partial sums per opportunity."""
+    from showroom.plans.silver import web_behavior_frame
+    from showroom.sources.raw import Feeds
+    plan = executed_plan(web_behavior_frame(Feeds(spark, sample("sf0.001")).web_events))
+    assert plan.count("Exchange hashpartitioning") == 2
