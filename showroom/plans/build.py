lakehouse_build: compare and check only the rows and columns needed

Symptom: The whole build shuffled 1085 MB on 8 local cores for 0.11 GB of feeds; on 3 executors it was stopped at its disk limit of 0.73 GB while summarising web events.
Evidence: Apart from the web summary, whole opportunity rows were shuffled to find a few bad dates (38 MB), reference checks moved transcripts and lists that they don't report (50 MB), and customer profiles were built twice (52 MB each time).
Fix: Rows are filtered by bad dates before copies are removed, reference checks get the key columns only, and insights and recommendations share one set of profiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3625 -> 2806 s, shuffle 10.87 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.90 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 14489 -> 9793 s, shuffle 67.55 -> 42.83 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 17.13 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 3318 -> 2612 s, shuffle 10.45 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.86 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 557 -> 436 MB.

@@ -15,6 +15,7 @@ from showroom.operators import quality
 from showroom.operators.upsert import upsert
 from showroom.plans import gold, silver
 from showroom.plans.catalog import bronze_tables, counts_frame, run_stamp
+from showroom.session import materialize
 from showroom.sources.raw import Feeds
 from showroom.sources.tables import TableStore
 
@@ -43,14 +44,14 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
         silver.web_behavior_frame(bz["bz_web_events"]), "sv_web_browsing_behavior",
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_web_browsing_behavior")])
     # Unknown opportunities are kept and reported, not fatal (feeds reference
-    # deals that are not in the CRM extract yet).
+    # deals that are not in the CRM extract yet).  Rows are told apart by their checked keys.
     interaction_errors = store.publish(
-        quality.reference_violations(interactions, "sf_opportunity_id", customers, "sf_opportunity_id",
-                                     "sv_interactions", "interaction_id"),
+        quality.reference_violations(interactions.select("interaction_id", "sf_opportunity_id"), "sf_opportunity_id",
+                                     customers, "sf_opportunity_id", "sv_interactions", "interaction_id"),
         "sv_interaction_reference_errors")
     behavior_errors = store.publish(
-        quality.reference_violations(behavior, "sf_opportunity_id", customers, "sf_opportunity_id",
-                                     "sv_web_browsing_behavior", "sf_opportunity_id"),
+        quality.reference_violations(behavior.select("sf_opportunity_id"), "sf_opportunity_id",
+                                     customers, "sf_opportunity_id", "sv_web_browsing_behavior", "sf_opportunity_id"),
         "sv_web_behavior_reference_errors")
     stores_raw = feeds.stores
     quality.require_none(quality.unique_violations(stores_raw, "store_name", "stores"), "unique store_name")
@@ -64,9 +65,10 @@ def lakehouse_build(spark: SparkSession, root: str, store: TableStore | None = N
     inventory = store.publish(inventory_raw, "sv_vehicle_inventory")
     stores = store.publish(stores_raw, "sv_stores")
 
-    insights_src = gold.insights_frame(bz["bz_opportunities"], feeds.model_outputs).withColumn(
+    profiles = materialize(gold.customer_profiles(bz["bz_opportunities"]))
+    insights_src = gold.insights_frame(bz["bz_opportunities"], feeds.model_outputs, profiles).withColumn(
         "processed_at", F.lit(stamp).cast("timestamp"))
-    recs_src = gold.recommendations_frame(bz["bz_opportunities"], inventory, feeds.model_outputs).withColumn(
+    recs_src = gold.recommendations_frame(bz["bz_opportunities"], inventory, feeds.model_outputs, profiles).withColumn(
         "generated_at", F.lit(stamp).cast("timestamp"))
     results = []
     for name, src, keys in (("gd_customer_insights", insights_src, ["customer_id"]),

@@ -41,13 +41,18 @@ def customers_frame(opportunities: DataFrame) -> DataFrame:
 def customer_date_rejects(opportunities: DataFrame) -> DataFrame:
     """``(sf_opportunity_id, column, raw_value)`` for non-empty dates that do not parse.
 
-    One pass: each distinct row is unpivoted into its four date cells.
+    One pass: each distinct row is unpivoted into its four date cells.  Few rows have such
+    a date, so only these are compared with each other.
     """
+    def bad(value):
+        return non_blank(value) & iso_date(value).isNull()
+
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value"))
                                 for c in DATE_COLUMNS]))
-    unpivoted = opportunities.distinct().select("sf_opportunity_id", cells.alias("cell")).select(
+    rows = opportunities.filter(F.greatest(*[bad(c) for c in DATE_COLUMNS])).distinct()
+    unpivoted = rows.select("sf_opportunity_id", cells.alias("cell")).select(
         "sf_opportunity_id", "cell.column", "cell.raw_value")
-    return unpivoted.filter(non_blank("raw_value") & iso_date("raw_value").isNull())
+    return unpivoted.filter(bad("raw_value"))
 
 
 def silver_customers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -128,8 +133,8 @@ def silver_interactions(spark: SparkSession, root: str, store: TableStore | None
         frame, "sv_interactions",
         checks=[quality.primary_key_check(["interaction_id"], "sv_interactions")])
     errors = quality.reference_violations(
-        published, "sf_opportunity_id", feeds.opportunities, "sf_opportunity_id",
-        "sv_interactions", "interaction_id")
+        published.select("interaction_id", "sf_opportunity_id"), "sf_opportunity_id", feeds.opportunities,
+        "sf_opportunity_id", "sv_interactions", "interaction_id")
     store.publish(errors, "sv_interaction_reference_errors")
     return published
 
@@ -221,7 +226,7 @@ def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None
         web_behavior_frame(feeds.web_events), "sv_web_browsing_behavior",
         checks=[quality.primary_key_check(["sf_opportunity_id"], "sv_web_browsing_behavior")])
     errors = quality.reference_violations(
-        published, "sf_opportunity_id", feeds.opportunities, "sf_opportunity_id",
+        published.select("sf_opportunity_id"), "sf_opportunity_id", feeds.opportunities, "sf_opportunity_id",
         "sv_web_browsing_behavior", "sf_opportunity_id")
     store.publish(errors, "sv_web_behavior_reference_errors")
     return published

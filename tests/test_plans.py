@@ -71,3 +71,10 @@ def test_web_behavior_moves_events_once(spark):
     from showroom.sources.raw import Feeds
     plan = executed_plan(web_behavior_frame(Feeds(spark, sample("sf0.001")).web_events))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_only_rows_with_bad_dates_are_compared(spark):
+    from showroom.plans.silver import customer_date_rejects
+    from showroom.sources.raw import Feeds
+    plan = executed_plan(customer_date_rejects(Feeds(spark, sample("sf0.001")).opportunities))
+    assert "+- Filter" in plan[plan.index("Exchange"):]

@@ -3,12 +3,13 @@ previous version, upserts and rebuilds are repeatable."""
 
 import pytest
 
+from showroom.operators import quality
 from showroom.operators.quality import primary_key_check
-from showroom.plans import build, catalog, monitoring, silver
+from showroom.plans import build, catalog, gold, monitoring, silver
 from showroom.sources import tables
 from showroom.sources.tables import CheckFailed, TableStore
 from tests.conftest import sample
-from tests.tables import make_root
+from tests.tables import frame, make_root
 
 
 def test_failed_check_keeps_previous_version(spark):
@@ -38,6 +39,37 @@ def test_silver_customers_rejects_dates_and_stops_on_conflicting_ids(spark):
     assert store.read("sv_customers").count() == 3
 
 
+def test_lakehouse_build_builds_profiles_once_and_checks_keys_only(spark, monkeypatch):
+    profiled, checked = [], {}
+    profiles, violations = gold.customer_profiles, quality.reference_violations
+
+    def build_profiles(opportunities):
+        profiled.append(1)
+        return profiles(opportunities)
+
+    def violating(child, column, parent, parent_column, table, row_key):
+        checked[table] = child.columns
+        return violations(child, column, parent, parent_column, table, row_key)
+
+    monkeypatch.setattr(gold, "customer_profiles", build_profiles)
+    monkeypatch.setattr(quality, "reference_violations", violating)
+    build.lakehouse_build(spark, sample("sf0.001"), store=TableStore(spark, database="build_once_test"))
+    assert len(profiled) == 1
+    assert checked == {"sv_interactions": ["interaction_id", "sf_opportunity_id"],
+                       "sv_web_browsing_behavior": ["sf_opportunity_id"]}
+
+
+def test_date_rejects_of_copies_conflicts_and_missing_values(spark):
+    """Copies are reported once, rows that differ elsewhere each; missing ids are kept."""
+    rows = [dict(sf_opportunity_id=i, created_date=d, close_date=c, contact_name=n) for i, d, c, n in [
+        ("a", "2026-02-30", "soon", "x"), ("a", "2026-02-30", "soon", "x"), ("a", "2026-02-30", None, "y"),
+        (None, "soon", "", "x"), ("b", None, "", "x"), ("c", "2026-01-05", "2026-01-06", None)]]
+    found = silver.customer_date_rejects(frame(spark, "opportunities", rows)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("a", "created_date", "2026-02-30"), ("a", "created_date", "2026-02-30"), ("a", "close_date", "soon"),
+        (None, "created_date", "soon")], key=str)
+
+
 def test_lakehouse_build_is_repeatable(spark):
     store = TableStore(spark, database="build_test")
     first = dict(build.lakehouse_build(spark, sample("sf0.001"), store=store).collect())
