customer_360: move customer rows once, in half the state

Symptom: The customer view shuffled 431 MB on 8 local cores for feeds with 3.8 million web events.
Evidence: Customer rows were shuffled to drop copies (38 MB) and again to find the latest one (54 MB), where each partial row held every column twice. Web events were also moved twice (106 and 117 MB).
Fix: The latest row is now the largest of its ordering columns followed by all others, so each column is held once; Spark sees that copies can't change a maximum and leaves out the first shuffle. Timestamps of web events are parsed after copies are dropped, which keeps that step a sort; parsing them before took hash tables and 170 MB in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 727 s, shuffle 4.77 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 3642 -> 2539 s, shuffle 30.34 -> 17.96 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 905 -> 774 s, shuffle 4.67 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -1,6 +1,6 @@
 """Picking one row per key by an ordering, without sorting whole key groups.
 
-``max_by`` over a struct of the ordering columns is an aggregate, so Spark
+``max`` over a struct of the ordering columns is an aggregate, so Spark
 merges partial results map-side: a key holding a large share of the rows does
 not land whole in one task the way a ``row_number`` window partition would.
 """
@@ -24,5 +24,5 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranking = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
                        *[F.col(c).alias(f"_r{i}") for i, c in enumerate(rest)])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(F.max(ranking).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[f"_r{i}"].alias(c) for i, c in enumerate(rest)]).select(*df.columns)

@@ -196,9 +196,10 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
     """
     session = ["sf_opportunity_id", "session_id"]
     first = F.row_number().over(Window.partitionBy(*session).orderBy("event_id")) == 1
-    known = web_events.filter(F.col("sf_opportunity_id").isNotNull()).withColumn(
-        "_at", iso_local_timestamp("event_timestamp"))
-    ev = unique_events(known, session).withColumn("_opens", F.col("session_id").isNotNull() & first)
+    ev = unique_events(web_events.filter(F.col("sf_opportunity_id").isNotNull()), session).withColumn(
+        "_opens", F.col("session_id").isNotNull() & first)
+    # Parsed after copies are dropped: with texts Spark does that by sorting, without hash tables.
+    ts = iso_local_timestamp("event_timestamp")
 
     def count_type(t):
         return F.count_if(F.col("event_type") == t).alias(f"{t}_count")
@@ -214,8 +215,8 @@ def web_behavior_frame(web_events: DataFrame) -> DataFrame:
         distinct_text("vehicle_name").alias("viewed_vehicles"),
         distinct_text("search_keyword").alias("search_keywords"),
         F.mode("device_type", True).alias("primary_device"),
-        F.min("_at").alias("first_event_at"),
-        F.max("_at").alias("last_event_at"))
+        F.min(ts).alias("first_event_at"),
+        F.max(ts).alias("last_event_at"))
 
 
 def silver_web_behavior(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from showroom.functions.columns import pct, ratio
 from showroom.functions.jsontext import json_object_payload
+from showroom.operators.latest import latest_per_key
 from showroom.operators.rollup import rate_aware_rollup
 from showroom.plans import assistant, monitoring, silver
 from tests.tables import frame, make_root
@@ -58,3 +59,9 @@ def test_web_behavior_of_copies_and_missing_values(spark):
     assert (a.viewed_vehicles, a.search_keywords, a.primary_device) == ("Car", "van", "pc")
     assert (a.first_event_at.day, a.last_event_at.day) == (1, 4)
     assert (b.total_events, b.session_count, b.viewed_vehicles, b.first_event_at, b.last_event_at) == (2, 1, "", None, None)
+
+
+def test_latest_row_of_copies_ties_and_missing_values(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", None, "z"), ("b", 2, None), ("b", 2, "y"), (None, 1, "u"), (None, None, "v"), ("c", None, None)]
+    found = latest_per_key(spark.createDataFrame(rows, "k string, at int, v string"), ["k"], ["at"]).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([("a", 1, "x"), ("b", 2, "y"), (None, 1, "u"), ("c", None, None)], key=str)

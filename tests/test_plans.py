@@ -78,3 +78,12 @@ def test_only_rows_with_bad_dates_are_compared(spark):
     from showroom.sources.raw import Feeds
     plan = executed_plan(customer_date_rejects(Feeds(spark, sample("sf0.001")).opportunities))
     assert "+- Filter" in plan[plan.index("Exchange"):]
+
+
+def test_latest_rows_need_one_shuffle_also_of_distinct_rows(spark):
+    from showroom.operators.latest import latest_per_key
+    from showroom.plans.silver import customers_frame
+    from showroom.sources.raw import Feeds
+    customers = customers_frame(Feeds(spark, sample("sf0.001")).opportunities)
+    plan = executed_plan(latest_per_key(customers, ["sf_opportunity_id"], ["last_activity_date", "contact_name"]))
+    assert plan.count("Exchange hashpartitioning") == 1
